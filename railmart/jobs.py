@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmart.operators import marts
-from railmart.plans import dashboard, ingest, recon, resolution
+from railmart.functions.parse import parse_compact_date
+from railmart.operators import marts, tables
+from railmart.plans import backfill, dashboard, ingest, maintenance, recon, resolution, verify
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
 from railmart.sources.landing import read_landing
@@ -241,3 +242,206 @@ def latest_batch_summary(spark: SparkSession, folder: str, day: str = "2026-08-1
 def resolution_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current resolution per (batch, reference) from the append-only event log."""
     return resolution.current_state(read_landing(spark, folder, "dispute_resolutions"))
+
+
+# ---------------------------------------------------------------- probes on the current tables
+
+def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest sales day of the mart with its tickets and net revenue (one row, also when empty)."""
+    mart = daily_sales_mart(spark, folder)
+    newest = mart.agg(F.max("summary_date")).scalar()
+    day = mart.filter(F.col("summary_date") == newest)
+    return day.agg(F.max("summary_date").alias("latest_date"),
+                   F.coalesce(F.sum("total_tickets"), F.lit(0)).cast("bigint").alias("tickets"),
+                   F.coalesce(F.sum("total_net_amount"), F.lit(0)).cast("decimal(24,2)").alias("net_revenue"))
+
+
+def recent_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the ten newest purchase dates, newest first."""
+    per_day = ingest.current_sales(spark, folder).groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows"))
+    return per_day.orderBy(F.col("purchase_date").desc()).limit(10)
+
+
+def single_day_check(spark: SparkSession, folder: str, day: str = "2026-06-15") -> DataFrame:
+    """Tickets and net revenue of one purchase day; no row when the day has no sales."""
+    d = F.lit(day).cast("date")
+    return (ingest.current_sales(spark, folder).filter(F.col("purchase_date") == d).groupBy("purchase_date")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.sum("after_tax_price").cast("decimal(22,2)").alias("net_revenue")))
+
+
+def _current_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"sales": ingest.current_sales(spark, folder), "refund": ingest.current_refunds(spark, folder),
+            "occupancy": ingest.current_occupancy(spark, folder), "middleware": ingest.current_middleware(spark, folder),
+            "pg_xendit": ingest.current_xendit(spark, folder), "pg_finnet": ingest.current_finnet(spark, folder),
+            "pg_doku_qr": ingest.current_doku_qr(spark, folder), "pg_doku_all": ingest.current_doku_all(spark, folder)}
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows of the eight current tables and the three marts."""
+    tables = _current_tables(spark, folder)
+    tables.update({"sales_mart": daily_sales_mart(spark, folder), "refund_mart": daily_refund_mart(spark, folder),
+                   "occupancy_mart": daily_occupancy_mart(spark, folder)})
+    return verify.row_counts(tables)
+
+
+def estimated_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the three fact tables for the statistics panel (exact counts, well within 5%)."""
+    tables = {"sales": ingest.current_sales(spark, folder), "refund": ingest.current_refunds(spark, folder),
+              "occupancy": ingest.current_occupancy(spark, folder)}
+    return verify.row_counts(tables).select("table_name", F.col("rows").cast("double").alias("estimated_rows"))
+
+
+def overlap_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Middleware x Xendit and middleware x Finnet join pairs on the golden reference."""
+    mw = ingest.current_middleware(spark, folder)
+    x = verify.pair_count(mw, "business_serial_number", ingest.current_xendit(spark, folder), "reference")
+    f = verify.pair_count(mw, "business_serial_number", ingest.current_finnet(spark, folder), "trx_invoice")
+    return (x.select(F.lit("middleware_xendit").alias("pair"), "pairs")
+            .unionByName(f.select(F.lit("middleware_finnet").alias("pair"), "pairs")))
+
+
+def reference_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    return verify.tickets_per_serial(ingest.current_middleware(spark, folder), ingest.current_sales(spark, folder))
+
+
+def verify_fact_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, distinct dates, date range and amount sum of each fact table and its mart."""
+    return verify.union_all([
+        verify.fact_aggregates("sales", ingest.current_sales(spark, folder), "purchase_date", "after_tax_price"),
+        verify.fact_aggregates("sales_mart", daily_sales_mart(spark, folder), "summary_date", "total_net_amount"),
+        verify.fact_aggregates("refund", ingest.current_refunds(spark, folder), "refund_date", "refund_amount"),
+        verify.fact_aggregates("refund_mart", daily_refund_mart(spark, folder), "summary_date", "total_refund_amount"),
+        verify.fact_aggregates("occupancy", ingest.current_occupancy(spark, folder), "train_date", "total_fare"),
+        verify.fact_aggregates("occupancy_mart", daily_occupancy_mart(spark, folder), "summary_date", "total_fare"),
+    ])
+
+
+def monthly_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    return verify.monthly_checksum([
+        ("sales", ingest.current_sales(spark, folder), "purchase_month", "after_tax_price"),
+        ("refund", ingest.current_refunds(spark, folder), "refund_month", "refund_amount"),
+        ("occupancy", ingest.current_occupancy(spark, folder), "train_month", "total_fare")])
+
+
+def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    month = F.date_format("summary_date", "yyyy-MM")
+    return verify.partition_inventory([
+        ("sales", ingest.current_sales(spark, folder), F.col("purchase_month")),
+        ("refund", ingest.current_refunds(spark, folder), F.col("refund_month")),
+        ("occupancy", ingest.current_occupancy(spark, folder), F.col("train_month")),
+        ("sales_mart", daily_sales_mart(spark, folder), month),
+        ("refund_mart", daily_refund_mart(spark, folder), month),
+        ("occupancy_mart", daily_occupancy_mart(spark, folder), month)])
+
+
+def partition_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows per fact table against the provisioned months 2023-10 .. 2027-12."""
+    return verify.union_all([
+        verify.coverage("sales", read_landing(spark, folder, "ticket_sales"), F.col("purchase_date")),
+        verify.coverage("refund", read_landing(spark, folder, "ticket_refunds"),
+                        parse_compact_date(F.col("refund_date"))),
+        verify.coverage("occupancy", read_landing(spark, folder, "train_occupancy"), F.col("train_date"))])
+
+
+def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return verify.month_calendar(ingest.current_sales(spark, folder), "purchase_date")
+
+
+def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.schema_differences(spark, folder)
+
+
+def sample_references(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """An arbitrary sample of ``n`` distinct middleware serials (the limit is the feature)."""
+    return ingest.current_middleware(spark, folder).select("business_serial_number").limit(n)
+
+
+# ---------------------------------------------------------------- backfill and copies
+
+def latest_seq_per_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.latest_seq_per_ticket(read_landing(spark, folder, "ticket_sales"))
+
+
+def backfill_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_sales(read_landing(spark, folder, "ticket_sales"))
+
+
+def backfill_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the sales table, regenerate its mart for the touched months, verify, return the table."""
+    store = run_folder(spark, "backfill-sales")
+    table = backfill_sales_table(spark, folder)
+    tables.overwrite_partitions(table, f"{store}/sales", "purchase_month")
+    written = spark.read.parquet(f"{store}/sales")
+    mart = marts.with_summary_month(marts.sales_mart(written))
+    tables.overwrite_partitions(mart, f"{store}/sales_mart", "summary_month")
+    fact = verify.fact_aggregates("sales", written, "purchase_date", "after_tax_price").drop("table_name", "rows")
+    mart_check = verify.fact_aggregates("mart", spark.read.parquet(f"{store}/sales_mart"), "summary_date",
+                                        "total_net_amount").drop("table_name", "rows")
+    if fact.exceptAll(mart_check).limit(1).count():
+        raise RuntimeError("backfill verification failed: fact and mart disagree")
+    return written.select(*ingest.SALES.columns)
+
+
+def backfill_refund_history(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_refunds(read_landing(spark, folder, "ticket_refunds"))
+
+
+def backfill_occupancy_history(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_occupancy(read_landing(spark, folder, "train_occupancy"))
+
+
+def backfill_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.insert_if_absent_sales(read_landing(spark, folder, "ticket_sales"))
+
+
+def delta_sync_copy(spark: SparkSession, folder: str, cutoff: str = "2026-12-15 00:00:00",
+                    month: str = "2026-12") -> DataFrame:
+    """Actions that bring month ``month`` of a copy (rows landed before ``cutoff``) up to the source."""
+    raw = read_landing(spark, folder, "ticket_sales")
+    source = backfill.backfill_sales(raw)
+    copy = backfill.backfill_sales(raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz")))
+    return backfill.delta_actions(source, copy, ingest.SALES.keys, "purchase_month", month)
+
+
+def reload_single_month(spark: SparkSession, folder: str, month: str = "2025-06") -> DataFrame:
+    """Reload one month of the live sales table from staging; other months stay as they were."""
+    store = run_folder(spark, "reload-month")
+    tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales", "purchase_month")
+    staged = backfill.backfill_sales(read_landing(spark, folder, "ticket_sales"), months=[month])
+    maintenance.reload_month(spark, f"{store}/sales", staged, "purchase_month", month)
+    return spark.read.parquet(f"{store}/sales").select(*ingest.SALES.columns)
+
+
+def archive_old_months(spark: SparkSession, folder: str, cutoff: str = "2025-01") -> DataFrame:
+    """Archive sales months before ``cutoff`` after verifying counts; live keeps the rest."""
+    store = run_folder(spark, "archive")
+    tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales_v1", "purchase_month")
+    moved = maintenance.archive_months(spark, f"{store}/sales_v1", f"{store}/sales_archive", f"{store}/sales_v2",
+                                       "purchase_month", "after_tax_price", cutoff)
+    maintenance.point_name(spark, "sales_live", f"{store}/sales_v2")
+    return moved.select("purchase_month", "archived_rows", "archived_net")
+
+
+def switch_live_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Switch 'live' to the backfilled version and keep the ingested one as 'legacy'."""
+    store = run_folder(spark, "switch")
+    tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales_old", "purchase_month")
+    tables.write_new(backfill_sales_table(spark, folder), f"{store}/sales_new", "purchase_month")
+    maintenance.switch_versions(spark, "live", "legacy", f"{store}/sales_new", f"{store}/sales_old")
+    live = spark.table("live").agg(F.count(F.lit(1)).alias("row_count"))
+    legacy = spark.table("legacy").agg(F.count(F.lit(1)).alias("row_count"))
+    return (live.select(F.lit("live").alias("table_name"), F.lit("new").alias("version"), "row_count")
+            .unionByName(legacy.select(F.lit("legacy").alias("table_name"), F.lit("old").alias("version"),
+                                       "row_count")))
+
+
+def add_column_with_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Middleware table stored partly in the layout without source_file, read back with the default ''."""
+    store = run_folder(spark, "schema-evolution")
+    mw = ingest.current_middleware(spark, folder)
+    old = (F.col("middleware_transaction_time") < F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")) | \
+        F.col("middleware_transaction_time").isNull()
+    mw.filter(old).drop("source_file").write.parquet(f"{store}/middleware/layout=1")
+    mw.filter(~old).write.parquet(f"{store}/middleware/layout=2")
+    return maintenance.read_evolving(spark, f"{store}/middleware", {"source_file": ""}).select(
+        *ingest.MIDDLEWARE.columns)
