@@ -8,15 +8,19 @@ storage folder (``spark.checkpoint.dir``) and return what they wrote or verified
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
-from railmart.plans import backfill, dashboard, ingest, maintenance, recon, resolution, verify
+from railmart.plans import backfill, dashboard, ingest, maintenance, recon, resolution, upload, verify
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
+from railmart.sources import sheets
 from railmart.sources.landing import read_landing
+from railmart.streaming import ingest_stream, resolution_stream
 
 
 # ---------------------------------------------------------------- ingest (current tables)
@@ -445,3 +449,159 @@ def add_column_with_default(spark: SparkSession, folder: str) -> DataFrame:
     mw.filter(~old).write.parquet(f"{store}/middleware/layout=2")
     return maintenance.read_evolving(spark, f"{store}/middleware", {"source_file": ""}).select(
         *ingest.MIDDLEWARE.columns)
+
+
+# ---------------------------------------------------------------- uploaded sheets and files
+
+def _heads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landing(spark, folder, "report_heads")
+
+
+def classify_report_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind, header row and first data row of every uploaded sheet."""
+    return sheets.classify_sheets(_heads(spark, folder))
+
+
+def preview_report_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    heads = _heads(spark, folder)
+    return sheets.preview_sheets(heads, sheets.classify_sheets(heads))
+
+
+def parse_report_cells(spark: SparkSession, folder: str) -> DataFrame:
+    heads = _heads(spark, folder)
+    return sheets.parse_cells(heads, sheets.classify_sheets(heads))
+
+
+def route_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.route_files(read_landing(spark, folder, "mw_log_lines"), _heads(spark, folder))
+
+
+TABULAR_KINDS = ("sales", "refund", "occupancy", "pg_xendit", "pg_finnet", "pg_doku_qr", "pg_doku_all")
+
+
+def ingest_report_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole spreadsheet upload job: classify sheets, map headers, ingest every tabular kind into
+    stored tables (marts refreshed, audit appended) and report each uploaded file's outcome."""
+    log = logging.getLogger("railmart.upload")
+    heads = _heads(spark, folder)
+    classified = sheets.classify_sheets(heads)
+    columns = {k.name: k.columns for k in ingest.KINDS}
+    mapped = sheets.header_columns(heads, classified, columns)
+    unknown = classified.filter(F.col("sheet_type") == "unknown")
+    shown = [f"{r.source_file}:{r.sheet_name}" for r in unknown.limit(20).collect()]
+    if shown:
+        log.warning("sheets of no known kind skipped: %s", ", ".join(shown))
+    per_file = classified.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("sheets"), F.count_if(F.col("sheet_type") != "unknown").alias("usable_sheets"),
+        F.array_sort(F.collect_set(F.when(F.col("sheet_type") != "unknown", F.col("sheet_type")))).alias("kinds"))
+    mapped_per_file = mapped.filter(F.col("column_name").isNotNull()).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("mapped_columns"))
+    store = run_folder(spark, "upload")
+    upload.ingest_new_rows(spark, store, {k: read_landing(spark, folder, ingest.KIND_BY_NAME[k].table)
+                                          for k in TABULAR_KINDS})
+    return (per_file.join(mapped_per_file, "source_file", "left")
+            .select("source_file", "sheets", "usable_sheets", "kinds",
+                    F.coalesce("mapped_columns", F.lit(0)).alias("mapped_columns"),
+                    F.when(F.col("usable_sheets") > 0, F.lit("OK")).otherwise(F.lit("FAILED")).alias("status"),
+                    F.when(F.col("usable_sheets") == 0, F.lit("no usable sheet in file")).alias("error")))
+
+
+def refresh_marts_for_dates(spark: SparkSession, folder: str, cutoff: str = "2026-06-01 00:00:00") -> DataFrame:
+    """Load files that arrived before ``cutoff``, then ingest the later ones; report the refreshed dates."""
+    store = run_folder(spark, "refresh")
+    c = F.lit(cutoff).cast("timestamp_ntz")
+    facts = ("sales", "refund", "occupancy")
+    landed = {k: read_landing(spark, folder, ingest.KIND_BY_NAME[k].table) for k in facts}
+    upload.ingest_new_rows(spark, store, {k: df.filter(F.col("file_time") < c) for k, df in landed.items()})
+    later = {k: df.filter(F.col("file_time") >= c) for k, df in landed.items()}
+    upload.ingest_new_rows(spark, store, later)
+    affected = None
+    for k, df in later.items():
+        kind = ingest.KIND_BY_NAME[k]
+        d = ingest.accepted(ingest.PREPARE[k](df)).select(F.to_date(F.col(kind.business_date)).alias("summary_date"))
+        affected = d if affected is None else affected.unionByName(d)
+    affected = affected.filter(F.col("summary_date").isNotNull()).distinct()
+    parts = []
+    for mart_label, mart_name in (("sales", "sales_mart"), ("refund", "refund_mart"), ("occupancy", "occupancy_mart")):
+        counts = upload.mart_table(spark, store, mart_name).groupBy("summary_date").agg(
+            F.count(F.lit(1)).alias("group_rows"))
+        parts.append(affected.join(counts, "summary_date", "left").select(
+            F.lit(mart_label).alias("mart"), "summary_date",
+            F.coalesce("group_rows", F.lit(0)).cast("bigint").alias("group_rows")))
+    return verify.union_all(parts)
+
+
+def upload_history_page(spark: SparkSession, folder: str, f: str | None = "xendit", page_no: int = 1,
+                        size: int = 20) -> DataFrame:
+    """A page of the ingest history, newest first, filtered by source type or provider."""
+    audit = ingest.audit_log(spark, folder)
+    if f:
+        source_types = [k.name for k in ingest.KINDS]
+        audit = audit.filter(F.col("source_type") == f) if f in source_types else audit.filter(F.col("provider") == f)
+    size = min(100, max(1, int(size)))
+    order = [F.col("file_time").desc(), F.col("source_file").desc()]
+    p = recon_items_store.page(audit, order, page_no, size)
+    return p.select("position", "source_file", "source_type", "provider", "file_time", "rows_accepted", "total_rows",
+                    "total_pages")
+
+
+def dashboard_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole dashboard in one long table: section, item, metric, value."""
+    sales_mart = daily_sales_mart(spark, folder)
+    occ_mart = daily_occupancy_mart(spark, folder)
+    summary = gateway_summary(spark, folder)
+
+    def long(df: DataFrame, section: str, item: str) -> DataFrame:
+        metrics = [c for c in df.columns if c != item]
+        casted = df.select(F.col(item).cast("string").alias("item"),
+                           *[F.col(m).cast("decimal(24,2)").alias(m) for m in metrics])
+        return casted.unpivot("item", metrics, "metric", "value").select(
+            F.lit(section).alias("section"), "item", "metric", "value")
+
+    return verify.union_all([
+        long(dashboard.default_window_trend(sales_mart), "sales_trend", "summary_date"),
+        long(dashboard.station_top6(sales_mart), "station_top6", "station"),
+        long(dashboard.payment_top6(sales_mart), "payment_top6", "channel"),
+        long(dashboard.occupancy_trend(occ_mart, sales_mart), "occupancy_trend", "summary_date"),
+        long(summary, "gateway_summary", "provider"),
+        long(dashboard.gateway_totals(summary).withColumn("item", F.lit("ALL")), "gateway_totals", "item"),
+    ])
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_store(spark: SparkSession, folder: str, kinds: tuple[str, ...]) -> str:
+    store = run_folder(spark, "stream")
+    ingest_stream.run_ingest_stream(spark, folder, store, f"{store}/_checkpoints", kinds)
+    return store
+
+
+def stream_ingest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all eight landed kinds into stored tables; returns the audit rows written."""
+    store = _stream_store(spark, folder, tuple(k.name for k in ingest.KINDS))
+    return upload.audit_table(spark, store).select(
+        "source_file", "file_time", "source_type", "provider", "rows_read", "rows_accepted", "rows_rejected",
+        "first_affected_date")
+
+
+def stream_middleware_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    store = _stream_store(spark, folder, ("middleware",))
+    return upload.current_view(spark, store, ingest.MIDDLEWARE)
+
+
+def stream_xendit_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    store = _stream_store(spark, folder, ("pg_xendit",))
+    return upload.current_view(spark, store, ingest.XENDIT).select(
+        "transaction_id", "reference", "status", "type", "amount", "net_amount", "payment_date", "settlement_status",
+        "actual_settlement_time", "total_fee", "total_vat", "source_file")
+
+
+def stream_sales_marts(spark: SparkSession, folder: str) -> DataFrame:
+    store = _stream_store(spark, folder, ("sales",))
+    return upload.mart_table(spark, store, "sales_mart")
+
+
+def stream_resolution_state(spark: SparkSession, folder: str) -> DataFrame:
+    store = run_folder(spark, "resolution-stream")
+    resolution_stream.run_resolution_stream(spark, folder, store, f"{store}/_checkpoints/resolutions")
+    return resolution_stream.state_table(spark, store)

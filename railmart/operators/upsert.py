@@ -77,3 +77,33 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str], co
     """Rows of ``rows`` whose key is not in ``target`` (first in arrival order per key), ready to append."""
     fresh = keep_first(rows, keys, columns, order_cols)
     return fresh.join(target.select(*keys), list(keys), "left_anti")
+
+
+FIRST_ORDER = "_first_order"
+LAST_ORDER = "_last_order"
+
+
+def merge_ordered(target: DataFrame | None, updates: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                  update_cols: Sequence[str], order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Keyed merge that is independent of delivery order and of repeated deliveries.
+
+    Stored rows carry the arrival order of the row that gave their first-loaded columns
+    (``_first_order``) and of the row that gave their update columns (``_last_order``).
+    Merging compares those with the arrival order of the new rows, so the stored table always
+    equals one clean fold of every row ever delivered, in arrival order.
+    """
+    o = order_struct(order_cols)
+    upd = updates.select(*columns, o.alias(FIRST_ORDER), o.alias(LAST_ORDER))
+    both = upd if target is None else target.select(*columns, FIRST_ORDER, LAST_ORDER).unionByName(upd)
+    others = [c for c in columns if c not in keys]
+    firsts = [c for c in others if c not in update_cols]
+    lasts = [c for c in others if c in update_cols]
+    aggs = [F.min(FIRST_ORDER).alias(FIRST_ORDER), F.max(LAST_ORDER).alias(LAST_ORDER)]
+    if firsts:
+        aggs.append(F.min_by(F.struct(*firsts), F.col(FIRST_ORDER)).alias("_first"))
+    if lasts:
+        aggs.append(F.max_by(F.struct(*lasts), F.col(LAST_ORDER)).alias("_last"))
+    g = both.groupBy(*keys).agg(*aggs)
+    out = [F.col(c) if c in keys else F.col(f"_last.{c}" if c in update_cols else f"_first.{c}").alias(c)
+           for c in columns]
+    return g.select(*out, FIRST_ORDER, LAST_ORDER)
