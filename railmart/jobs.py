@@ -605,3 +605,9 @@ def stream_resolution_state(spark: SparkSession, folder: str) -> DataFrame:
     store = run_folder(spark, "resolution-stream")
     resolution_stream.run_resolution_stream(spark, folder, store, f"{store}/_checkpoints/resolutions")
     return resolution_stream.state_table(spark, store)
+
+
+def old_new_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: rows and net amount of the ingested (old) and backfilled (new) sales tables, with differences."""
+    return verify.old_new(ingest.current_sales(spark, folder), backfill_sales_table(spark, folder), "purchase_month",
+                          "after_tax_price")

@@ -47,10 +47,12 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
 
 def parse_log_fields(lines: DataFrame) -> DataFrame:
     """Typed 23 fields of each line (keeps the other input columns); missing parts count as ''."""
-    parts = F.split(F.col("line"), r"\|\|", -1)
+    lines = lines.withColumn("_parts", F.split(F.col("line"), r"\|\|", -1))
+    raw_fields = [F.coalesce(F.get(F.col("_parts"), i), F.lit("")).alias(f"_f{i}") for i in range(len(LOG_FIELDS))]
+    lines = lines.select("*", *raw_fields).drop("_parts")
     cols = []
     for i, (name, limit) in enumerate(LOG_FIELDS):
-        raw = F.coalesce(F.get(parts, i), F.lit(""))
+        raw = F.col(f"_f{i}")
         if name in LOG_TIME_FIELDS:
             cols.append(parse_log_timestamp(raw).alias(name))
         elif name in LOG_AMOUNT_FIELDS:
@@ -60,4 +62,4 @@ def parse_log_fields(lines: DataFrame) -> DataFrame:
             cols.append(F.when(cur == "", F.lit("IDR")).otherwise(cur).alias(name))
         else:
             cols.append(clean_text(raw, limit).alias(name))
-    return lines.select("*", *cols)
+    return lines.select(*[c for c in lines.columns if not c.startswith("_f")], *cols)
