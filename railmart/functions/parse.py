@@ -32,8 +32,9 @@ def make_date_or_null(y: Column, m: Column, d: Column) -> Column:
 
 
 def make_ts_or_null(y, m, d, hh, mi, ss) -> Column:
-    """A timestamp without time zone from parts; NULL for impossible values."""
-    return F.try_make_timestamp_ntz(years=y, months=m, days=d, hours=hh, mins=mi, secs=ss.cast("decimal(16,6)"))
+    """A timestamp without time zone from parts; NULL for impossible values (second 60 included)."""
+    ts = F.try_make_timestamp_ntz(years=y, months=m, days=d, hours=hh, mins=mi, secs=ss.cast("decimal(16,6)"))
+    return F.when(ss < 60, ts)
 
 
 def leading_number(c: str | Column) -> Column:

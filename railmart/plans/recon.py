@@ -86,7 +86,8 @@ def middleware_layer(middleware: DataFrame, lo: dt.date = DEFAULT_FROM, hi: dt.d
     return m.select(
         F.col("business_serial_number").alias("ref_id"),
         F.col("middleware_serial_number").alias("mw_order_id"),
-        first_non_empty("payment_gateway", "payment_channel").alias("mw_channel"),
+        F.when(F.coalesce(F.col("payment_gateway"), F.lit("")) == "", F.col("payment_channel"))
+        .otherwise(F.col("payment_gateway")).alias("mw_channel"),
         F.col("transaction_amount").alias("mw_amount"),
         (F.col("processing_fee") + F.col("additional_vat")).cast("decimal(15,2)").alias("mw_fee"),
         F.col("settlement_amount").alias("mw_settlement_amount"),

@@ -23,4 +23,13 @@ def _fragment(name: str) -> str:
 
 
 # Queries stated by a reference statement in this folder.
-QUERIES_WITH_SQL = ["ingest_sales_reports", "daily_sales_mart", "daily_trend", "recon_ticket_layer"]
+QUERIES_WITH_SQL = [
+    "ingest_sales_reports", "ingest_refund_reports", "ingest_occupancy_reports", "ingest_middleware_log",
+    "ingest_xendit_settlements", "ingest_finnet_settlements", "ingest_doku_qr_settlements",
+    "ingest_doku_all_settlements", "parse_middleware_lines", "daily_sales_mart", "daily_refund_mart",
+    "daily_occupancy_mart", "daily_trend", "default_window_trend", "station_top6", "payment_top6", "occupancy_trend",
+    "gateway_summary", "gateway_totals", "latest_day_snapshot", "recent_daily_counts", "single_day_check",
+    "monthly_checksum", "overlap_pair_counts", "reference_semi_join", "latest_seq_per_ticket", "resolution_state",
+    "recon_ticket_layer", "recon_middleware_layer", "recon_gateway_layer", "recon_batch_totals",
+    "recon_status_breakdown", "recon_provider_breakdown", "recon_kpis",
+]
