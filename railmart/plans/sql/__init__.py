@@ -31,5 +31,12 @@ QUERIES_WITH_SQL = [
     "gateway_summary", "gateway_totals", "latest_day_snapshot", "recent_daily_counts", "single_day_check",
     "monthly_checksum", "overlap_pair_counts", "reference_semi_join", "latest_seq_per_ticket", "resolution_state",
     "recon_ticket_layer", "recon_middleware_layer", "recon_gateway_layer", "recon_batch_totals",
-    "recon_status_breakdown", "recon_provider_breakdown", "recon_kpis",
+    "recon_status_breakdown", "recon_provider_breakdown", "recon_kpis", "backfill_sales_history",
+    "backfill_insert_if_absent", "backfill_refund_history", "backfill_occupancy_history", "old_new_comparison",
+    "delta_sync_copy", "reload_single_month", "archive_old_months", "switch_live_table", "add_column_with_default",
+    "table_row_counts", "estimated_table_rows", "verify_fact_aggregates", "partition_inventory",
+    "partition_coverage_check", "month_calendar", "schema_contract_check", "quarantine_rejected_rows",
+    "ingest_audit_log", "stream_ingest_arrivals", "ingest_result_rollup", "upload_history_page",
+    "stream_middleware_upsert", "stream_xendit_upsert", "stream_sales_marts", "stream_resolution_state",
+    "dashboard_kpis", "recon_items_page", "recon_search", "recon_item_detail", "recon_csv_export",
 ]

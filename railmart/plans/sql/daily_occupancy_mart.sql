@@ -1,8 +1,3 @@
 -- Daily occupancy mart over the current occupancy table.
-WITH {{current_occupancy}}
-SELECT train_date AS summary_date, train_no, origin, destination, seat_class,
-  CAST(coalesce(sum(capacity_per_class), 0) AS INTEGER) AS total_capacity,
-  CAST(coalesce(sum(sum_passengers), 0) AS INTEGER) AS total_passengers,
-  CAST(coalesce(round(avg(occupancy_rate), 4), 0) AS DECIMAL(6,4)) AS avg_occupancy_rate,
-  CAST(coalesce(sum(total_fare), 0) AS DECIMAL(14,2)) AS total_fare
-FROM current_occupancy GROUP BY 1, 2, 3, 4, 5
+WITH {{current_occupancy}}, {{occupancy_mart_rows}}
+SELECT * FROM occupancy_mart

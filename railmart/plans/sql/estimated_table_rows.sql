@@ -1,0 +1,5 @@
+-- Row counts of the three fact tables (exact).
+WITH {{current_sales}}, {{current_refunds}}, {{current_occupancy}}
+SELECT 'sales' AS table_name, CAST(count(*) AS DOUBLE) AS estimated_rows FROM current_sales
+UNION ALL SELECT 'refund', CAST(count(*) AS DOUBLE) FROM current_refunds
+UNION ALL SELECT 'occupancy', CAST(count(*) AS DOUBLE) FROM current_occupancy
