@@ -39,4 +39,6 @@ QUERIES_WITH_SQL = [
     "ingest_audit_log", "stream_ingest_arrivals", "ingest_result_rollup", "upload_history_page",
     "stream_middleware_upsert", "stream_xendit_upsert", "stream_sales_marts", "stream_resolution_state",
     "dashboard_kpis", "recon_items_page", "recon_search", "recon_item_detail", "recon_csv_export",
+    "classify_report_sheets", "preview_report_sheets", "parse_report_cells", "route_upload_files",
+    "refresh_marts_for_dates", "recent_batches", "latest_batch_summary",
 ]
