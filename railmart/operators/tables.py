@@ -20,8 +20,13 @@ def key_bucket(*keys: str, buckets: int = KEY_BUCKETS) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
-    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; other partitions stay as they are.
+
+    The rows are rebalanced by the partition column before writing: AQE groups small
+    partitions into one task and splits a hot month (or bucket) over several tasks, so a
+    month holding a third of all rows is not written by a single task.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

@@ -18,7 +18,7 @@ from railmart.functions.parse import (parse_clock_time, parse_iso_or_compact_dat
                                       parse_slash_timestamp)
 from railmart.functions.text import clean_text
 from railmart.operators.upsert import ARRIVAL_ORDER, fold_first_last
-from railmart.sources.landing import read_landing
+from railmart.sources.landing import read_landing, spread_small_scan
 from railmart.sources.mwlog import LOG_COLUMNS, non_blank_lines, parse_log_fields
 
 # Provisioned monthly partitions of the fact tables: 2023-10 .. 2027-12.
@@ -202,7 +202,7 @@ def prepare_occupancy(raw: DataFrame) -> DataFrame:
 
 def prepare_middleware(raw_lines: DataFrame) -> DataFrame:
     """Parsed log lines (blank lines and a leading header dropped) with ``reject_reason``."""
-    lines = non_blank_lines(raw_lines.select("source_file", "file_time", "line_no", "line"))
+    lines = non_blank_lines(spread_small_scan(raw_lines.select("source_file", "file_time", "line_no", "line")))
     parsed = parse_log_fields(lines.filter(~F.col("is_header")))
     return parsed.select(*_landing_meta("line_no"), *LOG_COLUMNS).withColumn(
         "reject_reason", _reason((F.col("business_serial_number") == "", "missing_key")))

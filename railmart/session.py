@@ -42,11 +42,17 @@ def build_session(master: str = "local[*]", app_name: str = "railmart", shuffle_
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder for written tables and checkpoints (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name shared storage; a missing setting is an error there.
+    Only a local-mode session without the setting gets a private folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables and checkpoints")
         root = tempfile.mkdtemp(prefix="railmart-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

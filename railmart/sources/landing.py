@@ -18,15 +18,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table from ``folder`` (``<folder>/<name>.parquet``).
+    """One landed table from ``folder`` (``<folder>/<name>.parquet``)."""
+    return spark.read.parquet(table_path(folder, name))
 
-    Landed reports arrive as many files, so a scan normally yields far more splits than
-    there are cores. When a table is held in fewer splits than the cluster has cores (one
-    large file with a single row group, say), the rows are spread round-robin first so the
-    row-wise cleaning that follows runs on every core instead of one.
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cores when a scan yields fewer splits than cores.
+
+    Landed reports arrive as many files, so a scan normally has far more splits than there
+    are cores and this is a no-op. For a table held in one large single-row-group file it
+    lets regex-heavy row parsing (the middleware log) run on every core instead of one.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
