@@ -84,15 +84,15 @@ def parse_middleware_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def daily_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.sales_mart(ingest.current_sales(spark, folder))
+    return marts.sales_mart(ingest.current_sales(spark, folder, marts.SALES_MART_INPUT))
 
 
 def daily_refund_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.refund_mart(ingest.current_refunds(spark, folder))
+    return marts.refund_mart(ingest.current_refunds(spark, folder, marts.REFUND_MART_INPUT))
 
 
 def daily_occupancy_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.occupancy_mart(ingest.current_occupancy(spark, folder))
+    return marts.occupancy_mart(ingest.current_occupancy(spark, folder, marts.OCCUPANCY_MART_INPUT))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -121,9 +121,13 @@ def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def gateway_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Settlement summary per gateway and for the middleware, over whole tables."""
-    return dashboard.gateway_summary(ingest.current_xendit(spark, folder), ingest.current_finnet(spark, folder),
-                                     ingest.current_doku_qr(spark, folder), ingest.current_doku_all(spark, folder),
-                                     ingest.current_middleware(spark, folder))
+    return dashboard.gateway_summary(
+        ingest.current_xendit(spark, folder, ("amount", "total_fee", "total_vat", "net_amount", "settlement_status")),
+        ingest.current_finnet(spark, folder, ("trx_amount", "trx_amount_settle", "payment_status")),
+        ingest.current_doku_qr(spark, folder, ("amount", "status")),
+        ingest.current_doku_all(spark, folder, ("amount", "status")),
+        ingest.current_middleware(spark, folder, ("transaction_amount", "processing_fee", "additional_vat",
+                                                  "settlement_amount")))
 
 
 def gateway_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,18 +141,28 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reconciliation
 
+def _recon_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.current_sales(spark, folder, recon.TICKET_INPUT)
+
+
+def _recon_middleware(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.current_middleware(spark, folder, recon.MIDDLEWARE_INPUT)
+
+
 def _settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return recon.unified_settlements(ingest.current_xendit(spark, folder), ingest.current_finnet(spark, folder),
-                                     ingest.current_doku_qr(spark, folder), ingest.current_doku_all(spark, folder))
+    return recon.unified_settlements(ingest.current_xendit(spark, folder, recon.XENDIT_INPUT),
+                                     ingest.current_finnet(spark, folder, recon.FINNET_INPUT),
+                                     ingest.current_doku_qr(spark, folder, recon.DOKU_QR_INPUT),
+                                     ingest.current_doku_all(spark, folder, recon.DOKU_ALL_INPUT))
 
 
 def recon_ticket_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket layer of the default window: one row per golden reference."""
-    return recon.ticket_layer(ingest.current_sales(spark, folder))
+    return recon.ticket_layer(_recon_sales(spark, folder))
 
 
 def recon_middleware_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return recon.middleware_layer(ingest.current_middleware(spark, folder))
+    return recon.middleware_layer(_recon_middleware(spark, folder))
 
 
 def recon_gateway_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,15 +172,15 @@ def recon_gateway_layer(spark: SparkSession, folder: str) -> DataFrame:
 def recon_items(spark: SparkSession, folder: str, provider: str | None = None,
                 batch_no: str | None = None) -> DataFrame:
     """Items of one reconciliation over the default window (lazy, nothing written)."""
-    return recon.reconcile(ingest.current_sales(spark, folder), ingest.current_middleware(spark, folder),
+    return recon.reconcile(_recon_sales(spark, folder), _recon_middleware(spark, folder),
                            _settlements(spark, folder), provider=provider, batch_no=batch_no)
 
 
 def reconcile_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run a reconciliation of the default window: items written, then the batch record; returns the items."""
     store = run_folder(spark, "reconciliation")
-    batch_no = recon_items_store.run_batch(spark, store, ingest.current_sales(spark, folder),
-                                           ingest.current_middleware(spark, folder), _settlements(spark, folder))
+    batch_no = recon_items_store.run_batch(spark, store, _recon_sales(spark, folder), _recon_middleware(spark, folder),
+                                           _settlements(spark, folder))
     return recon_items_store.visible_items(spark, store, batch_no).select(*recon.ITEM_COLUMNS)
 
 
@@ -212,7 +226,7 @@ def recon_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _monthly_batches(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
-    items = recon.reconcile_months(ingest.current_sales(spark, folder), ingest.current_middleware(spark, folder),
+    items = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder),
                                    _settlements(spark, folder), year)
     return items
 
@@ -262,22 +276,24 @@ def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the ten newest purchase dates, newest first."""
-    per_day = ingest.current_sales(spark, folder).groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows"))
+    per_day = ingest.current_sales(spark, folder, ()).groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows"))
     return per_day.orderBy(F.col("purchase_date").desc()).limit(10)
 
 
 def single_day_check(spark: SparkSession, folder: str, day: str = "2026-06-15") -> DataFrame:
     """Tickets and net revenue of one purchase day; no row when the day has no sales."""
     d = F.lit(day).cast("date")
-    return (ingest.current_sales(spark, folder).filter(F.col("purchase_date") == d).groupBy("purchase_date")
+    return (ingest.current_sales(spark, folder, ("after_tax_price",)).filter(F.col("purchase_date") == d).groupBy("purchase_date")
             .agg(F.count(F.lit(1)).alias("tickets"), F.sum("after_tax_price").cast("decimal(22,2)").alias("net_revenue")))
 
 
 def _current_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {"sales": ingest.current_sales(spark, folder), "refund": ingest.current_refunds(spark, folder),
-            "occupancy": ingest.current_occupancy(spark, folder), "middleware": ingest.current_middleware(spark, folder),
-            "pg_xendit": ingest.current_xendit(spark, folder), "pg_finnet": ingest.current_finnet(spark, folder),
-            "pg_doku_qr": ingest.current_doku_qr(spark, folder), "pg_doku_all": ingest.current_doku_all(spark, folder)}
+    return {"sales": ingest.current_sales(spark, folder, ()), "refund": ingest.current_refunds(spark, folder, ()),
+            "occupancy": ingest.current_occupancy(spark, folder, ()),
+            "middleware": ingest.current_middleware(spark, folder, ()),
+            "pg_xendit": ingest.current_xendit(spark, folder, ()), "pg_finnet": ingest.current_finnet(spark, folder, ()),
+            "pg_doku_qr": ingest.current_doku_qr(spark, folder, ()),
+            "pg_doku_all": ingest.current_doku_all(spark, folder, ())}
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,49 +306,57 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimated_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the three fact tables for the statistics panel (exact counts, well within 5%)."""
-    tables = {"sales": ingest.current_sales(spark, folder), "refund": ingest.current_refunds(spark, folder),
-              "occupancy": ingest.current_occupancy(spark, folder)}
+    tables = {"sales": ingest.current_sales(spark, folder, ()), "refund": ingest.current_refunds(spark, folder, ()),
+              "occupancy": ingest.current_occupancy(spark, folder, ())}
     return verify.row_counts(tables).select("table_name", F.col("rows").cast("double").alias("estimated_rows"))
 
 
 def overlap_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Middleware x Xendit and middleware x Finnet join pairs on the golden reference."""
-    mw = ingest.current_middleware(spark, folder)
-    x = verify.pair_count(mw, "business_serial_number", ingest.current_xendit(spark, folder), "reference")
-    f = verify.pair_count(mw, "business_serial_number", ingest.current_finnet(spark, folder), "trx_invoice")
+    mw = ingest.current_middleware(spark, folder, ())
+    x = verify.pair_count(mw, "business_serial_number", ingest.current_xendit(spark, folder, ("reference",)),
+                          "reference")
+    f = verify.pair_count(mw, "business_serial_number", ingest.current_finnet(spark, folder, ()), "trx_invoice")
     return (x.select(F.lit("middleware_xendit").alias("pair"), "pairs")
             .unionByName(f.select(F.lit("middleware_finnet").alias("pair"), "pairs")))
 
 
 def reference_semi_join(spark: SparkSession, folder: str) -> DataFrame:
-    return verify.tickets_per_serial(ingest.current_middleware(spark, folder), ingest.current_sales(spark, folder))
+    return verify.tickets_per_serial(ingest.current_middleware(spark, folder, ()),
+                                     ingest.current_sales(spark, folder, ("plat_trade_no",)))
 
 
 def verify_fact_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distinct dates, date range and amount sum of each fact table and its mart."""
     return verify.union_all([
-        verify.fact_aggregates("sales", ingest.current_sales(spark, folder), "purchase_date", "after_tax_price"),
+        verify.fact_aggregates("sales", ingest.current_sales(spark, folder, ("after_tax_price",)), "purchase_date",
+                               "after_tax_price"),
         verify.fact_aggregates("sales_mart", daily_sales_mart(spark, folder), "summary_date", "total_net_amount"),
-        verify.fact_aggregates("refund", ingest.current_refunds(spark, folder), "refund_date", "refund_amount"),
+        verify.fact_aggregates("refund", ingest.current_refunds(spark, folder, ("refund_amount",)), "refund_date",
+                               "refund_amount"),
         verify.fact_aggregates("refund_mart", daily_refund_mart(spark, folder), "summary_date", "total_refund_amount"),
-        verify.fact_aggregates("occupancy", ingest.current_occupancy(spark, folder), "train_date", "total_fare"),
+        verify.fact_aggregates("occupancy", ingest.current_occupancy(spark, folder, ("total_fare",)), "train_date",
+                               "total_fare"),
         verify.fact_aggregates("occupancy_mart", daily_occupancy_mart(spark, folder), "summary_date", "total_fare"),
     ])
 
 
 def monthly_checksum(spark: SparkSession, folder: str) -> DataFrame:
     return verify.monthly_checksum([
-        ("sales", ingest.current_sales(spark, folder), "purchase_month", "after_tax_price"),
-        ("refund", ingest.current_refunds(spark, folder), "refund_month", "refund_amount"),
-        ("occupancy", ingest.current_occupancy(spark, folder), "train_month", "total_fare")])
+        ("sales", ingest.current_sales(spark, folder, ("purchase_month", "after_tax_price")), "purchase_month",
+         "after_tax_price"),
+        ("refund", ingest.current_refunds(spark, folder, ("refund_month", "refund_amount")), "refund_month",
+         "refund_amount"),
+        ("occupancy", ingest.current_occupancy(spark, folder, ("train_month", "total_fare")), "train_month",
+         "total_fare")])
 
 
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     month = F.date_format("summary_date", "yyyy-MM")
     return verify.partition_inventory([
-        ("sales", ingest.current_sales(spark, folder), F.col("purchase_month")),
-        ("refund", ingest.current_refunds(spark, folder), F.col("refund_month")),
-        ("occupancy", ingest.current_occupancy(spark, folder), F.col("train_month")),
+        ("sales", ingest.current_sales(spark, folder, ("purchase_month",)), F.col("purchase_month")),
+        ("refund", ingest.current_refunds(spark, folder, ("refund_month",)), F.col("refund_month")),
+        ("occupancy", ingest.current_occupancy(spark, folder, ("train_month",)), F.col("train_month")),
         ("sales_mart", daily_sales_mart(spark, folder), month),
         ("refund_mart", daily_refund_mart(spark, folder), month),
         ("occupancy_mart", daily_occupancy_mart(spark, folder), month)])
@@ -348,7 +372,7 @@ def partition_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return verify.month_calendar(ingest.current_sales(spark, folder), "purchase_date")
+    return verify.month_calendar(ingest.current_sales(spark, folder, ()), "purchase_date")
 
 
 def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +381,7 @@ def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_references(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """An arbitrary sample of ``n`` distinct middleware serials (the limit is the feature)."""
-    return ingest.current_middleware(spark, folder).select("business_serial_number").limit(n)
+    return ingest.current_middleware(spark, folder, ()).select("business_serial_number").limit(n)
 
 
 # ---------------------------------------------------------------- backfill and copies
@@ -609,5 +633,6 @@ def stream_resolution_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def old_new_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: rows and net amount of the ingested (old) and backfilled (new) sales tables, with differences."""
-    return verify.old_new(ingest.current_sales(spark, folder), backfill_sales_table(spark, folder), "purchase_month",
+    return verify.old_new(ingest.current_sales(spark, folder, ("purchase_month", "after_tax_price")),
+                          backfill_sales_table(spark, folder), "purchase_month",
                           "after_tax_price")

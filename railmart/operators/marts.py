@@ -17,6 +17,16 @@ REFUND_MART_DIMS = ("summary_date", "departure_date", "refund_type", "ticketing_
 OCCUPANCY_MART_DIMS = ("summary_date", "train_no", "origin", "destination", "seat_class")
 
 
+# Columns of the fact tables each mart reads.
+SALES_MART_INPUT = ("purchase_date", "departure_date", "ticketing_station", "origin_code", "destination_code",
+                    "train_no", "seat_class", "ticketing_channel", "payment_gateway", "b2b_partner",
+                    "original_ticket_price", "before_tax_price", "after_tax_price")
+REFUND_MART_INPUT = ("refund_date", "departure_date", "refund_type", "ticketing_station", "refund_method",
+                     "refund_state", "refund_amount", "refund_charge", "actual_refund_amount")
+OCCUPANCY_MART_INPUT = ("train_date", "train_no", "origin", "destination", "seat_class", "capacity_per_class",
+                        "sum_passengers", "occupancy_rate", "total_fare")
+
+
 def _z(c) -> F.Column:
     return F.coalesce(c, F.lit(0))
 

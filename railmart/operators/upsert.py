@@ -38,6 +38,8 @@ def fold_first_last(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     lasts = [c for c in others if c in update_cols]
     if lasts:
         aggs.append(F.max_by(F.struct(*lasts), order).alias("_last"))
+    if not aggs:
+        return df.select(*keys).distinct().select(*columns)
     folded = df.groupBy(*keys).agg(*aggs)
     out = []
     for c in columns:

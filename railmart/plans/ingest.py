@@ -272,46 +272,52 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("reject_reason").isNull())
 
 
-def fold(kind: Kind, accepted_rows: DataFrame) -> DataFrame:
-    """The keyed table from accepted rows, folded in arrival order."""
-    return fold_first_last(accepted_rows, kind.keys, kind.columns, kind.update_cols, ARRIVAL_ORDER)
+def fold(kind: Kind, accepted_rows: DataFrame, columns: tuple | list | None = None) -> DataFrame:
+    """The keyed table from accepted rows, folded in arrival order.
 
+    ``columns`` limits the output to the keys plus the named columns. The fold carries its
+    values in struct-valued aggregates, which the optimizer cannot prune afterwards, so
+    readers that need a few columns name them here and the scan reads only those.
+    """
+    wanted = kind.columns if columns is None else [c for c in kind.columns if c in kind.keys or c in columns]
+    return fold_first_last(accepted_rows, kind.keys, wanted, kind.update_cols, ARRIVAL_ORDER)
 
-def current_table(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
+
+def current_table(spark: SparkSession, folder: str, kind: Kind, columns: tuple | list | None = None) -> DataFrame:
     """The table of ``kind`` after ingesting every landed row of ``folder`` into an empty table."""
-    return fold(kind, accepted(prepared(spark, folder, kind)))
+    return fold(kind, accepted(prepared(spark, folder, kind)), columns)
 
 
-def current_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, SALES)
+def current_sales(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, SALES, columns)
 
 
-def current_refunds(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, REFUND)
+def current_refunds(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, REFUND, columns)
 
 
-def current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, OCCUPANCY)
+def current_occupancy(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, OCCUPANCY, columns)
 
 
-def current_middleware(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, MIDDLEWARE)
+def current_middleware(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, MIDDLEWARE, columns)
 
 
-def current_xendit(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, XENDIT)
+def current_xendit(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, XENDIT, columns)
 
 
-def current_finnet(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, FINNET)
+def current_finnet(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, FINNET, columns)
 
 
-def current_doku_qr(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, DOKU_QR)
+def current_doku_qr(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, DOKU_QR, columns)
 
 
-def current_doku_all(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table(spark, folder, DOKU_ALL)
+def current_doku_all(spark: SparkSession, folder: str, columns: tuple | list | None = None) -> DataFrame:
+    return current_table(spark, folder, DOKU_ALL, columns)
 
 
 def parsed_middleware_lines(spark: SparkSession, folder: str) -> DataFrame:

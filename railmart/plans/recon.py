@@ -154,6 +154,19 @@ def gateway_layer(settlements: DataFrame, lo: dt.date = DEFAULT_FROM, hi: dt.dat
         "pg_date", F.to_date("pg_payment_time"))
 
 
+# Columns each layer reads from the current tables.
+TICKET_INPUT = ("purchase_date", "purchase_time", "plat_trade_no", "order_no", "ticketing_station", "payment_gateway",
+                "ticketing_channel", "after_tax_price")
+MIDDLEWARE_INPUT = ("business_serial_number", "middleware_serial_number", "payment_gateway", "payment_channel",
+                    "transaction_amount", "processing_fee", "additional_vat", "settlement_amount",
+                    "middleware_transaction_time")
+XENDIT_INPUT = ("reference", "channel_name", "channel", "transaction_id", "amount", "total_fee", "total_vat",
+                "net_amount", "settlement_status", "payment_date")
+FINNET_INPUT = ("trx_invoice", "payment_channel", "sof_desc", "trx_amount", "trx_amount_settle", "payment_status",
+                "payment_at_dt")
+DOKU_QR_INPUT = ("qris_transaction_id", "transaction_id", "issuer_name", "amount", "status", "transaction_date")
+DOKU_ALL_INPUT = ("invoice_number", "payment_method", "payment_type", "amount", "status", "transaction_date")
+
 H_COLS = ["hrts_order_no", "hrts_ticket_count", "hrts_station", "hrts_gateway", "hrts_channel", "hrts_amount",
           "hrts_purchase_date", "hrts_trade_time"]
 M_COLS = ["mw_order_id", "mw_channel", "mw_amount", "mw_fee", "mw_settlement_amount", "mw_transaction_time", "mw_date"]
