@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railmart.functions.text import col_of
+from railmart.functions.text import col_of, sql_name, sql_text
 
 # English month abbreviations used in 'D Mon YYYY' timestamps, in calendar order.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -45,6 +45,10 @@ def leading_number(c: str | Column) -> Column:
 
 def parse_number(c: str | Column, dtype: str = "decimal(15,2)", default: float | None = 0) -> Column:
     """Money text: commas removed, longest leading number taken, else ``default``."""
+    if isinstance(c, str):
+        num = f"regexp_extract(regexp_replace(trim({sql_name(c)}), ',', ''), {sql_text(NUMBER_PREFIX)}, 0)"
+        val = f"CAST(CASE WHEN {num} <> '' THEN try_cast({num} AS DECIMAL(38,10)) END AS {dtype})"
+        return F.expr(val if default is None else f"coalesce({val}, CAST({default} AS {dtype}))")
     num = leading_number(c)
     val = F.when(num != "", num.try_cast("decimal(38,10)")).cast(dtype)
     if default is None:
@@ -131,12 +135,41 @@ def _month_number(abbrev: Column) -> Column:
     return expr
 
 
+LOG_TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+LOG_TS_MONTH_NAME = r"^(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})(,\s*(\d{1,2}):(\d{2})(:(\d{2}))?)?$"
+LOG_TS_DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})(\s+(\d{1,2}):(\d{2})(:(\d{2}))?)?$"
+
+
+def _log_timestamp_sql(name: str) -> str:
+    t = f"trim({sql_name(name)})"
+
+    def g(p, i):
+        return f"regexp_extract({t}, {sql_text(p)}, {i})"
+
+    def part(p, i):
+        return f"coalesce(CAST(nullif({g(p, i)}, '') AS INT), 0)"
+
+    def ts(y, m, d, hh, mi, ss):
+        return (f"CASE WHEN {ss} < 60 THEN try_make_timestamp_ntz({y}, {m}, {d}, {hh}, {mi}, "
+                f"CAST({ss} AS DECIMAL(16,6))) END")
+
+    months = ", ".join(sql_text(m) for m in MONTH_ABBREVIATIONS)
+    p14, pmon, pdmy = LOG_TS_COMPACT, LOG_TS_MONTH_NAME, LOG_TS_DAY_FIRST
+    compact = ts(*[f"CAST({g(p14, i)} AS INT)" for i in range(1, 7)])
+    month = f"array_position(array({months}), lower({g(pmon, 2)}))"
+    named = ts(part(pmon, 3), month, part(pmon, 1), part(pmon, 5), part(pmon, 6), part(pmon, 8))
+    dayfirst = ts(part(pdmy, 3), part(pdmy, 2), part(pdmy, 1), part(pdmy, 5), part(pdmy, 6), part(pdmy, 8))
+    return (f"CASE WHEN {t} RLIKE {sql_text(p14)} THEN {compact} "
+            f"WHEN {t} RLIKE {sql_text(pmon)} THEN {named} "
+            f"WHEN {t} RLIKE {sql_text(pdmy)} THEN {dayfirst} END")
+
+
 def parse_log_timestamp(c: str | Column) -> Column:
     """Middleware time: 'YYYYMMDDHHMMSS', 'D Mon YYYY[, HH:MM[:SS]]', 'D/M/YYYY[ HH:MM[:SS]]', else NULL."""
+    if isinstance(c, str):
+        return F.expr(_log_timestamp_sql(c))
     t = F.trim(col_of(c))
-    p14 = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
-    pmon = r"^(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})(,\s*(\d{1,2}):(\d{2})(:(\d{2}))?)?$"
-    pdmy = r"^(\d{1,2})/(\d{1,2})/(\d{4})(\s+(\d{1,2}):(\d{2})(:(\d{2}))?)?$"
+    p14, pmon, pdmy = LOG_TS_COMPACT, LOG_TS_MONTH_NAME, LOG_TS_DAY_FIRST
 
     def part(p, i):
         g = _grp(t, p, i)

@@ -15,8 +15,25 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def clean_text(c: str | Column, max_len: int | None = None) -> Column:
-    """NULL becomes '', blanks are trimmed, then the text is cut to ``max_len`` characters."""
+    """NULL becomes '', blanks are trimmed, then the text is cut to ``max_len`` characters.
+
+    Given a column name the expression is built from SQL text in one call, which keeps
+    wide projections cheap to assemble; both forms compute the same value.
+    """
+    if isinstance(c, str):
+        e = f"trim(coalesce({sql_name(c)}, ''))"
+        return F.expr(f"substring({e}, 1, {max_len})" if max_len else e)
     v = F.trim(F.coalesce(col_of(c), F.lit("")))
     if max_len:
         v = F.substring(v, 1, max_len)

@@ -18,8 +18,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table from ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(folder, name))
+    """One landed table from ``folder`` (``<folder>/<name>.parquet``), read with its declared layout.
+
+    Giving the layout up front skips schema inference (a footer read per table and query)
+    and pins the column types the jobs rely on.
+    """
+    from railmart.schemas import DECLARED_LANDING_SCHEMAS
+    reader = spark.read
+    if name in DECLARED_LANDING_SCHEMAS:
+        reader = reader.schema(DECLARED_LANDING_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

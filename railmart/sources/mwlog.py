@@ -52,7 +52,7 @@ def parse_log_fields(lines: DataFrame) -> DataFrame:
     lines = lines.select("*", *raw_fields).drop("_parts")
     cols = []
     for i, (name, limit) in enumerate(LOG_FIELDS):
-        raw = F.col(f"_f{i}")
+        raw = f"_f{i}"
         if name in LOG_TIME_FIELDS:
             cols.append(parse_log_timestamp(raw).alias(name))
         elif name in LOG_AMOUNT_FIELDS:

@@ -61,3 +61,16 @@ def test_clean_text_and_first_non_empty(spark):
     df = spark.createDataFrame([("", None, "c"), (None, "b", "c"), ("", "", "")], "a string, b string, c string")
     got = [r[0] for r in df.select(first_non_empty("a", "b", "c", default="-")).collect()]
     assert got == ["c", "b", "-"]
+
+
+def test_sql_text_and_column_forms_agree(spark):
+    values = ["20261001000246", "31 Oct 2026, 23:57:17", "31 oct 2026", "1 Jan 2026, 08:05", "4/01/2024 16:03",
+              "20/09/2026 08:05:60", "31 Foo 2026", "", None, "1,234.50", "12abc", "-7.125", "  padded  ", "x" * 80]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    pairs = [(parse_log_timestamp("v"), parse_log_timestamp(F.col("v"))),
+             (parse_number("v", "decimal(15,2)", 0), parse_number(F.col("v"), "decimal(15,2)", 0)),
+             (parse_number("v", "decimal(14,2)", None), parse_number(F.col("v"), "decimal(14,2)", None)),
+             (clean_text("v", 50), clean_text(F.col("v"), 50)), (clean_text("v"), clean_text(F.col("v")))]
+    for by_name, by_column in pairs:
+        got = df.orderBy("i").select(by_name.alias("a"), by_column.alias("b")).collect()
+        assert all(r.a == r.b for r in got), got
