@@ -44,13 +44,16 @@ def leading_number(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column, dtype: str = "decimal(15,2)", default: float | None = 0) -> Column:
-    """Money text: commas removed, longest leading number taken, else ``default``."""
+    """Money text: commas removed, longest leading number taken, else ``default``.
+
+    A number too large for ``dtype`` counts as unreadable and also gives ``default``.
+    """
     if isinstance(c, str):
         num = f"regexp_extract(regexp_replace(trim({sql_name(c)}), ',', ''), {sql_text(NUMBER_PREFIX)}, 0)"
-        val = f"CAST(CASE WHEN {num} <> '' THEN try_cast({num} AS DECIMAL(38,10)) END AS {dtype})"
+        val = f"try_cast(CASE WHEN {num} <> '' THEN try_cast({num} AS DECIMAL(38,10)) END AS {dtype})"
         return F.expr(val if default is None else f"coalesce({val}, CAST({default} AS {dtype}))")
     num = leading_number(c)
-    val = F.when(num != "", num.try_cast("decimal(38,10)")).cast(dtype)
+    val = F.when(num != "", num.try_cast("decimal(38,10)")).try_cast(dtype)
     if default is None:
         return val
     return F.coalesce(val, F.lit(default).cast(dtype))
@@ -63,7 +66,7 @@ def parse_rate(c: str | Column, dtype: str = "decimal(10,4)", default: float | N
     val = (F.when(t.endswith("%"), num / 100)
            .when(num > 1, num / 100)
            .otherwise(num))
-    val = F.round(val, 4).cast(dtype)
+    val = F.round(val, 4).try_cast(dtype)
     if default is None:
         return val
     return F.coalesce(val, F.lit(default).cast(dtype))
