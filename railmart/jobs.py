@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
-from railmart.plans import backfill, dashboard, ingest, maintenance, recon, resolution, upload, verify
+from railmart.plans import backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload, verify
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
 from railmart.sources import sheets
@@ -296,6 +296,16 @@ def _current_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             "pg_doku_all": ingest.current_doku_all(spark, folder, ())}
 
 
+def legacy_sales_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The current sales table under the legacy spreadsheet captions (40 columns)."""
+    return legacy_views.legacy_sales_view(ingest.current_sales(spark, folder))
+
+
+def legacy_refund_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The current refund table under the legacy spreadsheet captions (45 columns), dates as text."""
+    return legacy_views.legacy_refund_view(ingest.current_refunds(spark, folder))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact rows of the eight current tables and the three marts."""
     tables = _current_tables(spark, folder)
