@@ -185,6 +185,32 @@ def parse_log_timestamp(c: str | Column) -> Column:
                                                  part(pdmy, 5), part(pdmy, 6), part(pdmy, 8))))
 
 
+# Year-first date with an optional clock time after a blank; an ISO 'T' time is not read.
+TS_YEAR_FIRST = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(\s+(\d{1,2}):(\d{2})(:(\d{2}))?)?"
+
+
+def parse_timestamp_text(c: str | Column) -> Column:
+    """Spreadsheet time: serial day number (fraction = time of day, whole seconds), then the
+    middleware forms, then 'Y-M-D' / 'Y/M/D' with an optional ' HH:MM[:SS]'; else NULL.
+
+    An ISO value such as '2026-01-05T10:11:12Z' is read by its date alone.
+    """
+    t = F.trim(col_of(c))
+    serial = r"^(\d+(\.\d*)?|\.\d+)$"
+    days = t.try_cast("decimal(20,10)")
+    from_serial = F.timestamp_add("SECOND", F.round(days * 86400).cast("bigint"),
+                                  F.lit(SERIAL_EPOCH + " 00:00:00").cast("timestamp_ntz"))
+    p = TS_YEAR_FIRST
+
+    def part(i):
+        g = _grp(t, p, i)
+        return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
+
+    year_first = make_ts_or_null(part(1), part(2), part(3), part(5), part(6), part(8))
+    return (F.when(t.rlike(serial) & (days < 2958466), from_serial)
+            .otherwise(F.coalesce(parse_log_timestamp(t), F.when(t.rlike(p), year_first))))
+
+
 def month_text(c: str | Column) -> Column:
     """'yyyy-MM' of a date or timestamp."""
     return F.date_format(col_of(c), "yyyy-MM")

@@ -23,6 +23,8 @@ from railmart.operators import marts
 from railmart.operators.tables import key_bucket, overwrite_partitions
 from railmart.operators.upsert import FIRST_ORDER, LAST_ORDER, merge_ordered
 from railmart.plans import ingest
+from railmart.sources import sheets
+from railmart.sources.report_files import landed_rows, read_report_cells
 
 TABLE_NAMES = {"sales": "sales", "refund": "refund", "occupancy": "occupancy", "middleware": "middleware",
                "pg_xendit": "pg_xendit", "pg_finnet": "pg_finnet", "pg_doku_qr": "pg_doku_qr",
@@ -142,6 +144,25 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
     return audit.drop("batch_id")
 
 
+def ingest_uploaded_files(spark: SparkSession, upload_path: str, store: str,
+                          batch_id: str | None = None) -> DataFrame:
+    """Ingest every CSV and .xlsx report under ``upload_path`` into ``store``; returns the audit rows.
+
+    Files are decoded once into a staged raw-cell table (decoding is the only Python step),
+    each sheet's kind and header row are detected, and the sheets of every kind found are
+    landed and ingested like any other landed rows. Sheets of no known kind are left out.
+    """
+    cells_path = f"{store}/_staging/cells-{uuid.uuid4().hex[:12]}"
+    read_report_cells(spark, upload_path).write.parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
+    found = sheets.classify_sheets(cells.select("source_file", "sheet_name", "row_idx", "cells"))
+    kinds = {r.sheet_type for r in found.select("sheet_type").distinct().collect()}
+    landed = {k.name: landed_rows(cells, k.name, k.table) for k in ingest.KINDS if k.name in kinds}
+    if not landed:
+        raise ValueError(f"no sheet of a known report kind under {upload_path}")
+    return ingest_new_rows(spark, store, landed, batch_id)
+
+
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose key is not stored yet (keeps appends replay-safe)."""
     if _exists(spark, path):

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import (parse_bigint, parse_clock_time, parse_date_text, parse_log_timestamp,
-                                      parse_number, parse_rate)
+                                      parse_number, parse_rate, parse_timestamp_text)
 from railmart.functions.text import clean_text, first_non_empty
 
 
@@ -74,3 +74,16 @@ def test_sql_text_and_column_forms_agree(spark):
     for by_name, by_column in pairs:
         got = df.orderBy("i").select(by_name.alias("a"), by_column.alias("b")).collect()
         assert all(r.a == r.b for r in got), got
+
+
+def test_parse_timestamp_text_forms(spark):
+    cases = [("46027.5", dt.datetime(2026, 1, 5, 12, 0)), ("46027", dt.datetime(2026, 1, 5)),
+             ("20261001000246", dt.datetime(2026, 10, 1, 0, 2, 46)),
+             ("31 Oct 2026, 23:57:17", dt.datetime(2026, 10, 31, 23, 57, 17)),
+             ("4/01/2024 16:03", dt.datetime(2024, 1, 4, 16, 3)),
+             ("2026/01/05 09:30:15", dt.datetime(2026, 1, 5, 9, 30, 15)),
+             ("2026-01-05T10:11:12Z", dt.datetime(2026, 1, 5)), ("2026-02-30", None), ("20260105", None),
+             ("abc", None), ("", None), (None, None)]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(parse_timestamp_text("v")).collect()]
+    assert got == [want for _, want in cases]
