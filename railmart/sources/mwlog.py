@@ -32,17 +32,21 @@ LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
 def non_blank_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not empty or all blanks, with a flag for a skipped header line.
 
-    The header test needs the first non-blank line of each file: a per-file ``min`` that is
-    combined map-side, joined back on ``source_file``; AQE picks broadcast or shuffle join
-    from the measured size of the per-file table.
+    A header is the first non-blank line of a file whose first field looks like a caption.
+    Only lines that look like one are candidates (a handful per file); each is checked
+    against its file's first non-blank line number, a per-file ``min`` combined map-side.
+    The confirmed headers (at most one per file) are then matched on the unique
+    ``(source_file, line_no)``, so a file holding most of the lines never lands in one task.
     """
     nb = lines.filter(F.trim(F.col("line")) != "")
-    first = nb.groupBy("source_file").agg(F.min("line_no").alias("_first_line"))
     first_field = F.lower(F.trim(F.split(F.col("line"), r"\|\|", -1).getItem(0)))
     looks_like_header = first_field.contains("business") | first_field.contains("serial")
-    return (nb.join(first, "source_file")
-            .withColumn("is_header", (F.col("line_no") == F.col("_first_line")) & looks_like_header)
-            .drop("_first_line"))
+    first = nb.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
+    headers = (nb.filter(looks_like_header).select("source_file", "line_no")
+               .join(first, ["source_file", "line_no"], "left_semi").distinct()
+               .withColumn("is_header", F.lit(True)))
+    return (nb.join(headers, ["source_file", "line_no"], "left")
+            .withColumn("is_header", F.coalesce(F.col("is_header"), F.lit(False))))
 
 
 def parse_log_fields(lines: DataFrame) -> DataFrame:
