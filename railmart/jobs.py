@@ -23,42 +23,63 @@ from railmart.sources.landing import read_landing
 from railmart.streaming import ingest_stream, resolution_stream
 
 
-# ---------------------------------------------------------------- ingest (current tables)
+# ---------------------------------------------------------------- ingest (stored tables)
+
+def stored_ingest(spark: SparkSession, folder: str, *kinds: ingest.Kind) -> str:
+    """Ingest every landed row of ``kinds`` into a fresh store and return the store folder.
+
+    Rejected rows go to the store's quarantine, accepted rows are folded into the stored
+    tables (month partitions or key buckets, only touched ones rewritten), the daily marts
+    are refreshed for the affected dates and one audit row per source file is appended.
+    """
+    store = run_folder(spark, "ingest")
+    upload.ingest_new_rows(spark, store, {k.name: read_landing(spark, folder, k.table) for k in kinds})
+    return store
+
+
+def _ingest_one(spark: SparkSession, folder: str, kind: ingest.Kind) -> DataFrame:
+    return upload.current_view(spark, stored_ingest(spark, folder, kind), kind)
+
 
 def ingest_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales table: cleaned rows, rejects dropped, folded per ticket key in arrival order."""
-    return ingest.current_sales(spark, folder)
+    """Sales table: cleaned rows, rejects quarantined, folded per ticket key in arrival order, stored
+    by purchase month with its mart and audit rows; returns the stored table."""
+    return _ingest_one(spark, folder, ingest.SALES)
 
 
 def ingest_refund_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Refund table: parsed text dates, rejects dropped, folded per refund key."""
-    return ingest.current_refunds(spark, folder)
+    """Refund table: parsed text dates, rejects quarantined, folded per refund key, stored by refund month."""
+    return _ingest_one(spark, folder, ingest.REFUND)
 
 
 def ingest_occupancy_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Occupancy table: normalised rates and fares, folded per train/date/segment/class."""
-    return ingest.current_occupancy(spark, folder)
+    """Occupancy table: normalised rates and fares, folded per train/date/segment/class, stored by month."""
+    return _ingest_one(spark, folder, ingest.OCCUPANCY)
 
 
 def ingest_middleware_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Middleware table: parsed log lines folded per business serial number."""
-    return ingest.current_middleware(spark, folder)
+    """Middleware table: parsed log lines folded per business serial number, stored in key buckets."""
+    return _ingest_one(spark, folder, ingest.MIDDLEWARE)
 
 
 def ingest_xendit_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.current_xendit(spark, folder)
+    """Xendit settlements folded per transaction id, stored in key buckets."""
+    return _ingest_one(spark, folder, ingest.XENDIT)
 
 
 def ingest_finnet_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.current_finnet(spark, folder)
+    """Finnet settlements folded per invoice, stored in key buckets."""
+    return _ingest_one(spark, folder, ingest.FINNET)
 
 
 def ingest_doku_qr_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.current_doku_qr(spark, folder)
+    """Doku QR settlements folded per transaction id, stored in key buckets."""
+    return _ingest_one(spark, folder, ingest.DOKU_QR)
 
 
 def ingest_doku_all_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.current_doku_all(spark, folder)
+    """Doku all-channel settlements folded per invoice number, stored in key buckets."""
+    return _ingest_one(spark, folder, ingest.DOKU_ALL)
 
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +88,11 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit row per landed source file: kind, provider, rows read/accepted/rejected, first date."""
-    return ingest.audit_log(spark, folder)
+    """One audit row per landed source file: kind, provider, rows read/accepted/rejected, first date.
+
+    All eight kinds are ingested into a fresh store; the audit table there is append-only.
+    """
+    return upload.audit_table(spark, stored_ingest(spark, folder, *ingest.KINDS))
 
 
 def ingest_result_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,40 +107,62 @@ def parse_middleware_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
-def daily_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+def _sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales_mart(ingest.current_sales(spark, folder, marts.SALES_MART_INPUT))
 
 
-def daily_refund_mart(spark: SparkSession, folder: str) -> DataFrame:
+def _refund_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.refund_mart(ingest.current_refunds(spark, folder, marts.REFUND_MART_INPUT))
 
 
-def daily_occupancy_mart(spark: SparkSession, folder: str) -> DataFrame:
+def _occupancy_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.occupancy_mart(ingest.current_occupancy(spark, folder, marts.OCCUPANCY_MART_INPUT))
 
 
+def _stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Write ``mart`` partitioned by summary month into a fresh folder and return the stored rows."""
+    path = run_folder(spark, name)
+    tables.overwrite_partitions(marts.with_summary_month(mart), path, "summary_month")
+    return spark.read.parquet(path).select(*mart.columns)
+
+
+def daily_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales mart of the current sales table, written partitioned by summary month."""
+    return _stored_mart(spark, "sales-mart", _sales_mart(spark, folder))
+
+
+def daily_refund_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily refund mart of the current refund table, written partitioned by summary month."""
+    return _stored_mart(spark, "refund-mart", _refund_mart(spark, folder))
+
+
+def daily_occupancy_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily occupancy mart of the current occupancy table, written partitioned by summary month."""
+    return _stored_mart(spark, "occupancy-mart", _occupancy_mart(spark, folder))
+
+
 # ---------------------------------------------------------------- dashboard
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily tickets, gross and net revenue over the default chosen range."""
-    return dashboard.daily_trend(daily_sales_mart(spark, folder))
+    return dashboard.daily_trend(_sales_mart(spark, folder))
 
 
 def default_window_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trend over the last 60 days back from the newest sales date."""
-    return dashboard.default_window_trend(daily_sales_mart(spark, folder))
+    return dashboard.default_window_trend(_sales_mart(spark, folder))
 
 
 def station_top6(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.station_top6(daily_sales_mart(spark, folder))
+    return dashboard.station_top6(_sales_mart(spark, folder))
 
 
 def payment_top6(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.payment_top6(daily_sales_mart(spark, folder))
+    return dashboard.payment_top6(_sales_mart(spark, folder))
 
 
 def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.occupancy_trend(daily_occupancy_mart(spark, folder), daily_sales_mart(spark, folder))
+    return dashboard.occupancy_trend(_occupancy_mart(spark, folder), _sales_mart(spark, folder))
 
 
 def gateway_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +181,7 @@ def gateway_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.dashboard_kpis(spark, daily_sales_mart(spark, folder), daily_occupancy_mart(spark, folder),
+    return dashboard.dashboard_kpis(spark, _sales_mart(spark, folder), _occupancy_mart(spark, folder),
                                     gateway_totals(spark, folder))
 
 
@@ -266,7 +312,7 @@ def resolution_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Newest sales day of the mart with its tickets and net revenue (one row, also when empty)."""
-    mart = daily_sales_mart(spark, folder)
+    mart = _sales_mart(spark, folder)
     newest = mart.agg(F.max("summary_date")).scalar()
     day = mart.filter(F.col("summary_date") == newest)
     return day.agg(F.max("summary_date").alias("latest_date"),
@@ -309,8 +355,8 @@ def legacy_refund_view(spark: SparkSession, folder: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact rows of the eight current tables and the three marts."""
     tables = _current_tables(spark, folder)
-    tables.update({"sales_mart": daily_sales_mart(spark, folder), "refund_mart": daily_refund_mart(spark, folder),
-                   "occupancy_mart": daily_occupancy_mart(spark, folder)})
+    tables.update({"sales_mart": _sales_mart(spark, folder), "refund_mart": _refund_mart(spark, folder),
+                   "occupancy_mart": _occupancy_mart(spark, folder)})
     return verify.row_counts(tables)
 
 
@@ -341,13 +387,13 @@ def verify_fact_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return verify.union_all([
         verify.fact_aggregates("sales", ingest.current_sales(spark, folder, ("after_tax_price",)), "purchase_date",
                                "after_tax_price"),
-        verify.fact_aggregates("sales_mart", daily_sales_mart(spark, folder), "summary_date", "total_net_amount"),
+        verify.fact_aggregates("sales_mart", _sales_mart(spark, folder), "summary_date", "total_net_amount"),
         verify.fact_aggregates("refund", ingest.current_refunds(spark, folder, ("refund_amount",)), "refund_date",
                                "refund_amount"),
-        verify.fact_aggregates("refund_mart", daily_refund_mart(spark, folder), "summary_date", "total_refund_amount"),
+        verify.fact_aggregates("refund_mart", _refund_mart(spark, folder), "summary_date", "total_refund_amount"),
         verify.fact_aggregates("occupancy", ingest.current_occupancy(spark, folder, ("total_fare",)), "train_date",
                                "total_fare"),
-        verify.fact_aggregates("occupancy_mart", daily_occupancy_mart(spark, folder), "summary_date", "total_fare"),
+        verify.fact_aggregates("occupancy_mart", _occupancy_mart(spark, folder), "summary_date", "total_fare"),
     ])
 
 
@@ -367,9 +413,9 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
         ("sales", ingest.current_sales(spark, folder, ("purchase_month",)), F.col("purchase_month")),
         ("refund", ingest.current_refunds(spark, folder, ("refund_month",)), F.col("refund_month")),
         ("occupancy", ingest.current_occupancy(spark, folder, ("train_month",)), F.col("train_month")),
-        ("sales_mart", daily_sales_mart(spark, folder), month),
-        ("refund_mart", daily_refund_mart(spark, folder), month),
-        ("occupancy_mart", daily_occupancy_mart(spark, folder), month)])
+        ("sales_mart", _sales_mart(spark, folder), month),
+        ("refund_mart", _refund_mart(spark, folder), month),
+        ("occupancy_mart", _occupancy_mart(spark, folder), month)])
 
 
 def partition_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -581,8 +627,8 @@ def upload_history_page(spark: SparkSession, folder: str, f: str | None = "xendi
 
 def dashboard_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole dashboard in one long table: section, item, metric, value."""
-    sales_mart = daily_sales_mart(spark, folder)
-    occ_mart = daily_occupancy_mart(spark, folder)
+    sales_mart = _sales_mart(spark, folder)
+    occ_mart = _occupancy_mart(spark, folder)
     summary = gateway_summary(spark, folder)
 
     def long(df: DataFrame, section: str, item: str) -> DataFrame:
