@@ -451,27 +451,39 @@ def backfill_sales_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_sales_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the sales table, regenerate its mart for the touched months, verify, return the table."""
-    store = run_folder(spark, "backfill-sales")
-    table = backfill_sales_table(spark, folder)
-    tables.overwrite_partitions(table, f"{store}/sales", "purchase_month")
-    written = spark.read.parquet(f"{store}/sales")
-    mart = marts.with_summary_month(marts.sales_mart(written))
-    tables.overwrite_partitions(mart, f"{store}/sales_mart", "summary_month")
-    fact = verify.fact_aggregates("sales", written, "purchase_date", "after_tax_price").drop("table_name", "rows")
-    mart_check = verify.fact_aggregates("mart", spark.read.parquet(f"{store}/sales_mart"), "summary_date",
-                                        "total_net_amount").drop("table_name", "rows")
-    if fact.exceptAll(mart_check).limit(1).count():
-        raise RuntimeError("backfill verification failed: fact and mart disagree")
-    return written.select(*ingest.SALES.columns)
+    """Backfill the sales table one purchase month at a time, regenerating the daily sales mart per
+    month, then verify fact against mart; returns the written table."""
+    work = run_folder(spark, "backfill-sales")
+    table = backfill.run_sliced_backfill(
+        spark, backfill.staged_sales(read_landing(spark, folder, "ticket_sales")), "purchase_month",
+        backfill.fold_staged_sales, f"{work}/sales", marts.sales_mart, f"{work}/sales_mart", work, 1)
+    verify.check_fact_against_mart(table, "purchase_date", "after_tax_price", spark.read.parquet(f"{work}/sales_mart"),
+                                   "total_tickets", "total_net_amount")
+    return table.select(*ingest.SALES.columns)
 
 
 def backfill_refund_history(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_refunds(read_landing(spark, folder, "ticket_refunds"))
+    """Backfill the refund table in half-year slices of refund date, upserting the daily refund mart per
+    slice, then verify fact against mart; returns the written table."""
+    work = run_folder(spark, "backfill-refund")
+    table = backfill.run_sliced_backfill(
+        spark, backfill.staged_refunds(read_landing(spark, folder, "ticket_refunds")), "refund_month",
+        backfill.fold_staged_refunds, f"{work}/refund", marts.refund_mart, f"{work}/refund_mart", work, 6)
+    verify.check_fact_against_mart(table, "refund_date", "refund_amount", spark.read.parquet(f"{work}/refund_mart"),
+                                   "total_refund_tickets", "total_refund_amount")
+    return table.select(*ingest.REFUND.columns)
 
 
 def backfill_occupancy_history(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_occupancy(read_landing(spark, folder, "train_occupancy"))
+    """Backfill the occupancy table by train month and upsert the daily occupancy mart, then verify."""
+    work = run_folder(spark, "backfill-occupancy")
+    table = backfill.run_sliced_backfill(
+        spark, backfill.staged_occupancy(read_landing(spark, folder, "train_occupancy")), "train_month",
+        backfill.fold_staged_occupancy, f"{work}/occupancy", marts.occupancy_mart, f"{work}/occupancy_mart",
+        work, 12)
+    verify.check_fact_against_mart(table, "train_date", "total_fare", spark.read.parquet(f"{work}/occupancy_mart"),
+                                   None, "total_fare")
+    return table.select(*ingest.OCCUPANCY.columns)
 
 
 def backfill_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:

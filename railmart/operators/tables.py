@@ -43,6 +43,20 @@ def write_bucketed(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
     overwrite_partitions(df.withColumn("key_bucket", key_bucket(*keys)), path, "key_bucket")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (parent folders included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def read_table(spark: SparkSession, path: str, drop: tuple[str, ...] = ()) -> DataFrame:
     df = spark.read.parquet(path)
     return df.drop(*drop) if drop else df

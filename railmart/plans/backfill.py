@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date, parse_slash_timestamp
+from railmart.operators.marts import with_summary_month
+from railmart.operators.tables import overwrite_partitions, path_exists, touch
 from railmart.operators.upsert import ARRIVAL_ORDER, fold_first_last, keep_first, keep_latest
 from railmart.plans.ingest import (OCCUPANCY, PARTITION_FIRST_DAY, PARTITION_LAST_DAY, REFUND, SALES,
                                    normalise_rate)
@@ -45,12 +47,17 @@ def newest_sequence_order() -> list[Column]:
     return [F.col("seq_no").isNotNull(), F.col("seq_no"), *[F.col(c) for c in ARRIVAL_ORDER]]
 
 
+def fold_staged_sales(staged: DataFrame) -> DataFrame:
+    """Per ticket key the staged row with the newest sequence supplies every column."""
+    return keep_latest(staged, SALES.keys, SALES.columns, newest_sequence_order())
+
+
 def backfill_sales(raw: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Backfilled sales table: per ticket key the row with the newest sequence supplies every column."""
     staged = staged_sales(raw)
     if months is not None:
         staged = staged.filter(F.col("purchase_month").isin(months))
-    return keep_latest(staged, SALES.keys, SALES.columns, newest_sequence_order())
+    return fold_staged_sales(staged)
 
 
 def latest_seq_per_ticket(raw: DataFrame) -> DataFrame:
@@ -99,12 +106,17 @@ def staged_refunds(raw: DataFrame) -> DataFrame:
                          & F.col("refund_date").isNotNull())
 
 
+def fold_staged_refunds(staged: DataFrame) -> DataFrame:
+    """Per refund key the last staged row in arrival order supplies every column."""
+    return keep_latest(staged, REFUND.keys, REFUND.columns, list(ARRIVAL_ORDER))
+
+
 def backfill_refunds(raw: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Backfilled refund table: per refund key the last row in arrival order supplies every column."""
     staged = staged_refunds(raw)
     if months is not None:
         staged = staged.filter(F.col("refund_month").isin(months))
-    return keep_latest(staged, REFUND.keys, REFUND.columns, list(ARRIVAL_ORDER))
+    return fold_staged_refunds(staged)
 
 
 def half_year_slices(first_month: str, last_month: str) -> list[list[str]]:
@@ -137,11 +149,53 @@ def staged_occupancy(raw: DataFrame) -> DataFrame:
         "source_file", "file_time", "row_no")
 
 
+OCCUPANCY_MEASURES = ("departure_time", "capacity_per_class", "occupancy_rate", "sum_passengers", "total_fare",
+                      "fare", "source_file")
+
+
+def fold_staged_occupancy(staged: DataFrame) -> DataFrame:
+    """Per key: key columns from the first staged row, measures and source file from the last."""
+    return fold_first_last(staged, OCCUPANCY.keys, OCCUPANCY.columns, OCCUPANCY_MEASURES, ARRIVAL_ORDER)
+
+
 def backfill_occupancy(raw: DataFrame) -> DataFrame:
     """Per key: key columns from the first row, measures and source file from the last row."""
-    measures = ("departure_time", "capacity_per_class", "occupancy_rate", "sum_passengers", "total_fare", "fare",
-                "source_file")
-    return fold_first_last(staged_occupancy(raw), OCCUPANCY.keys, OCCUPANCY.columns, measures, ARRIVAL_ORDER)
+    return fold_staged_occupancy(staged_occupancy(raw))
+
+
+def month_slices(months: list[str], per_slice: int) -> list[list[str]]:
+    """Sorted months in consecutive groups; ``per_slice`` 6 gives calendar half-years."""
+    if per_slice == 6:
+        return half_year_slices(months[0], months[-1]) if months else []
+    months = sorted(months)
+    return [months[i:i + per_slice] for i in range(0, len(months), per_slice)]
+
+
+def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str, fold, table_path: str,
+                        mart_build, mart_path: str, work: str, months_per_slice: int) -> DataFrame:
+    """Backfill a month-partitioned table and its daily mart slice by slice; returns the written table.
+
+    The staging rows are written once, partitioned by month, so each slice reads only its own
+    partitions. Every key carries its business date, so a key lives in exactly one slice and
+    the slices together equal one fold of all rows. Each slice folds its rows, overwrites just
+    its month partitions of the table, regenerates the mart rows of those months and leaves a
+    commit marker; a rerun with the same ``work`` folder skips committed slices, so a failed
+    backfill resumes where it stopped. Slices bound each job's shuffle to a few months of data.
+    """
+    stage_path = f"{work}/staged"
+    if not path_exists(spark, f"{stage_path}/_SUCCESS"):
+        staged.hint("rebalance", month_col).write.mode("overwrite").partitionBy(month_col).parquet(stage_path)
+    stage = spark.read.parquet(stage_path)
+    months = sorted(r[0] for r in stage.select(month_col).distinct().collect())
+    for part in month_slices(months, months_per_slice):
+        marker = f"{work}/done/{part[0]}_{part[-1]}"
+        if path_exists(spark, marker):
+            continue
+        overwrite_partitions(fold(stage.filter(F.col(month_col).isin(part))), table_path, month_col)
+        written = spark.read.parquet(table_path).filter(F.col(month_col).isin(part))
+        overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month")
+        touch(spark, marker)
+    return spark.read.parquet(table_path)
 
 
 def delta_actions(source: DataFrame, copy: DataFrame, keys: tuple[str, ...], month_col: str,

@@ -33,6 +33,23 @@ def fact_aggregates(name: str, df: DataFrame, date_col: str, amount_col: str) ->
         F.lit(name).alias("table_name"), "rows", "distinct_dates", "min_date", "max_date", "amount_sum")
 
 
+def check_fact_against_mart(fact: DataFrame, date_col: str, amount_col: str, mart: DataFrame,
+                            count_col: str | None, mart_amount_col: str) -> None:
+    """Raise unless fact and mart agree on rows, distinct dates, date range and amount sum.
+
+    ``count_col`` is the mart's row-count measure; None when a mart row stands for one fact row.
+    """
+    def summary(df, rows, date, amount):
+        return df.agg(rows.cast("bigint").alias("rows"), F.count_distinct(date).alias("distinct_dates"),
+                      F.min(date).alias("min_date"), F.max(date).alias("max_date"),
+                      F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(24,2)").alias("amount_sum")).first()
+    got = summary(fact, F.count(F.lit(1)), date_col, amount_col)
+    mart_rows = F.count(F.lit(1)) if count_col is None else F.coalesce(F.sum(count_col), F.lit(0))
+    want = summary(mart, mart_rows, "summary_date", mart_amount_col)
+    if tuple(got) != tuple(want):
+        raise RuntimeError(f"backfill verification failed: fact {tuple(got)} != mart {tuple(want)}")
+
+
 def monthly_checksum(parts: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """(table, month column, amount column) -> rows and amount sum per month, sorted."""
     out = union_all([df.groupBy(F.col(month).alias("month")).agg(
