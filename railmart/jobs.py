@@ -304,8 +304,11 @@ def latest_batch_summary(spark: SparkSession, folder: str, day: str = "2026-08-1
 
 
 def resolution_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current resolution per (batch, reference) from the append-only event log."""
-    return resolution.current_state(read_landing(spark, folder, "dispute_resolutions"))
+    """Current resolution per (batch, reference): events are appended to a stored log (unknown
+    statuses quarantined), and the state is the latest valid event of each pair in that log."""
+    store = run_folder(spark, "resolutions")
+    return resolution.current_state(
+        resolution.append_events(spark, store, read_landing(spark, folder, "dispute_resolutions")))
 
 
 # ---------------------------------------------------------------- probes on the current tables
@@ -496,7 +499,11 @@ def delta_sync_copy(spark: SparkSession, folder: str, cutoff: str = "2026-12-15
     raw = read_landing(spark, folder, "ticket_sales")
     source = backfill.backfill_sales(raw)
     copy = backfill.backfill_sales(raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz")))
-    return backfill.delta_actions(source, copy, ingest.SALES.keys, "purchase_month", month)
+    store = run_folder(spark, "delta-sync")
+    copy_path = f"{store}/sales_copy"
+    tables.write_new(copy, copy_path, "purchase_month")
+    return maintenance.sync_month(spark, source, copy_path, ingest.SALES.keys, "purchase_month", month,
+                                  f"{store}/actions")
 
 
 def reload_single_month(spark: SparkSession, folder: str, month: str = "2025-06") -> DataFrame:
@@ -550,8 +557,21 @@ def _heads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_report_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Kind, header row and first data row of every uploaded sheet."""
-    return sheets.classify_sheets(_heads(spark, folder))
+    """Kind, header row and first data row of every uploaded sheet.
+
+    Sheets of no known kind are logged as warnings and files without any usable sheet as
+    failed uploads (a sample of at most twenty names each is logged).
+    """
+    classified = sheets.classify_sheets(_heads(spark, folder))
+    log = logging.getLogger("railmart.upload")
+    unknown = classified.filter(F.col("sheet_type") == "unknown")
+    for r in unknown.select("source_file", "sheet_name").limit(20).collect():
+        log.warning("sheet of no known kind skipped: %s:%s", r.source_file, r.sheet_name)
+    failed = classified.groupBy("source_file").agg(
+        F.count_if(F.col("sheet_type") != "unknown").alias("usable")).filter(F.col("usable") == 0)
+    for r in failed.select("source_file").limit(20).collect():
+        log.error("upload failed, no usable sheet in file: %s", r.source_file)
+    return classified
 
 
 def preview_report_sheets(spark: SparkSession, folder: str) -> DataFrame:

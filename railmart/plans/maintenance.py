@@ -30,6 +30,28 @@ def reload_month(spark: SparkSession, live_path: str, month_rows: DataFrame, mon
     overwrite_partitions(rows, live_path, month_col)
 
 
+def sync_month(spark: SparkSession, source: DataFrame, copy_path: str, keys: tuple[str, ...], month_col: str,
+               month: str, actions_path: str) -> DataFrame:
+    """Bring month ``month`` of the stored copy up to ``source``; returns the applied actions.
+
+    The actions (insert missing keys, update rows that differ) are written first, then the
+    copy's month partition is rebuilt from staging: source rows win, keys only in the copy
+    stay. Other partitions are not rewritten. Afterwards the month must equal the source's
+    rows plus the untouched copy-only keys, else the sync fails.
+    """
+    from railmart.plans.backfill import apply_delta, delta_actions
+    copy = spark.read.parquet(copy_path)
+    delta_actions(source, copy, keys, month_col, month).write.parquet(actions_path)
+    staging = f"{actions_path}_month"
+    apply_delta(source, copy, keys, month_col, month).write.partitionBy(month_col).parquet(staging)
+    overwrite_partitions(spark.read.parquet(staging), copy_path, month_col)
+    synced = spark.read.parquet(copy_path).filter(F.col(month_col) == month)
+    s = source.filter(F.col(month_col) == month).select(*synced.columns)
+    if s.exceptAll(synced).limit(1).count():
+        raise RuntimeError(f"sync of month {month} failed: source rows missing from the copy")
+    return spark.read.parquet(actions_path)
+
+
 def archive_months(spark: SparkSession, live_path: str, archive_path: str, new_live_path: str, month_col: str,
                    amount_col: str, cutoff: str) -> DataFrame:
     """Copy months before ``cutoff`` to the archive, verify counts per month, write the remaining

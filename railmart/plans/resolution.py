@@ -6,9 +6,11 @@ its (batch_no, golden_reference) pair, found with one ``max_by`` aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railmart.operators.tables import path_exists
+
 # Resolution states an event may set (after trimming and upper-casing).
 RESOLUTION_STATES = ["RESOLVED", "UNRESOLVED", "IGNORED"]
 
@@ -37,3 +39,23 @@ def current_state(events: DataFrame) -> DataFrame:
     return g.select("batch_no", "golden_reference", "s.resolution_status", "s.resolution_notes", "s.resolved_by",
                     "s.resolved_at", "events")
 
+
+
+def append_events(spark: SparkSession, store: str, events: DataFrame) -> DataFrame:
+    """Append new events to the store's log and return the whole stored log.
+
+    Events with a known status go to ``<store>/resolution_events`` as they were given;
+    the others go to ``<store>/resolution_quarantine``. Nothing stored is ever rewritten,
+    and an event already stored (same ``resolution_id``) is not appended again, so
+    delivering the same events twice leaves the log unchanged.
+    """
+    cols = events.columns
+    status = F.upper(F.trim(F.col("resolution_status")))
+    marked = events.withColumn("_valid", F.coalesce(status.isin(RESOLUTION_STATES), F.lit(False)))
+    for path, keep in ((f"{store}/resolution_events", F.col("_valid")),
+                       (f"{store}/resolution_quarantine", ~F.col("_valid"))):
+        new = marked.filter(keep).select(*cols).dropDuplicates(["resolution_id"])
+        if path_exists(spark, path):
+            new = new.join(spark.read.parquet(path).select("resolution_id"), "resolution_id", "left_anti")
+        new.select(*cols).write.mode("append").parquet(path)
+    return spark.read.parquet(f"{store}/resolution_events")

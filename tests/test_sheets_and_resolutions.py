@@ -69,3 +69,25 @@ def test_resolution_state(spark):
     assert state[("B", "R1")].resolution_notes is None
     assert state[("B", "r1")].resolution_status == "RESOLVED"
     assert sorted(r.resolution_id for r in rejected_events(events).collect()) == [4, 5]
+
+
+def test_event_log_is_append_only_and_replay_safe(spark, tmp_path):
+    from railmart.plans.resolution import append_events, current_state
+    # made-up resolution events for the test
+    events = spark.createDataFrame([
+        (1, "REC-20260101000000-0001", "R1", " resolved ", "paid late", "ana", dt.datetime(2026, 1, 2, 9, 0)),
+        (2, "REC-20260101000000-0001", "R1", "Ignored", None, "ben", dt.datetime(2026, 1, 2, 9, 0)),
+        (3, "REC-20260101000000-0001", "R2", "maybe", "unknown word", "ana", dt.datetime(2026, 1, 3, 9, 0)),
+        (4, "REC-20260101000000-0001", "R2", None, None, "ana", dt.datetime(2026, 1, 3, 9, 0)),
+    ], "resolution_id bigint, batch_no string, golden_reference string, resolution_status string, "
+       "resolution_notes string, resolved_by string, resolved_at timestamp_ntz")
+    store = str(tmp_path / "store")
+    log = append_events(spark, store, events)
+    assert sorted(r.resolution_id for r in log.collect()) == [1, 2]
+    quarantine = spark.read.parquet(f"{store}/resolution_quarantine")
+    assert sorted(r.resolution_id for r in quarantine.collect()) == [3, 4]
+    again = append_events(spark, store, events.unionByName(events))
+    assert sorted(r.resolution_id for r in again.collect()) == [1, 2]
+    assert spark.read.parquet(f"{store}/resolution_quarantine").count() == 2
+    state = current_state(again).collect()
+    assert [(r.golden_reference, r.resolution_status, r.events) for r in state] == [("R1", "IGNORED", 2)]
