@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
+from railmart.operators.upsert import ARRIVAL_ORDER
 from railmart.plans import backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload, verify
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
@@ -490,7 +491,15 @@ def backfill_occupancy_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.insert_if_absent_sales(read_landing(spark, folder, "ticket_sales"))
+    """Insert-only copy of the historical sales into a new month-partitioned table in date slices,
+    then compare counts and net sums of the staged keys (old) and the copy (new) per month."""
+    work = run_folder(spark, "insert-if-absent")
+    staged = backfill.staged_sales(read_landing(spark, folder, "ticket_sales"))
+    table = backfill.insert_if_absent_in_slices(spark, staged, f"{work}/sales", work)
+    old = backfill.keep_first(staged, ingest.SALES.keys, ingest.SALES.columns, list(ARRIVAL_ORDER))
+    diff = verify.old_new(old, table, "purchase_month", "after_tax_price")
+    verify.require_no_difference(diff)
+    return table.select(*ingest.SALES.columns)
 
 
 def delta_sync_copy(spark: SparkSession, folder: str, cutoff: str = "2026-12-15 00:00:00",

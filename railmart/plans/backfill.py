@@ -216,3 +216,39 @@ def apply_delta(source: DataFrame, copy: DataFrame, keys: tuple[str, ...], month
     s = source.filter(F.col(month_col) == month)
     c = copy.filter(F.col(month_col) == month)
     return s.unionByName(c.join(s.select(*keys), list(keys), "left_anti"))
+
+
+def slice_of_month(month_col: str, slices: list[tuple[str | None, str | None]]) -> list[Column]:
+    """Per date slice [start, end) a predicate on a 'yyyy-MM' month column (slices start on a month)."""
+    preds = []
+    for start, end in slices:
+        p = F.lit(True)
+        if start is not None:
+            p = p & (F.col(month_col) >= F.lit(start[:7]))
+        if end is not None:
+            p = p & (F.col(month_col) < F.lit(end[:7]))
+        preds.append(p)
+    return preds
+
+
+def insert_if_absent_in_slices(spark: SparkSession, staged: DataFrame, target_path: str, work: str) -> DataFrame:
+    """Insert-only copy of staged sales into a month-partitioned table, one date slice at a time.
+
+    The staging rows are written once by month so each slice reads only its months. A slice
+    appends, per key, its first row in arrival order, and only for keys the target does not
+    hold yet; running the copy again appends nothing. Returns the target table.
+    """
+    stage_path = f"{work}/staged"
+    if not path_exists(spark, f"{stage_path}/_SUCCESS"):
+        staged.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month") \
+            .parquet(stage_path)
+    stage = spark.read.parquet(stage_path)
+    keys = list(SALES.keys)
+    schema = keep_first(stage, SALES.keys, SALES.columns, list(ARRIVAL_ORDER)).schema
+    for in_slice in slice_of_month("purchase_month", INSERT_SLICES):
+        fresh = keep_first(stage.filter(in_slice), SALES.keys, SALES.columns, list(ARRIVAL_ORDER))
+        if path_exists(spark, target_path):
+            held = spark.read.schema(schema).parquet(target_path).filter(in_slice).select(*keys)
+            fresh = fresh.join(held, keys, "left_anti")
+        fresh.write.mode("append").partitionBy("purchase_month").parquet(target_path)
+    return spark.read.schema(schema).parquet(target_path)

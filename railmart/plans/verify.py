@@ -100,6 +100,14 @@ def old_new(old: DataFrame, new: DataFrame, month_col: str, amount_col: str) ->
         (F.col("new_amount") - F.col("old_amount")).cast("decimal(24,2)").alias("diff_amount")).orderBy("month")
 
 
+def require_no_difference(comparison: DataFrame) -> None:
+    """Raise when an ``old_new`` comparison shows any month with a row or amount difference."""
+    bad = comparison.filter((F.col("diff_rows") != 0) | (F.col("diff_amount") != 0)).select("month").limit(5)
+    months = [r.month for r in bad.collect()]
+    if months:
+        raise RuntimeError(f"copy differs from its source in months {months}")
+
+
 def pair_count(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Number of (left row, right row) pairs with equal non-empty keys, from per-key counts."""
     lc = left.filter(F.col(left_key) != "").groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("nl"))

@@ -48,3 +48,14 @@ def test_interrupted_backfill_completes_the_missing_slices(spark, small, tmp_pat
                                         f"{work}/occ", marts.occupancy_mart, f"{work}/occ_mart", work, 1)
     cols = list(ingest.OCCUPANCY.columns)
     assert rows(done, cols) == rows(backfill.backfill_occupancy(raw), cols)
+
+
+def test_insert_if_absent_copy_keeps_first_rows_and_rerun_inserts_nothing(spark, small, tmp_path):
+    raw = read_landing(spark, small, "ticket_sales")
+    staged = backfill.staged_sales(raw)
+    work = str(tmp_path / "work")
+    cols = list(ingest.SALES.columns)
+    first = rows(backfill.insert_if_absent_in_slices(spark, staged, f"{work}/sales", work), cols)
+    assert first == rows(backfill.insert_if_absent_sales(raw), cols)
+    again = backfill.insert_if_absent_in_slices(spark, staged, f"{work}/sales", work)
+    assert rows(again, cols) == first
