@@ -191,9 +191,10 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
         marker = f"{work}/done/{part[0]}_{part[-1]}"
         if path_exists(spark, marker):
             continue
-        overwrite_partitions(fold(stage.filter(F.col(month_col).isin(part))), table_path, month_col)
+        rebalance = len(part) > 1
+        overwrite_partitions(fold(stage.filter(F.col(month_col).isin(part))), table_path, month_col, rebalance)
         written = spark.read.parquet(table_path).filter(F.col(month_col).isin(part))
-        overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month")
+        overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month", rebalance)
         touch(spark, marker)
     return spark.read.parquet(table_path)
 

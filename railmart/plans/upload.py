@@ -24,6 +24,7 @@ from railmart.operators.tables import key_bucket, overwrite_partitions
 from railmart.operators.upsert import FIRST_ORDER, LAST_ORDER, merge_ordered
 from railmart.plans import ingest
 from railmart.sources import sheets
+from railmart.sources.landing import spread_small_scan
 from railmart.sources.report_files import landed_rows, read_report_cells
 
 TABLE_NAMES = {"sales": "sales", "refund": "refund", "occupancy": "occupancy", "middleware": "middleware",
@@ -66,6 +67,14 @@ def current_view(spark: SparkSession, store: str, kind: ingest.Kind) -> DataFram
 
 
 def _swap_in(spark: SparkSession, df: DataFrame, store: str, name: str, partition_col: str) -> None:
+    """Replace the partitions of ``<store>/<name>`` present in ``df``.
+
+    ``df`` may read the table it replaces, so its rows are staged first; a table that does
+    not exist yet cannot be read and is written directly.
+    """
+    if not _exists(spark, f"{store}/{name}"):
+        overwrite_partitions(df, f"{store}/{name}", partition_col)
+        return
     staging = f"{store}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(partition_col).parquet(staging)
     overwrite_partitions(spark.read.parquet(staging), f"{store}/{name}", partition_col)
@@ -116,7 +125,7 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
     audits = []
     for name, raw in landed.items():
         kind = ingest.KIND_BY_NAME[name]
-        rows = ingest.PREPARE[name](raw)
+        rows = ingest.PREPARE[name](spread_small_scan(raw))
         staged = f"{store}/_staging/prepared-{name}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(staged)
         rows = spark.read.parquet(staged)
