@@ -188,12 +188,16 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
     stage = spark.read.parquet(stage_path)
     months = sorted(r[0] for r in stage.select(month_col).distinct().collect())
     for part in month_slices(months, months_per_slice):
+        if not set(part) & set(months):
+            continue
         marker = f"{work}/done/{part[0]}_{part[-1]}"
         if path_exists(spark, marker):
             continue
         rebalance = len(part) > 1
         overwrite_partitions(fold(stage.filter(F.col(month_col).isin(part))), table_path, month_col, rebalance)
-        written = spark.read.parquet(table_path).filter(F.col(month_col).isin(part))
+        present = [m for m in part if m in months]
+        written = (spark.read.option("basePath", table_path)
+                   .parquet(*[f"{table_path}/{month_col}={m}" for m in present]))
         overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month", rebalance)
         touch(spark, marker)
     return spark.read.parquet(table_path)
