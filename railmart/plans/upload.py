@@ -123,6 +123,7 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
         return spark.read.parquet(f"{store}/audit").filter(F.col("batch_id") == batch_id).drop("batch_id")
     dates = None
     audits = []
+    quarantined = []
     for name, raw in landed.items():
         kind = ingest.KIND_BY_NAME[name]
         rows = ingest.PREPARE[name](spread_small_scan(raw))
@@ -132,13 +133,17 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
         rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
             F.lit(kind.table).alias("table_name"), "source_file", F.col("row_no").cast("int"),
             F.col("reject_reason").alias("reason")).dropDuplicates(["table_name", "source_file", "row_no"])
-        _append_new(spark, rejects, f"{store}/quarantine", ["table_name", "source_file", "row_no"])
+        quarantined.append(rejects)
         ok = ingest.accepted(rows)
         merge_kind(spark, store, kind, ok)
         if name in FACT_KINDS:
             d = ok.select(F.to_date(F.col(kind.business_date)).alias("d"))
             dates = d if dates is None else dates.unionByName(d)
         audits.append(ingest.file_audit(kind, rows))
+    rejects = quarantined[0]
+    for q in quarantined[1:]:
+        rejects = rejects.unionByName(q)
+    _append_new(spark, rejects, f"{store}/quarantine", ["table_name", "source_file", "row_no"])
     if dates is not None:
         dates_path = f"{store}/_staging/dates-{uuid.uuid4().hex[:12]}"
         dates.filter(F.col("d").isNotNull()).distinct().write.parquet(dates_path)
