@@ -312,6 +312,12 @@ def resolution_state(spark: SparkSession, folder: str) -> DataFrame:
         resolution.append_events(spark, store, read_landing(spark, folder, "dispute_resolutions")))
 
 
+def recon_resolution_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispute worklist of the default run: every item that is not a clean match, with the latest
+    human decision on its reference from any earlier batch and whether it is still open."""
+    return resolution.dispute_worklist(recon_items(spark, folder), read_landing(spark, folder, "dispute_resolutions"))
+
+
 # ---------------------------------------------------------------- probes on the current tables
 
 def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,43 @@ def append_events(spark: SparkSession, store: str, events: DataFrame) -> DataFra
             new = new.join(spark.read.parquet(path).select("resolution_id"), "resolution_id", "left_anti")
         new.select(*cols).write.mode("append").parquet(path)
     return spark.read.parquet(f"{store}/resolution_events")
+
+
+WORKLIST_COLUMNS = ["golden_reference", "recon_status", "transaction_date", "provider", "payment_channel", "hrts_amount",
+                    "pg_gross_amount", "amount_variance", "resolution_status", "resolution_notes", "resolved_by",
+                    "resolved_at", "resolved_in_batch", "events", "open"]
+
+# Decisions that close an item on the worklist.
+CLOSING_STATES = ["RESOLVED", "IGNORED"]
+
+
+def latest_per_reference(events: DataFrame) -> DataFrame:
+    """Latest valid decision per reference over all batches, with the batch it was taken in.
+
+    A new reconciliation run gets a new batch number, so a decision taken on a reference in an
+    earlier batch is what still holds for it. One partially aggregated ``max_by`` per reference:
+    a reference with very many events is combined map-side before the shuffle.
+    """
+    ok = normalised_events(events).filter(F.col("valid"))
+    latest = F.max_by(F.struct("batch_no", "resolution_status", "resolution_notes", "resolved_by", "resolved_at"),
+                      F.struct("resolved_at", "resolution_id"))
+    g = ok.groupBy("golden_reference").agg(latest.alias("s"), F.count(F.lit(1)).alias("events"))
+    return g.select("golden_reference", F.col("s.batch_no").alias("resolved_in_batch"), "s.resolution_status",
+                    "s.resolution_notes", "s.resolved_by", "s.resolved_at", "events")
+
+
+def dispute_worklist(items: DataFrame, events: DataFrame) -> DataFrame:
+    """Items of a reconciliation that are not a clean match, with the latest decision on their reference.
+
+    Items without any decision count as UNRESOLVED with zero events; ``open`` is true until a
+    decision resolves or ignores the item. Both sides hold one row per reference, so the join
+    has no repeated keys and shuffles each side once on ``golden_reference``.
+    """
+    todo = items.filter(F.col("recon_status") != "MATCH_CLEAN").drop("resolution_status", "batch_no")
+    joined = todo.join(latest_per_reference(events), "golden_reference", "left")
+    status = F.coalesce(F.col("resolution_status"), F.lit("UNRESOLVED"))
+    return joined.select(
+        "golden_reference", "recon_status", "transaction_date", "provider", "payment_channel", "hrts_amount",
+        "pg_gross_amount", "amount_variance", status.alias("resolution_status"), "resolution_notes", "resolved_by",
+        "resolved_at", "resolved_in_batch", F.coalesce(F.col("events"), F.lit(0)).alias("events"),
+        (~status.isin(CLOSING_STATES)).alias("open"))

@@ -41,4 +41,5 @@ QUERIES_WITH_SQL = [
     "dashboard_kpis", "recon_items_page", "recon_search", "recon_item_detail", "recon_csv_export",
     "classify_report_sheets", "preview_report_sheets", "parse_report_cells", "route_upload_files",
     "refresh_marts_for_dates", "recent_batches", "latest_batch_summary", "legacy_sales_view", "legacy_refund_view",
+    "recon_resolution_join",
 ]
