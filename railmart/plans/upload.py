@@ -77,7 +77,8 @@ def _swap_in(spark: SparkSession, df: DataFrame, store: str, name: str, partitio
         return
     staging = f"{store}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(partition_col).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), f"{store}/{name}", partition_col)
+    # an empty result leaves no files to infer a schema from, so read back with the known one
+    overwrite_partitions(spark.read.schema(df.schema).parquet(staging), f"{store}/{name}", partition_col)
 
 
 def merge_kind(spark: SparkSession, store: str, kind: ingest.Kind, accepted_rows: DataFrame) -> None:
@@ -96,7 +97,12 @@ def refresh_marts(spark: SparkSession, store: str, dates: DataFrame) -> None:
     """Recompute the three marts for exactly the dates in ``dates`` (column ``d``) from the stored facts.
 
     Rows of other dates are kept; only the months containing an affected date are rewritten.
+    The distinct dates are written to staging once first: ``dates`` may be derived from a mart
+    that this refresh replaces, and every mart must see the same dates.
     """
+    staged = f"{store}/_staging/dates-{uuid.uuid4().hex[:12]}"
+    dates.select(F.col("d").cast("date").alias("d")).filter(F.col("d").isNotNull()).distinct().write.parquet(staged)
+    dates = spark.read.schema("d date").parquet(staged)
     for kind_name in FACT_KINDS:
         kind = ingest.KIND_BY_NAME[kind_name]
         facts = stored_table(spark, store, kind)

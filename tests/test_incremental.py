@@ -35,6 +35,29 @@ def test_two_loads_equal_one_and_marts_match_rebuild(spark, small, tmp_path):
     assert audit.count() == audit.select("source_file").distinct().count()
 
 
+def test_mart_refresh_twice_equals_once(spark, small, tmp_path):
+    store = str(tmp_path / "store")
+    landed = {k: read_landing(spark, small, ingest.KIND_BY_NAME[k].table) for k in ("sales", "refund", "occupancy")}
+    upload.ingest_new_rows(spark, store, landed)
+    names = ("sales_mart", "refund_mart", "occupancy_mart")
+    before = {n: table_rows(upload.mart_table(spark, store, n)) for n in names}
+    month = upload.mart_table(spark, store, "sales_mart").groupBy(F.trunc("summary_date", "month").alias("m")).count() \
+        .orderBy(F.col("count").desc(), "m").first().m
+
+    def dates():
+        """Every date of one busy month, each listed twice, plus a date without any facts; read
+        from the sales mart that the refresh itself replaces."""
+        sales = upload.mart_table(spark, store, "sales_mart")
+        days = sales.filter(F.trunc("summary_date", "month") == month).select(F.col("summary_date").alias("d"))
+        return days.unionByName(days).unionByName(spark.range(1).select(F.lit("1999-01-01").cast("date").alias("d")))
+
+    upload.refresh_marts(spark, store, dates())
+    once = {n: table_rows(upload.mart_table(spark, store, n)) for n in names}
+    upload.refresh_marts(spark, store, dates())
+    twice = {n: table_rows(upload.mart_table(spark, store, n)) for n in names}
+    assert once == twice == before
+
+
 def test_stream_restart_and_redelivery(spark, small, tmp_path):
     landing = tmp_path / "landing"
     raw = read_landing(spark, small, "gw_xendit")
