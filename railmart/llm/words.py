@@ -47,8 +47,11 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES):
         first = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row of each word, hash of each word), in text order. Null texts have no words."""
+def word_hashes(column: pa.Array, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """(row of each word, hash of each word), in text order. Null texts have no words.
+
+    For each length in ``stems``, hashes of the words' first so many bytes follow, as words of their own.
+    """
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
@@ -64,9 +67,12 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[edges[edges < len(at)]] = True
     starts = np.flatnonzero(first)
     place = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-    hashes = np.add.reduceat(_BYTE_HASH[raw[at]] * _PLACE[place & 63], starts)
+    parts = _BYTE_HASH[raw[at]] * _PLACE[place & 63]
+    hashes = [mix(np.add.reduceat(parts, starts))]
+    for length in stems:
+        hashes.append(mix(np.add.reduceat(np.where(place < length, parts, np.uint64(0)), starts) + np.uint64(length)))
     rows = np.searchsorted(offsets[1:] - offsets[0], at[starts], side="right")
-    return rows, mix(hashes)
+    return np.tile(rows, len(hashes)), np.concatenate(hashes)
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
