@@ -58,7 +58,7 @@ def _search(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
         "item", "item_id", (F.least(F.size("hashes"), lacking(largest) + SURE_HITS) - lacking(F.col("n"))).alias("needed"),
         F.explode(F.slice("hashes", F.lit(1), (lacking(largest) + SURE_HITS).cast("int"))).alias("hash")), "item-sketches")
     seen = _shingles(docs, length, "doc_id").select("doc_id", _hashed(length).alias("hash"))
-    hits = (screen(seen, F.col("hash"), bitmap_of(sketches.select("hash"))).where("__listed__").select("doc_id", "hash")
+    hits = (screen(seen, F.col("hash"), bitmap_of(sketches.select("hash"))).where("listed").select("row.*")
             .join(sketches, "hash").distinct()
             .groupBy("doc_id", "item", "needed").agg(F.count("*").alias("hits")).where("hits >= needed"))
     pairs = staged(hits.select("doc_id", "item"), "contained-candidates")

@@ -50,6 +50,8 @@ def _messages(owners: int, bits: int):
     def send(batches):
         seen = [np.asarray(b.column(0)) for b in batches]
         prints, copies = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.int64), return_counts=True)
+        if not len(prints):
+            return
         owner = prints // width
         cuts = np.flatnonzero(np.diff(owner, prepend=-1))
         for first, end in zip(cuts, [*cuts[1:], len(prints)], strict=True):
@@ -105,11 +107,12 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     bitmap, bits = duplicate_bitmap(rows.select("text"))
-    marked = screen(rows, _fingerprint(F.col("text"), bits), bitmap).withColumn("text_sha256", F.sha2("text", 256))
-    unique = marked.where("not __listed__").select(
+    marked = (screen(rows, _fingerprint(F.col("text"), bits), bitmap).select("row.*", "listed")
+              .withColumn("text_sha256", F.sha2("text", 256)))
+    unique = marked.where("not listed").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
-    suspects = marked.where("__listed__")
+    suspects = marked.where("listed")
     groups = (suspects.groupBy("text", "text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .select("text_sha256", "keep_id", "group_size"))
     checked = suspects.select("doc_id", "text_sha256").join(groups, "text_sha256").select(

@@ -33,7 +33,8 @@ ALLOWED = tuple(re.compile(p) for p in (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*(example|placeholder|changeme|your[-_]).*",
     r"(?i).*(abcdefgh|0123456789).*", r"[0-9+/_=-]+", r"[A-Za-z+/_=-]+"))
 
-_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+# n log2(n); a character that enters is counted before the one that leaves.
+_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
 
 def random_stretches(run: str, limit: float, window: int = WINDOW) -> list[tuple[int, int]]:

@@ -27,20 +27,20 @@ def bitmap_of(hashes: DataFrame) -> DataFrame:
     However many hashes there are, the result has at most ``BITMAP_BITS / 64`` rows (4 MB).
     """
     bit = F.pmod(F.col(hashes.columns[0]), F.lit(BITMAP_BITS))
-    return (hashes.select((bit / 64).cast("long").alias("__slot__"), (bit % 64).cast("int").alias("__bit__"))
-            .groupBy("__slot__").agg(F.expr("bit_or(shiftleft(1L, __bit__))").alias("__bits__")))
+    return (hashes.select((bit / 64).cast("long").alias("slot"), (bit % 64).cast("int").alias("bit"))
+            .groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
 
 
 def screen(df: DataFrame, hash_column, bitmap: DataFrame) -> DataFrame:
-    """``df`` with a boolean ``__listed__``: false only if the row's hash is surely not in the bitmap.
+    """(row, listed) for each row of ``df``; listed is false only if its hash is surely not in the bitmap.
 
-    The bitmap's size is bounded by construction, so it is broadcast and ``df`` is not shuffled.
+    The bitmap's size is bounded by construction, so it is broadcast and ``df`` is not shuffled. Rows are
+    wrapped in a struct, so their column names can't clash with those used here.
     """
     bit = F.pmod(hash_column, F.lit(BITMAP_BITS))
-    marked = df.withColumns({"__word__": (bit / 64).cast("long"), "__bit__": (bit % 64).cast("int")})
-    joined = marked.join(F.broadcast(bitmap), marked["__word__"] == bitmap["__slot__"], "left")
-    return (joined.withColumn("__listed__", F.expr("coalesce(getbit(__bits__, __bit__) = 1, false)"))
-            .drop("__word__", "__bit__", "__slot__", "__bits__"))
+    marked = df.select(F.struct("*").alias("row"), (bit / 64).cast("long").alias("slot"), (bit % 64).cast("int").alias("bit"))
+    return (marked.join(F.broadcast(bitmap), "slot", "left")
+            .select("row", F.expr("coalesce(getbit(bits, bit) = 1, false)").alias("listed")))
 
 
 def only_listed(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -49,12 +49,13 @@ def only_listed(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame
     ``ids`` is read twice, so pass a staged table. Its other columns are appended.
     """
     bitmap = bitmap_of(ids.select(F.xxhash64(key)))
-    return screen(df, F.xxhash64(key), bitmap).where("__listed__").drop("__listed__").join(ids, key)
+    return screen(df, F.xxhash64(key), bitmap).where("listed").select("row.*").join(ids, key)
 
 
 def without_listed(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of ``df`` whose key is not in ``ids``; rows without a key stay. Pass a staged ``ids``."""
     bitmap = bitmap_of(ids.select(F.xxhash64(key)))
     marked = screen(df, F.xxhash64(key), bitmap)
-    maybe = marked.where("__listed__").drop("__listed__")
-    return marked.where("not __listed__").drop("__listed__").unionByName(maybe.join(ids.select(key), key, "left_anti"))
+    maybe = marked.where("listed").select("row.*")
+    return marked.where("not listed").select("row.*").union(
+        maybe.join(ids.select(key), key, "left_anti").select(*df.columns))
