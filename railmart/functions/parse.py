@@ -116,11 +116,15 @@ def parse_iso_or_compact_date(c: str | Column) -> Column:
 
 
 def parse_clock_time(c: str | Column) -> Column:
-    """'H:MM' or 'H:MM:SS' (hour one or two digits) as zero-padded 'HH:MM:SS', anything else NULL."""
+    """'H:MM', 'H:MM:SS' or a fraction of a day ('0.25') as zero-padded 'HH:MM:SS', anything else NULL."""
     t = F.trim(col_of(c))
     p = r"^(\d{1,2}):(\d{2})(:(\d{2}))?$"
     sec = F.when(_grp(t, p, 4) == "", F.lit("00")).otherwise(_grp(t, p, 4))
-    return F.when(t.rlike(p), F.concat(F.lpad(_grp(t, p, 1), 2, "0"), F.lit(":"), _grp(t, p, 2), F.lit(":"), sec))
+    of_day = F.round(F.when(t.rlike(r"^0?\.\d+$"), t).cast("double") * 86400).cast("int") % 86400
+    parts = [F.lpad((x % 60 if k else x).cast("int").cast("string"), 2, "0")
+             for k, x in enumerate((F.floor(of_day / 3600), F.floor(of_day / 60), of_day))]
+    return (F.when(t.rlike(p), F.concat(F.lpad(_grp(t, p, 1), 2, "0"), F.lit(":"), _grp(t, p, 2), F.lit(":"), sec))
+            .when(of_day.isNotNull(), F.concat_ws(":", *parts)))
 
 
 def parse_slash_timestamp(c: str | Column) -> Column:

@@ -124,7 +124,7 @@ def _stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
     """Write ``mart`` partitioned by summary month into a fresh folder and return the stored rows."""
     path = run_folder(spark, name)
     tables.overwrite_partitions(marts.with_summary_month(mart), path, "summary_month")
-    return spark.read.parquet(path).select(*mart.columns)
+    return tables.read_stored(spark, path).select(*mart.columns)
 
 
 def daily_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,11 +512,13 @@ def delta_sync_copy(spark: SparkSession, folder: str, cutoff: str = "2026-12-15
                     month: str = "2026-12") -> DataFrame:
     """Actions that bring month ``month`` of a copy (rows landed before ``cutoff``) up to the source."""
     raw = read_landing(spark, folder, "ticket_sales")
-    source = backfill.backfill_sales(raw)
+    source = backfill.backfill_sales(raw, months=[month])
     copy = backfill.backfill_sales(raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz")))
     store = run_folder(spark, "delta-sync")
     copy_path = f"{store}/sales_copy"
     tables.write_new(copy, copy_path, "purchase_month")
+    tables.write_new(source, f"{store}/source", "purchase_month")
+    source = tables.read_stored(spark, f"{store}/source")
     return maintenance.sync_month(spark, source, copy_path, ingest.SALES.keys, "purchase_month", month,
                                   f"{store}/actions")
 
@@ -574,18 +576,16 @@ def _heads(spark: SparkSession, folder: str) -> DataFrame:
 def classify_report_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Kind, header row and first data row of every uploaded sheet.
 
-    Sheets of no known kind are logged as warnings and files without any usable sheet as
-    failed uploads (a sample of at most twenty names each is logged).
+    Sheets of no known kind are in the result as such; their number, and that of the files
+    without any usable sheet, is logged.
     """
     classified = sheets.classify_sheets(_heads(spark, folder))
     log = logging.getLogger("railmart.upload")
     unknown = classified.filter(F.col("sheet_type") == "unknown")
-    for r in unknown.select("source_file", "sheet_name").limit(20).collect():
-        log.warning("sheet of no known kind skipped: %s:%s", r.source_file, r.sheet_name)
+    log.warning("sheets of no known kind skipped: %d", unknown.count())
     failed = classified.groupBy("source_file").agg(
         F.count_if(F.col("sheet_type") != "unknown").alias("usable")).filter(F.col("usable") == 0)
-    for r in failed.select("source_file").limit(20).collect():
-        log.error("upload failed, no usable sheet in file: %s", r.source_file)
+    log.warning("uploaded files without a usable sheet: %d", failed.count())
     return classified
 
 
@@ -615,9 +615,7 @@ def ingest_report_workbook(spark: SparkSession, folder: str) -> DataFrame:
     columns = {k.name: k.columns for k in ingest.KINDS}
     mapped = sheets.header_columns(heads, classified, columns)
     unknown = classified.filter(F.col("sheet_type") == "unknown")
-    shown = [f"{r.source_file}:{r.sheet_name}" for r in unknown.limit(20).collect()]
-    if shown:
-        log.warning("sheets of no known kind skipped: %s", ", ".join(shown))
+    log.warning("sheets of no known kind skipped: %d", unknown.count())
     per_file = classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("sheets"), F.count_if(F.col("sheet_type") != "unknown").alias("usable_sheets"),
         F.array_sort(F.collect_set(F.when(F.col("sheet_type") != "unknown", F.col("sheet_type")))).alias("kinds"))

@@ -8,8 +8,11 @@ later upsert stays in the same place and is never duplicated.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Hash buckets of key-only tables.
 KEY_BUCKETS = 64
@@ -30,7 +33,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, rebalance
     """
     if rebalance:
         df = df.hint("rebalance", partition_col)
+    layout = df.schema
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    _keep_layout(df.sparkSession, path, layout.json())
 
 
 def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -39,11 +44,40 @@ def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> Non
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)
+    _keep_layout(df.sparkSession, path, df.schema.json())
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to an unpartitioned table, which is made if it isn't there."""
+    df.write.mode("append").parquet(path)
+    _keep_layout(df.sparkSession, path, df.schema.json())
+
+
+def _layout_file(spark: SparkSession, path: str):
+    """(file system, path) of the file that keeps a table's layout; readers of the rows skip it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_layout.json")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
 
+def _keep_layout(spark: SparkSession, path: str, layout: str) -> None:
+    fs, hpath = _layout_file(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(layout, "utf-8"))
+    out.close()
 
-def write_bucketed(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
-    """Key-only table, partitioned by a hash bucket of ``keys``; rewrites only touched buckets."""
-    overwrite_partitions(df.withColumn("key_bucket", key_bucket(*keys)), path, "key_bucket")
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by this module, with the layout it was written with.
+
+    A table without rows has no file to infer the columns from, so the layout is kept beside it.
+    """
+    fs, hpath = _layout_file(spark, path)
+    if not fs.exists(hpath):
+        return spark.read.parquet(path)
+    stream = fs.open(hpath)
+    layout = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return spark.read.schema(StructType.fromJson(json.loads(layout))).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -58,8 +92,3 @@ def touch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
-
-
-def read_table(spark: SparkSession, path: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(*drop) if drop else df

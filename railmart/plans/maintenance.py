@@ -9,19 +9,17 @@ a new version without them and re-points the name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmart.operators.tables import overwrite_partitions, write_new
+from railmart.operators.tables import overwrite_partitions, path_exists, read_stored, write_new
 from railmart.schemas import DECLARED_LANDING_SCHEMAS, declared_columns
 from railmart.sources.landing import table_path
 
 
 def point_name(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` read the table at ``path`` (atomic view replacement)."""
-    spark.read.parquet(path).createOrReplaceTempView(name)
+    read_stored(spark, path).createOrReplaceTempView(name)
 
 
 def reload_month(spark: SparkSession, live_path: str, month_rows: DataFrame, month_col: str, month: str) -> None:
@@ -40,12 +38,12 @@ def sync_month(spark: SparkSession, source: DataFrame, copy_path: str, keys: tup
     rows plus the untouched copy-only keys, else the sync fails.
     """
     from railmart.plans.backfill import apply_delta, delta_actions
-    copy = spark.read.parquet(copy_path)
+    copy = read_stored(spark, copy_path)
     delta_actions(source, copy, keys, month_col, month).write.parquet(actions_path)
     staging = f"{actions_path}_month"
     apply_delta(source, copy, keys, month_col, month).write.partitionBy(month_col).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), copy_path, month_col)
-    synced = spark.read.parquet(copy_path).filter(F.col(month_col) == month)
+    overwrite_partitions(spark.read.schema(copy.schema).parquet(staging), copy_path, month_col)
+    synced = read_stored(spark, copy_path).filter(F.col(month_col) == month)
     s = source.filter(F.col(month_col) == month).select(*synced.columns)
     if s.exceptAll(synced).limit(1).count():
         raise RuntimeError(f"sync of month {month} failed: source rows missing from the copy")
@@ -56,10 +54,10 @@ def archive_months(spark: SparkSession, live_path: str, archive_path: str, new_l
                    amount_col: str, cutoff: str) -> DataFrame:
     """Copy months before ``cutoff`` to the archive, verify counts per month, write the remaining
     months as a new live version; returns per archived month the rows moved and their amount."""
-    live = spark.read.parquet(live_path)
+    live = read_stored(spark, live_path)
     old = live.filter(F.col(month_col) < cutoff)
     write_new(old, archive_path, month_col)
-    archived = spark.read.parquet(archive_path)
+    archived = read_stored(spark, archive_path)
     src = old.groupBy(month_col).agg(F.count(F.lit(1)).alias("live_rows"))
     dst = archived.groupBy(month_col).agg(F.count(F.lit(1)).alias("archived_rows"),
                                           F.sum(amount_col).cast("decimal(22,2)").alias("archived_net"))
@@ -97,7 +95,7 @@ def schema_differences(spark: SparkSession, folder: str, tables: list[str] | Non
     for table in tables or list(DECLARED_LANDING_SCHEMAS):
         declared = declared_columns(table)
         path = table_path(folder, table)
-        if "://" not in path and not os.path.exists(path):
+        if not path_exists(spark, path):
             rows.append((table, "", "missing_table", None, None))
             continue
         actual = {f.name.lower(): f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}

@@ -110,7 +110,8 @@ def items_page(items: DataFrame, recon_status: str | None = None, provider: str
 
 def search_items(items: DataFrame, text: str) -> DataFrame:
     """Items where ``text`` occurs (ignoring case; '%' and '_' act as wildcards) in one of four ids."""
-    pattern = f"%{text}%"
+    escaped = text.replace("\\", "\\\\")
+    pattern = f"%{escaped}%"
     cols = ["golden_reference", "hrts_order_no", "mw_order_id", "pg_trx_id"]
     cond = None
     for c in cols:

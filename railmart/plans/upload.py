@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.operators import marts
-from railmart.operators.tables import key_bucket, overwrite_partitions
+from railmart.operators.tables import append_rows, key_bucket, overwrite_partitions, path_exists, read_stored
 from railmart.operators.upsert import FIRST_ORDER, LAST_ORDER, merge_ordered
 from railmart.plans import ingest
 from railmart.sources import sheets
-from railmart.sources.landing import spread_small_scan
 from railmart.sources.report_files import landed_rows, read_report_cells
 
 TABLE_NAMES = {"sales": "sales", "refund": "refund", "occupancy": "occupancy", "middleware": "middleware",
@@ -35,13 +34,6 @@ MART_OF = {"sales": ("sales_mart", marts.sales_mart), "refund": ("refund_mart",
 FACT_KINDS = ("sales", "refund", "occupancy")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _partition_col(kind: ingest.Kind) -> str:
     return kind.partition_col or "key_bucket"
 
@@ -55,7 +47,7 @@ def _with_partition(kind: ingest.Kind, df: DataFrame) -> DataFrame:
 def stored_table(spark: SparkSession, store: str, kind: ingest.Kind) -> DataFrame | None:
     """The stored table of ``kind`` with its order columns, or None before the first load."""
     path = f"{store}/{TABLE_NAMES[kind.name]}"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return read_stored(spark, path) if path_exists(spark, path) else None
 
 
 def current_view(spark: SparkSession, store: str, kind: ingest.Kind) -> DataFrame:
@@ -72,7 +64,7 @@ def _swap_in(spark: SparkSession, df: DataFrame, store: str, name: str, partitio
     ``df`` may read the table it replaces, so its rows are staged first; a table that does
     not exist yet cannot be read and is written directly.
     """
-    if not _exists(spark, f"{store}/{name}"):
+    if not path_exists(spark, f"{store}/{name}"):
         overwrite_partitions(df, f"{store}/{name}", partition_col)
         return
     staging = f"{store}/_staging/{name}-{uuid.uuid4().hex[:12]}"
@@ -85,10 +77,11 @@ def merge_kind(spark: SparkSession, store: str, kind: ingest.Kind, accepted_rows
     """Merge accepted rows into the stored table, rewriting only touched partitions."""
     part = _partition_col(kind)
     new = _with_partition(kind, accepted_rows)
-    touched = new.select(part).distinct()
     target = stored_table(spark, store, kind)
     if target is not None:
-        target = target.join(touched, part, "left_semi")
+        # Months of the calendar or hash buckets: a short list, which prunes the scan.
+        touched = [r[0] for r in new.select(part).distinct().collect()]
+        target = target.filter(F.col(part).isin(touched))
     merged = merge_ordered(target, new, kind.keys, kind.columns, kind.update_cols)
     _swap_in(spark, _with_partition(kind, merged), store, TABLE_NAMES[kind.name], part)
 
@@ -103,6 +96,7 @@ def refresh_marts(spark: SparkSession, store: str, dates: DataFrame) -> None:
     staged = f"{store}/_staging/dates-{uuid.uuid4().hex[:12]}"
     dates.select(F.col("d").cast("date").alias("d")).filter(F.col("d").isNotNull()).distinct().write.parquet(staged)
     dates = spark.read.schema("d date").parquet(staged)
+    months = [r[0] for r in dates.select(F.date_format("d", "yyyy-MM")).distinct().collect()]
     for kind_name in FACT_KINDS:
         kind = ingest.KIND_BY_NAME[kind_name]
         facts = stored_table(spark, store, kind)
@@ -111,11 +105,11 @@ def refresh_marts(spark: SparkSession, store: str, dates: DataFrame) -> None:
         mart_name, build = MART_OF[kind_name]
         date_col = kind.business_date
         affected = dates.select(F.col("d").alias(date_col)).distinct()
-        fresh = marts.with_summary_month(build(facts.join(affected, date_col, "left_semi").select(*kind.columns)))
-        months = dates.select(F.date_format("d", "yyyy-MM").alias("summary_month")).distinct()
+        touched = facts.filter(F.col(kind.partition_col).isin(months)).join(affected, date_col, "left_semi")
+        fresh = marts.with_summary_month(build(touched.select(*kind.columns)))
         path = f"{store}/{mart_name}"
-        if _exists(spark, path):
-            kept = (spark.read.parquet(path).join(months, "summary_month", "left_semi")
+        if path_exists(spark, path):
+            kept = (read_stored(spark, path).filter(F.col("summary_month").isin(months))
                     .join(dates.select(F.col("d").alias("summary_date")), "summary_date", "left_anti"))
             fresh = fresh.unionByName(kept)
         _swap_in(spark, fresh, store, mart_name, "summary_month")
@@ -125,17 +119,17 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
                     batch_id: str | None = None) -> DataFrame:
     """Ingest newly landed rows per kind (name -> landed DataFrame); returns the new audit rows."""
     marker = f"{store}/_committed/{batch_id}" if batch_id is not None else None
-    if marker is not None and _exists(spark, marker):
-        return spark.read.parquet(f"{store}/audit").filter(F.col("batch_id") == batch_id).drop("batch_id")
+    if marker is not None and path_exists(spark, marker):
+        return read_stored(spark, f"{store}/audit").filter(F.col("batch_id") == batch_id).drop("batch_id")
     dates = None
     audits = []
     quarantined = []
     for name, raw in landed.items():
         kind = ingest.KIND_BY_NAME[name]
-        rows = ingest.PREPARE[name](spread_small_scan(raw))
+        rows = ingest.PREPARE[name](raw)
         staged = f"{store}/_staging/prepared-{name}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(staged)
-        rows = spark.read.parquet(staged)
+        rows = spark.read.schema(rows.schema).parquet(staged)
         rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
             F.lit(kind.table).alias("table_name"), "source_file", F.col("row_no").cast("int"),
             F.col("reject_reason").alias("reason")).dropDuplicates(["table_name", "source_file", "row_no"])
@@ -153,7 +147,7 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
     if dates is not None:
         dates_path = f"{store}/_staging/dates-{uuid.uuid4().hex[:12]}"
         dates.filter(F.col("d").isNotNull()).distinct().write.parquet(dates_path)
-        refresh_marts(spark, store, spark.read.parquet(dates_path))
+        refresh_marts(spark, store, spark.read.schema("d date").parquet(dates_path))
     audit = audits[0]
     for a in audits[1:]:
         audit = audit.unionByName(a)
@@ -185,15 +179,15 @@ def ingest_uploaded_files(spark: SparkSession, upload_path: str, store: str,
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose key is not stored yet (keeps appends replay-safe)."""
-    if _exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-    rows.write.mode("append").parquet(path)
+    if path_exists(spark, path):
+        rows = rows.join(read_stored(spark, path).select(*keys), keys, "left_anti")
+    append_rows(rows, path)
 
 
 def audit_table(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/audit").drop("batch_id")
+    return read_stored(spark, f"{store}/audit").drop("batch_id")
 
 
 def mart_table(spark: SparkSession, store: str, mart_name: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/{mart_name}").drop("summary_month")
+    return read_stored(spark, f"{store}/{mart_name}").drop("summary_month")
 

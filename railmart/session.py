@@ -33,7 +33,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "railmart", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "railmart", shuffle_partitions: int = 400,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)

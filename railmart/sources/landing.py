@@ -28,16 +28,3 @@ def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in DECLARED_LANDING_SCHEMAS:
         reader = reader.schema(DECLARED_LANDING_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cores when a scan yields fewer splits than cores.
-
-    Landed reports arrive as many files, so a scan normally has far more splits than there
-    are cores and this is a no-op. For a table held in one large single-row-group file it
-    lets regex-heavy row parsing (the middleware log) run on every core instead of one.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

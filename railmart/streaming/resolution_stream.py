@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmart.operators.tables import key_bucket, overwrite_partitions
+from railmart.operators.tables import key_bucket, overwrite_partitions, path_exists, read_stored
 from railmart.plans import resolution
-from railmart.plans.upload import _append_new, _exists
+from railmart.plans.upload import _append_new
 from railmart.streaming.sources import landed_stream
 
 PAIR = ["batch_no", "golden_reference"]
@@ -26,19 +26,19 @@ def apply_events(spark: SparkSession, store: str, events: DataFrame) -> None:
     """Fold one batch of resolution events into the log and the current-state table."""
     staged_path = f"{store}/_staging/events-{uuid.uuid4().hex[:12]}"
     events.write.parquet(staged_path)
-    events = spark.read.parquet(staged_path)
+    events = spark.read.schema(events.schema).parquet(staged_path)
     norm = resolution.normalised_events(events)
     _append_new(spark, norm.filter(~F.col("valid")).drop("valid"), f"{store}/resolution_quarantine",
                 ["resolution_id"])
     _append_new(spark, events.join(norm.filter(F.col("valid")).select("resolution_id"), "resolution_id", "left_semi"),
                 f"{store}/resolution_events", ["resolution_id"])
-    log = spark.read.parquet(f"{store}/resolution_events")
+    log = read_stored(spark, f"{store}/resolution_events")
     buckets = events.select(key_bucket(*PAIR).alias("key_bucket")).distinct()
     touched = log.withColumn("key_bucket", key_bucket(*PAIR)).join(buckets, "key_bucket", "left_semi")
     state = resolution.current_state(touched.drop("key_bucket")).withColumn("key_bucket", key_bucket(*PAIR))
     out = f"{store}/_staging/state-{uuid.uuid4().hex[:12]}"
     state.write.partitionBy("key_bucket").parquet(out)
-    overwrite_partitions(spark.read.parquet(out), f"{store}/resolution_state", "key_bucket")
+    overwrite_partitions(spark.read.schema(state.schema).parquet(out), f"{store}/resolution_state", "key_bucket")
 
 
 def run_resolution_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
@@ -52,8 +52,8 @@ def run_resolution_stream(spark: SparkSession, folder: str, store: str, checkpoi
 
 
 def state_table(spark: SparkSession, store: str) -> DataFrame:
-    if not _exists(spark, f"{store}/resolution_state"):
+    if not path_exists(spark, f"{store}/resolution_state"):
         return spark.createDataFrame([], "batch_no string, golden_reference string, resolution_status string, "
                                          "resolution_notes string, resolved_by string, resolved_at timestamp_ntz, "
                                          "events bigint")
-    return spark.read.parquet(f"{store}/resolution_state").select(*resolution.STATE_COLUMNS)
+    return read_stored(spark, f"{store}/resolution_state").select(*resolution.STATE_COLUMNS)
