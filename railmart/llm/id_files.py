@@ -48,8 +48,7 @@ def _encode(source: str):
 def _count(batches):
     counts = np.zeros(1 << 16, dtype=np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            counts += np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u2"), minlength=1 << 16)
+        counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u2"), minlength=1 << 16)
     at = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], ["id", "n"])
 
@@ -58,13 +57,13 @@ def _blocks(code: Code):
     """Sorted (doc_id, ids) -> blocks of this part."""
 
     def build(batches):
-        part, number, before = TaskContext.get().partitionId(), 0, 0
+        part, number, before, waiting = TaskContext.get().partitionId(), 0, 0, 0
         docs: list[int | None] = []
-        held: list[np.ndarray] = []
+        held: list[bytes] = []
 
         def block():
-            sizes = np.array([len(x) for x in held], dtype=np.int64)
-            data, lanes = code.encode(np.concatenate(held), sizes)
+            sizes = np.array([len(x) // 2 for x in held], dtype=np.int64)
+            data, lanes = code.encode(np.frombuffer(b"".join(held), dtype="<u2").astype(np.int64), sizes)
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32()), "first_id": [before],
                 "n_ids": [int(sizes.sum())], "doc_ids": pa.array([docs], pa.list_(pa.int64())),
@@ -72,12 +71,13 @@ def _blocks(code: Code):
                 "data": pa.array([data.tobytes()], pa.binary()), "lanes": pa.array([lanes.astype("<u4").tobytes()], pa.binary())})
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 docs.append(doc)
-                held.append(np.frombuffer(ids.as_buffer(), dtype="<u2").astype(np.int64))
-                if sum(map(len, held)) >= BLOCK_IDS:
+                held.append(ids)
+                waiting += len(ids) // 2
+                if waiting >= BLOCK_IDS:
                     yield block()
-                    number, before, docs, held = number + 1, before + sum(map(len, held)), [], []
+                    number, before, waiting, docs, held = number + 1, before + waiting, 0, [], []
         if held:
             yield block()
 

@@ -7,14 +7,14 @@ pieces between blanks or line ends in a row. Each Python worker remembers the pi
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable
 from itertools import chain
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_500_000
 #: Letters below this code point are lower-cased and composed alike by Python and the tokenizer.
 _LATIN_END = "ɐ"
 
@@ -41,12 +41,14 @@ class TextEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _whole(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         """Ids of a run of Latin letters, which the tokenizer's normaliser and splitter leave in one part."""
         units = word.lower().encode("utf-8").decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(units)], dtype="<u4").tobytes()
+        tokens = self.model.tokenize(units)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _piece(self, piece: str) -> bytes:
         end = len(piece)
