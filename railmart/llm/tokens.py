@@ -14,7 +14,7 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 #: Letters below this code point are lower-cased and composed alike by Python and the tokenizer.
 _LATIN_END = "ɐ"
 
