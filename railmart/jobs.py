@@ -8,6 +8,7 @@ storage folder (``spark.checkpoint.dir``) and return what they wrote or verified
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
-from railmart.plans import backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload, verify
+from railmart.plans import (audits, backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload,
+                            verify)
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
 from railmart.sources import sheets
@@ -274,7 +276,7 @@ def recon_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _monthly_batches(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     items = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder),
-                                   _settlements(spark, folder), year)
+                                   _settlements(spark, folder), dt.date(year, 1, 1), dt.date(year, 12, 31))
     return items
 
 
@@ -318,6 +320,31 @@ def recon_resolution_join(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.dispute_worklist(recon_items(spark, folder), read_landing(spark, folder, "dispute_resolutions"))
 
 
+def close_reconciliation_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end close: every month reconciled and stored with its decisions; returns what is settled and open."""
+    store = run_folder(spark, "month-close")
+    items = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder),
+                                   _settlements(spark, folder))
+    recon_items_store.close_months(spark, store, items, read_landing(spark, folder, "dispute_resolutions"))
+    return recon_items_store.closing_report(recon_items_store.visible_items(spark, store))
+
+
+def find_double_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """References for which money came in more than once, beside the tickets sold under them."""
+    xendit = audits.incoming_payments(ingest.current_xendit(spark, folder, recon.XENDIT_INPUT + ("type",)))
+    settlements = recon.unified_settlements(xendit, ingest.current_finnet(spark, folder, recon.FINNET_INPUT),
+                                            ingest.current_doku_qr(spark, folder, recon.DOKU_QR_INPUT),
+                                            ingest.current_doku_all(spark, folder, recon.DOKU_ALL_INPUT))
+    return audits.double_settlements(settlements, ingest.current_sales(spark, folder, ("plat_trade_no", "after_tax_price")))
+
+
+def match_refunds_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refund beside the ticket it pays back: missing sales, early refunds and refunds above the price."""
+    refunds = ingest.current_refunds(spark, folder, ("order_no", "ticket_no", "refund_date", "purchase_date",
+                                                     "actual_refund_amount"))
+    return audits.refund_audit(refunds, ingest.current_sales(spark, folder, (*audits.TICKET_KEY, "after_tax_price")))
+
+
 # ---------------------------------------------------------------- probes on the current tables
 
 def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -656,6 +683,37 @@ def refresh_marts_for_dates(spark: SparkSession, folder: str, cutoff: str = "202
     return verify.union_all(parts)
 
 
+def stored_refresh_idempotence(spark: SparkSession, folder: str, cutoff: str = "2026-06-01 00:00:00") -> DataFrame:
+    """Refresh the stored marts twice for the dates of the files from ``cutoff`` on, and compare them after each."""
+    store = run_folder(spark, "refresh-twice")
+    c = F.lit(cutoff).cast("timestamp_ntz")
+    landed = {k: read_landing(spark, folder, ingest.KIND_BY_NAME[k].table) for k in upload.FACT_KINDS}
+    upload.ingest_new_rows(spark, store, {k: df.filter(F.col("file_time") < c) for k, df in landed.items()})
+    dates = []
+    for k, df in landed.items():
+        kind = ingest.KIND_BY_NAME[k]
+        later = ingest.accepted(ingest.PREPARE[k](df.filter(F.col("file_time") >= c)))
+        upload.merge_kind(spark, store, kind, later)
+        dates.append(later.select(F.to_date(kind.business_date).alias("d")))
+    tables.write_new(verify.union_all(dates).dropna().distinct(), f"{store}/affected")
+    affected = tables.read_stored(spark, f"{store}/affected")
+
+    def copy_marts(state: str) -> dict[str, DataFrame]:
+        for k in upload.FACT_KINDS:
+            tables.write_new(upload.mart_table(spark, store, f"{k}_mart"), f"{store}/{state}/{k}")
+        return {k: tables.read_stored(spark, f"{store}/{state}/{k}") for k in upload.FACT_KINDS}
+
+    before = copy_marts("before")
+    upload.refresh_marts(spark, store, affected)
+    once = copy_marts("once")
+    upload.refresh_marts(spark, store, affected)
+    twice = copy_marts("twice")
+    amounts = {"sales": "total_net_amount", "refund": "total_actual_refund", "occupancy": "total_fare"}
+    return verify.union_all([
+        audits.refresh_comparison(before[k], once[k], twice[k], affected.withColumnRenamed("d", "summary_date"), amount)
+        .select(F.lit(k).alias("mart"), "*") for k, amount in amounts.items()])
+
+
 def upload_history_page(spark: SparkSession, folder: str, f: str | None = "xendit", page_no: int = 1,
                         size: int = 20) -> DataFrame:
     """A page of the ingest history, newest first, filtered by source type or provider."""

@@ -42,12 +42,12 @@ ITEM_COLUMNS = ["golden_reference", "recon_status", "transaction_date", "provide
 
 
 def day_start(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def day_end(d: dt.date) -> Column:
     """d 23:59:59 exactly; a fraction of a second later is outside the day range."""
-    return F.lit(dt.datetime(d.year, d.month, d.day, 23, 59, 59)).cast("timestamp_ntz")
+    return F.lit(f"{d.isoformat()} 23:59:59").cast("timestamp_ntz")
 
 
 def in_day_range(ts: Column, lo: dt.date, hi: dt.date) -> Column:
@@ -67,7 +67,8 @@ def trade_time(date_col: Column, time_text: Column) -> Column:
 def ticket_layer(sales: DataFrame, lo: dt.date = DEFAULT_FROM, hi: dt.date = DEFAULT_TO,
                  extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per golden reference of the sales in [lo, hi]: ticket count, amount, least values, trade time."""
-    s = sales.filter(F.col("purchase_date").between(F.lit(lo), F.lit(hi)) & (F.col("plat_trade_no") != ""))
+    first, last = (F.lit(d.isoformat()).cast("date") for d in (lo, hi))
+    s = sales.filter(F.col("purchase_date").between(first, last) & (F.col("plat_trade_no") != ""))
     return s.groupBy(*extra_keys, F.col("plat_trade_no").alias("ref_id")).agg(
         F.min("order_no").alias("hrts_order_no"),
         F.count(F.lit(1)).cast("int").alias("hrts_ticket_count"),
@@ -252,18 +253,18 @@ def reconcile(sales: DataFrame, middleware: DataFrame, settlements: DataFrame, l
 def _dec24(e: Column) -> Column:
     return F.coalesce(e, F.lit(0)).cast("decimal(24,2)")
 
-def batch_totals(items: DataFrame) -> DataFrame:
-    """One row: reference and status counts, amount sums, fee (gateway fee else middleware fee), |variance|."""
+def batch_totals(items: DataFrame, *batch: str) -> DataFrame:
+    """One row, or one per value of the ``batch`` columns: reference and status counts, amount sums, fee (gateway fee else middleware fee), |variance|."""
     c = F.col
     z = _dec24
-    return items.agg(
+    return items.groupBy(*batch).agg(
         F.count(F.lit(1)).alias("total_refs"),
         *[F.count_if(c("recon_status") == s).alias(s.lower()) for s in STATUSES],
         z(F.sum("hrts_amount")).alias("sum_hrts"), z(F.sum("mw_amount")).alias("sum_mw"),
         z(F.sum("pg_gross_amount")).alias("sum_pg_gross"), z(F.sum("pg_net_amount")).alias("sum_pg_net"),
         z(F.sum(F.when(c("pg_fee_amount") > 0, c("pg_fee_amount")).otherwise(c("mw_fee")))).alias("sum_fee"),
         z(F.sum(F.abs(c("amount_variance")))).alias("sum_abs_variance"),
-    ).select("total_refs", "match_clean", "match_pending", "dispute_amount_mismatch", "dispute_unsettled",
+    ).select(*batch, "total_refs", "match_clean", "match_pending", "dispute_amount_mismatch", "dispute_unsettled",
              "dispute_orphan_paid", "mw_orphan", "sum_hrts", "sum_mw", "sum_pg_gross", "sum_pg_net", "sum_fee",
              "sum_abs_variance")
 
@@ -313,14 +314,14 @@ def month_window_start(ts: Column) -> Column:
     return F.when(~late, F.trunc(d, "month"))
 
 
-def reconcile_months(sales: DataFrame, middleware: DataFrame, settlements: DataFrame, year: int) -> DataFrame:
-    """Items of one run per calendar month of ``year`` (all providers), computed in one job.
+def reconcile_months(sales: DataFrame, middleware: DataFrame, settlements: DataFrame, lo: dt.date = dt.date(1, 1, 1),
+                     hi: dt.date = dt.date(9999, 12, 31)) -> DataFrame:
+    """Items of one run per calendar month from ``lo`` to ``hi`` (all providers), computed in one job.
 
     Each layer row is tagged with the month window it falls in and the match groups by
-    (month, reference), so twelve runs cost one pass over the inputs. The items carry
+    (month, reference), so any number of runs costs one pass over the inputs. The items carry
     ``period_start`` and ``period_end``; ``batch_no`` is left NULL for the caller to assign.
     """
-    lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
     h = ticket_layer(sales.withColumn("period_start", F.trunc("purchase_date", "month")), lo, hi, ("period_start",))
     m = (middleware_layer(middleware, lo, hi)
          .withColumn("period_start", month_window_start(F.col("mw_transaction_time")))

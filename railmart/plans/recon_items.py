@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railmart.plans import recon
+from railmart.plans.resolution import latest_per_reference
 
 ITEMS_TABLE = "reconciliation_items"
 BATCHES_TABLE = "reconciliation_batches"
@@ -50,6 +51,43 @@ def run_batch(spark: SparkSession, store: str, sales: DataFrame, middleware: Dat
     return batch_no
 
 
+def close_months(spark: SparkSession, store: str, items: DataFrame, events: DataFrame,
+                 run_time: dt.datetime | None = None) -> str:
+    """Store one batch per month of ``items`` with the latest decision on every reference; returns the run's number.
+
+    ``items`` comes from ``recon.reconcile_months``. The batch records are appended after all items are
+    written, so a run that fails leaves no visible batch.
+    """
+    run_time = run_time or dt.datetime.now()
+    run_no = recon.batch_number(run_time, salt="months")
+    decisions = latest_per_reference(events).drop("resolved_in_batch", "events")
+    decided = items.drop("resolution_status", "batch_no").join(decisions, "golden_reference", "left").select(
+        "*", F.concat(F.lit(f"{run_no}-"), F.date_format("period_start", "yyyyMM")).alias("batch_no"))
+    decided = decided.withColumn("resolution_status", F.coalesce("resolution_status", F.lit("UNRESOLVED")))
+    decided.hint("rebalance", "batch_no").write.mode("append").partitionBy("batch_no").parquet(f"{store}/{ITEMS_TABLE}")
+    written = spark.read.schema(decided.schema).parquet(f"{store}/{ITEMS_TABLE}").filter(
+        F.col("batch_no").startswith(f"{run_no}-"))
+    records = recon.batch_totals(written, "batch_no", "period_start", "period_end").withColumnsRenamed(
+        {"period_start": "start_date", "period_end": "end_date"}).withColumns({
+            "provider_filter": F.lit("ALL"), "status": F.lit("COMPLETED"),
+            "created_at": F.lit(run_time).cast("timestamp_ntz"), "completed_at": F.current_timestamp()})
+    records.write.mode("append").parquet(f"{store}/{BATCHES_TABLE}")
+    return run_no
+
+
+def closing_report(items: DataFrame) -> DataFrame:
+    """Per month and status of stored items: how many are decided or open, and the amounts at stake."""
+    decision = F.col("resolution_status")
+    def total(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(24,2)")
+    return items.groupBy(F.col("period_start").alias("start_date"), F.col("period_end").alias("end_date"),
+                         "recon_status").agg(
+        F.count(F.lit(1)).alias("items"),
+        *[F.count_if(decision == s).alias(s.lower()) for s in ("RESOLVED", "IGNORED", "UNRESOLVED")],
+        total("hrts_amount").alias("hrts_amount"), total("pg_gross_amount").alias("pg_gross_amount"),
+        total(F.when(decision == "UNRESOLVED", F.abs("amount_variance"))).alias("open_variance"))
+
+
 def completed_batches(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{BATCHES_TABLE}").filter(F.col("status") == "COMPLETED")
 
