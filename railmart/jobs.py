@@ -18,7 +18,7 @@ from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
 from railmart.plans import (audits, backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload,
-                            verify)
+                            upload_files, verify)
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
 from railmart.sources import sheets
@@ -630,6 +630,19 @@ def route_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.route_files(read_landing(spark, folder, "mw_log_lines"), _heads(spark, folder))
 
 
+def ingest_uploaded_files(spark: SparkSession, folder: str, sheet_names: list[str] | None = None) -> DataFrame:
+    """Load every uploaded workbook, CSV report and log into a fresh store; returns its records."""
+    store = run_folder(spark, "uploads")
+    upload_files.ingest_uploads(spark, store, read_landing(spark, folder, "uploaded_files"), sheet_names)
+    return upload_files.stored_records(spark, store)
+
+
+def audit_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload history: per file its status, error, source, usable sheets and accepted rows."""
+    return upload_files.audit_uploads(spark, run_folder(spark, "upload-audit"),
+                                      read_landing(spark, folder, "uploaded_files"))
+
+
 TABULAR_KINDS = ("sales", "refund", "occupancy", "pg_xendit", "pg_finnet", "pg_doku_qr", "pg_doku_all")
 
 
