@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.operators import marts
-from railmart.operators.tables import append_rows, key_bucket, overwrite_partitions, path_exists, read_stored
+from railmart.operators.tables import (append_rows, key_bucket, overwrite_partitions, path_exists, read_stored,
+                                       remove_own, subfolders, touch, write_new)
 from railmart.operators.upsert import FIRST_ORDER, LAST_ORDER, merge_ordered
 from railmart.plans import ingest
 from railmart.sources import sheets
@@ -32,6 +33,8 @@ TABLE_NAMES = {"sales": "sales", "refund": "refund", "occupancy": "occupancy", "
 MART_OF = {"sales": ("sales_mart", marts.sales_mart), "refund": ("refund_mart", marts.refund_mart),
            "occupancy": ("occupancy_mart", marts.occupancy_mart)}
 FACT_KINDS = ("sales", "refund", "occupancy")
+# Marks of a staged table version: written to the end; swapped in by a later load. Readers of the rows skip them.
+COMPLETE, APPLIED = "_complete", "_applied"
 
 
 def _partition_col(kind: ingest.Kind) -> str:
@@ -67,10 +70,28 @@ def _swap_in(spark: SparkSession, df: DataFrame, store: str, name: str, partitio
     if not path_exists(spark, f"{store}/{name}"):
         overwrite_partitions(df, f"{store}/{name}", partition_col)
         return
-    staging = f"{store}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(partition_col).parquet(staging)
-    # an empty result leaves no files to infer a schema from, so read back with the known one
-    overwrite_partitions(spark.read.schema(df.schema).parquet(staging), f"{store}/{name}", partition_col)
+    staging = f"{store}/_swap/{name}/{uuid.uuid4().hex[:12]}"
+    write_new(df, staging, partition_col)
+    touch(spark, f"{staging}/{COMPLETE}")
+    overwrite_partitions(read_stored(spark, staging), f"{store}/{name}", partition_col)
+    # The mark goes first: a half-removed folder must not look complete.
+    remove_own(spark, f"{staging}/{COMPLETE}")
+    remove_own(spark, staging)
+
+
+def finish_swaps(spark: SparkSession, store: str) -> None:
+    """Put in place what a stopped load had staged completely but perhaps not swapped in.
+
+    Replacing a partition removes the old files before the new ones arrive, so a load stopped in between
+    leaves its rows only in the staged folder.
+    """
+    layouts = {TABLE_NAMES[k.name]: _partition_col(k) for k in ingest.KINDS}
+    layouts |= {mart: "summary_month" for mart, _ in MART_OF.values()}
+    for name, partition_col in layouts.items():
+        for staging in subfolders(spark, f"{store}/_swap/{name}"):
+            if path_exists(spark, f"{staging}/{COMPLETE}") and not path_exists(spark, f"{staging}/{APPLIED}"):
+                overwrite_partitions(read_stored(spark, staging), f"{store}/{name}", partition_col)
+                touch(spark, f"{staging}/{APPLIED}")
 
 
 def merge_kind(spark: SparkSession, store: str, kind: ingest.Kind, accepted_rows: DataFrame) -> None:
@@ -121,6 +142,7 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
     marker = f"{store}/_committed/{batch_id}" if batch_id is not None else None
     if marker is not None and path_exists(spark, marker):
         return read_stored(spark, f"{store}/audit").filter(F.col("batch_id") == batch_id).drop("batch_id")
+    finish_swaps(spark, store)
     dates = None
     audits = []
     quarantined = []

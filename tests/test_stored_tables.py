@@ -68,3 +68,22 @@ def test_clock_times(spark, text, time):
 def test_rates_as_percentages(spark):
     row = spark.range(1).select(*[_typed(F.lit(x), "decimal(6,4)").alias(k) for k, x in (("a", "11%"), ("b", "0.9"), ("c", "90%"))]).first()
     assert [float(x) for x in row] == [0.11, 0.9, 0.9]
+
+
+def test_a_load_stopped_inside_a_swap_loses_no_row(spark, small, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    rows = spark.read.parquet(f"{small}/gw_xendit.parquet")
+    upload.ingest_new_rows(spark, store, {"pg_xendit": rows})
+    before = {tuple(r) for r in upload.current_view(spark, store, ingest.XENDIT).collect()}
+
+    def stopped(df, path, partition_col):
+        # the old partitions are gone and the new ones have not arrived
+        df.limit(0).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(upload, "overwrite_partitions", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upload.ingest_new_rows(spark, store, {"pg_xendit": rows})
+    upload.ingest_new_rows(spark, store, {"pg_xendit": rows.limit(1)})
+    assert {tuple(r) for r in upload.current_view(spark, store, ingest.XENDIT).collect()} == before
