@@ -1,11 +1,10 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-1. Examples are at most ``MOST_EXAMPLES`` labelled rows, drawn by a hash of their id. Their words
-   are tested against the label; the words that go with it form the vocabulary of the vector space.
+1. Examples are at most ``MOST_EXAMPLES`` labelled rows, drawn by a hash of their id. All their words
+   form the vector space. A word weighs the more, the more its examples' labels differ from the rest.
 2. Document frequencies of the vocabulary are counted over all documents.
-3. The examples become an inverted index in blocks. Each word keeps its largest weight per block, so
-   a document's best possible cosine in a block is known in advance. Blocks are read from the most
-   promising on, until no other block can hold one of the nearest examples: the search is exact.
+3. Documents are compared with all examples at once: the most frequent words by a matrix product, the
+   others by an inverted index. The search is exact.
 4. The votes of the nearest examples, weighted by cosine and joined by one vote of the base rate,
    give the score. The ids of the nearest examples are the evidence.
 """
@@ -22,12 +21,9 @@ from railmart.llm.words import text_slices, word_hashes
 
 MOST_EXAMPLES = 10_000
 NEIGHBOURS = 15
+# Documents that are compared with the examples at once, and words of the matrix product.
 BLOCK = 256
-# A word is in the vocabulary if it occurs in so many examples, so large a share of them is toxic, and
-# these are so many standard deviations more than chance would give.
-LEAST_EXAMPLES = 4
-LEAST_SHARE = 0.6
-LEAST_DEVIATIONS = 7.0
+DENSE_WORDS = 1024
 # The first bytes of a word count as words of their own, which covers forms that no example has.
 STEMS = (4, 6)
 EVIDENCE = 3
@@ -46,7 +42,9 @@ def _word_counts(column: pa.Array, vocabulary: np.ndarray | None = None) -> tupl
         if vocabulary is not None:
             at = np.searchsorted(vocabulary, words)
             known = (vocabulary[np.minimum(at, len(vocabulary) - 1)] == words) if len(vocabulary) else at < 0
-            rows, words = rows[known], at[known].astype(np.uint64)
+            keys, counts = np.unique(rows[known] * len(vocabulary) + at[known], return_counts=True)
+            found.append((keys // max(len(vocabulary), 1) + first, keys % max(len(vocabulary), 1), counts))
+            continue
         order = np.lexsort((words, rows))
         rows, words = rows[order], words[order]
         start = np.flatnonzero(np.r_[True, (np.diff(rows) != 0) | (words[1:] != words[:-1])][:len(rows)])
@@ -55,70 +53,97 @@ def _word_counts(column: pa.Array, vocabulary: np.ndarray | None = None) -> tupl
 
 
 def _example_words(batches):
+    """doc_id, toxic, text -> doc_id, and the text's words and their counts as bytes."""
     for batch in batches:
         rows, words, counts = _word_counts(batch.column(2))
+        edges = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+        words, counts = words.astype(np.uint64), counts.astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
-             pa.array(words.view(np.int64)), pa.array(counts)], ["doc_id", "toxic", "word", "n"])
+            [batch.column(0), *(pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (words, counts))],
+            ["doc_id", "words", "counts"])
 
 
-class BlockMaxIndex:
-    """Inverted index of unit vectors with the largest weight of each word in each block of examples."""
+def telling(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How much a word says about the label, from the examples with it and the toxic ones of them.
+
+    The log odds ratio against the share of all examples, times the deviation from it in standard deviations.
+    """
+    odds = np.log((toxic + share) / (seen - toxic + 1 - share) * (1 - share) / share)
+    return np.abs(odds * (toxic - seen * share)) / np.sqrt(seen * share * (1 - share) + 1)
+
+
+class ExampleIndex:
+    """Unit vectors of the examples: a matrix of the most frequent words and an inverted index of the others."""
 
     def __init__(self, example: np.ndarray, word: np.ndarray, weight: np.ndarray, examples: int, words: int):
-        blocks = -(-examples // BLOCK)
-        order = np.lexsort((example, word))
-        self.example, self.weight = example[order] % BLOCK, weight[order]
-        cell = word[order] * blocks + example[order] // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(words * blocks + 1))
-        self.most = np.zeros((words, blocks))
-        np.maximum.at(self.most.reshape(-1), cell, self.weight)
-        self.blocks = blocks
-
-    def nearest(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(example, cosine) of the ``k`` nearest with a cosine over 0; of equal ones the first examples."""
-        bounds = weights @ self.most[words]
-        best, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(words, weights, strict=True):
-                first, end = self.starts[word * self.blocks + block:][:2]
-                scores[self.example[first:end]] += weight * self.weight[first:end]
-            hit = np.flatnonzero(scores)
-            best, cosines = np.concatenate([best, hit + block * BLOCK]), np.concatenate([cosines, scores[hit]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        order = np.argsort(word, kind="stable")
+        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        many = np.bincount(word, minlength=words)
+        self.starts = np.concatenate([[0], np.cumsum(many)])
+        self.examples = examples
+        self.dense = np.full(words, -1, dtype=np.int32)
+        self.dense[np.argsort(-many, kind="stable")[:DENSE_WORDS]] = np.arange(min(words, DENSE_WORDS))
+        self.matrix = None
+
+    def cosines(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+        """Cosine of each text with each example; ``weights`` are those of unit vectors."""
+        if self.matrix is None:
+            # Built where it is used, so that it is not sent.
+            place = np.repeat(self.dense, np.diff(self.starts))
+            self.matrix = np.zeros((min(len(self.dense), DENSE_WORDS), self.examples), dtype=np.float32)
+            self.matrix[place[place >= 0], self.example[place >= 0]] = self.weight[place >= 0]
+        place, weights = self.dense[words], weights.astype(np.float32)
+        own = np.zeros((texts, len(self.matrix)), dtype=np.float32)
+        own[rows[place >= 0], place[place >= 0]] = weights[place >= 0]
+        scores = own @ self.matrix
+        rows, words, weights = (x[place < 0] for x in (rows, words, weights))
+        many = self.starts[words + 1] - self.starts[words]
+        at = np.arange(many.sum()) + np.repeat(self.starts[words] - np.cumsum(many) + many, many)
+        np.add.at(scores.reshape(-1), np.repeat(rows * self.examples, many) + self.example[at], np.repeat(weights, many) * self.weight[at])
+        return scores
+
+    def nearest(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, texts: int, k: int):
+        """For each text (examples, cosines) of the ``k`` nearest with a cosine over 0; of equal ones the first examples."""
+        for first in range(0, texts, BLOCK):
+            end = min(first + BLOCK, texts)
+            own = slice(*np.searchsorted(rows, [first, end]))
+            for scores in self.cosines(rows[own] - first, words[own], weights[own], end - first):
+                least = np.partition(scores, -k)[-k] - 1e-6 if len(scores) > k else 0.0
+                near = np.flatnonzero(scores >= max(least, 1e-9))
+                near = near[np.lexsort((near, -np.round(scores[near], 6)))[:k]]
+                yield near, scores[near].astype(np.float64)
 
 
 class Scorer:
     """Scores word-count vectors by the votes of their nearest examples."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, entries: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray):
-        """``entries``: (example, word, count) of the examples' vocabulary words."""
-        self.ids, self.labels, self.vocabulary, self.idf = ids, labels, vocabulary, idf
-        example, word, count = entries.reshape(-1, 3).T
-        weight = (1 + np.log(count)) * idf[word]
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, entries: tuple[np.ndarray, np.ndarray, np.ndarray],
+                 vocabulary: np.ndarray, idf: np.ndarray):
+        """``entries``: examples, words and counts of the examples' words."""
+        self.ids, self.labels, self.vocabulary = ids, labels, vocabulary
+        example, word, count = entries
+        self.base = (labels.sum() + 0.1) / (len(labels) + 1)
+        self.worth = idf * telling(np.bincount(word, minlength=len(vocabulary)),
+                                   np.bincount(word, weights=labels[example], minlength=len(vocabulary)), self.base)
+        weight = (1 + np.log(count)) * self.worth[word]
         length = np.sqrt(np.bincount(example, weights=weight ** 2, minlength=len(ids)))
-        self.index = BlockMaxIndex(example, word, weight / length[example], len(ids), len(vocabulary))
+        self.index = ExampleIndex(example, word, weight / np.maximum(length[example], 1e-12), len(ids), len(vocabulary))
         # Documents without any vocabulary word are like the examples without one.
         bare = labels[length == 0]
-        self.base = (labels.sum() + 0.1) / (len(labels) + 1)
         self.bare = (bare.sum() + self.base) / (len(bare) + 1)
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         rows, words, counts = _word_counts(column, self.vocabulary)
-        words = words.astype(np.int64)
-        weights = (1 + np.log(np.maximum(counts, 1))) * self.idf[words]
-        edges = np.searchsorted(rows, np.arange(len(column) + 1))
+        weights = (1 + np.log(counts)) * self.worth[words]
+        length = np.sqrt(np.bincount(rows, weights=weights ** 2, minlength=len(column)))
         scores, evidence = np.full(len(column), self.bare), [[] for _ in range(len(column))]
-        for row in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[row], edges[row + 1])
-            near, cosine = self.index.nearest(words[own], weights[own] / np.linalg.norm(weights[own]), NEIGHBOURS)
-            scores[row] = (cosine @ self.labels[near] + self.base) / (cosine.sum() + 1)
-            evidence[row] = self.ids[near[:EVIDENCE]].tolist()
+        if not len(rows):
+            return scores, evidence
+        found = self.index.nearest(rows, words, weights / np.maximum(length[rows], 1e-12), len(column), NEIGHBOURS)
+        for row, (near, cosine) in enumerate(found):
+            if length[row]:
+                scores[row] = (cosine @ self.labels[near] + self.base) / (cosine.sum() + 1)
+                evidence[row] = self.ids[near[:EVIDENCE]].tolist()
         return scores, evidence
 
 
@@ -128,41 +153,36 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     chosen = staged(usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES), "examples")
     texts = only_listed(docs, chosen).dropDuplicates(["doc_id"]).select("doc_id", "toxic", "text")
-    words = staged(texts.mapInArrow(_example_words, "doc_id long, toxic int, word long, n long"), "example-words")
+    words = texts.mapInArrow(_example_words, "doc_id long, words binary, counts binary").toArrow()
     known = chosen.orderBy("doc_id").toPandas()
     ids, toxic = known["doc_id"].to_numpy(np.int64), known["toxic"].to_numpy(np.float64)
-    share = float(toxic.mean()) if len(toxic) else 0.0
-    spread = F.sqrt(F.col("seen") * share * (1 - share)) + 1e-9
-    telling = (words.groupBy("word").agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad"))
-               .where((F.col("seen") >= LEAST_EXAMPLES) & (F.col("bad") >= F.col("seen") * LEAST_SHARE)
-                      & ((F.col("bad") - F.col("seen") * share) / spread >= LEAST_DEVIATIONS))
-               .select("word"))
-    rows = words.join(telling, "word").select("doc_id", "word", "n").toPandas()
-    hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
-    vocabulary = np.unique(hashes)
+    hashes, counts = (np.frombuffer(b"".join(words.column(k).to_pylist()), dtype=t) for k, t in ((1, np.uint64), (2, np.int32)))
+    sizes = np.array([len(x) // 4 for x in words.column(2).to_pylist()], dtype=np.int64)
+    example = np.repeat(np.searchsorted(ids, words.column(0).to_numpy()), sizes)
+    vocabulary, word = np.unique(hashes, return_inverse=True)
 
     def frequencies(batches):
         total, seen = 0, np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
             total += batch.num_rows
-            seen += np.bincount(_word_counts(batch.column(0), vocabulary)[1].astype(np.int64), minlength=len(vocabulary))
+            seen += np.bincount(_word_counts(batch.column(0), vocabulary)[1], minlength=len(vocabulary))
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, at]), pa.array(np.r_[total, seen[at]])], ["word", "n"])
 
-    counted = {r["word"]: r["n"] for r in docs.select("text").mapInArrow(frequencies, "word long, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    seen = np.array([counted.get(k, 0) for k in range(len(vocabulary))], dtype=np.float64)
-    idf = np.log((1 + counted.get(-1, 0)) / (1 + seen)) + 1
-    entries = np.stack([np.searchsorted(ids, rows["doc_id"].to_numpy(np.int64)), np.searchsorted(vocabulary, hashes),
-                        rows["n"].to_numpy(np.int64)], axis=1)
-    return Scorer(ids, toxic, entries, vocabulary, idf)
+    counted = (docs.select("text").mapInArrow(frequencies, "word long, n long")
+               .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
+    seen = np.zeros(len(vocabulary) + 1)
+    # The number of documents is under -1, the last place.
+    seen[counted["word"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
+    return Scorer(ids, toxic, (example, word, counts), vocabulary, idf)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.5 on), evidence (example ids).
 
-    A null text counts as empty. An empty text, like any text without a telling word, gets the share of
-    toxic examples among such examples. Without labels every document gets 0.1.
+    A null text counts as empty. An empty text, like any text without a word of the examples, gets the share
+    of toxic examples among such examples. Without labels every document gets 0.1.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     scorer = rows.sparkSession.sparkContext.broadcast(fit(rows, labels))
