@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ MOST_EXAMPLES = 10_000
 NEIGHBOURS = 15
 # Documents that are compared with the examples at once, and words of the matrix product.
 BLOCK = 256
-DENSE_WORDS = 1024
+DENSE_WORDS = 2048
+# Entries of the inverted index that are added at once.
+RUN = 50_000
 # The first bytes of a word count as words of their own, which covers forms that no example has.
 STEMS = (4, 6)
 EVIDENCE = 3
@@ -63,6 +66,10 @@ def _example_words(batches):
             ["doc_id", "words", "counts"])
 
 
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(b"".join(x.to_pylist()), dtype) for x in column.chunks)])
+
+
 def telling(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """How much a word says about the label, from the examples with it and the toxic ones of them.
 
@@ -77,7 +84,7 @@ class ExampleIndex:
 
     def __init__(self, example: np.ndarray, word: np.ndarray, weight: np.ndarray, examples: int, words: int):
         order = np.argsort(word, kind="stable")
-        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        self.example, self.weight = example[order].astype(np.int32, copy=False), weight[order].astype(np.float32, copy=False)
         many = np.bincount(word, minlength=words)
         self.starts = np.concatenate([[0], np.cumsum(many)])
         self.examples = examples
@@ -98,8 +105,18 @@ class ExampleIndex:
         scores = own @ self.matrix
         rows, words, weights = (x[place < 0] for x in (rows, words, weights))
         many = self.starts[words + 1] - self.starts[words]
-        at = np.arange(many.sum()) + np.repeat(self.starts[words] - np.cumsum(many) + many, many)
-        np.add.at(scores.reshape(-1), np.repeat(rows * self.examples, many) + self.example[at], np.repeat(weights, many) * self.weight[at])
+        edges = np.cumsum(many)
+        # In runs of bounded size, which stay in the processor's cache.
+        cuts = np.unique(np.r_[0, np.searchsorted(edges, np.arange(RUN, edges[-1] if len(edges) else 0, RUN)), len(many)])
+        for a, b in zip(cuts, cuts[1:]):
+            n = many[a:b]
+            at = np.repeat(self.starts[words[a:b]] - edges[a:b] + n, n)
+            at += np.arange(edges[a] - n[0], edges[b - 1])
+            part = self.weight.take(at)
+            part *= np.repeat(weights[a:b], n)
+            to = np.repeat(rows[a:b] * self.examples, n)
+            to += self.example.take(at)
+            np.add.at(scores.reshape(-1), to, part)
         return scores
 
     def nearest(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, texts: int, k: int):
@@ -125,9 +142,12 @@ class Scorer:
         self.base = (labels.sum() + 0.1) / (len(labels) + 1)
         self.worth = idf * telling(np.bincount(word, minlength=len(vocabulary)),
                                    np.bincount(word, weights=labels[example], minlength=len(vocabulary)), self.base)
-        weight = (1 + np.log(count)) * self.worth[word]
+        weight = np.log(count, dtype=np.float32)
+        weight += 1
+        weight *= self.worth.astype(np.float32)[word]
         length = np.sqrt(np.bincount(example, weights=weight ** 2, minlength=len(ids)))
-        self.index = ExampleIndex(example, word, weight / np.maximum(length[example], 1e-12), len(ids), len(vocabulary))
+        weight /= np.maximum(length, 1e-12).astype(np.float32)[example]
+        self.index = ExampleIndex(example, word, weight, len(ids), len(vocabulary))
         # Documents without any vocabulary word are like the examples without one.
         bare = labels[length == 0]
         self.bare = (bare.sum() + self.base) / (len(bare) + 1)
@@ -156,10 +176,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     words = texts.mapInArrow(_example_words, "doc_id long, words binary, counts binary").toArrow()
     known = chosen.orderBy("doc_id").toPandas()
     ids, toxic = known["doc_id"].to_numpy(np.int64), known["toxic"].to_numpy(np.float64)
-    hashes, counts = (np.frombuffer(b"".join(words.column(k).to_pylist()), dtype=t) for k, t in ((1, np.uint64), (2, np.int32)))
-    sizes = np.array([len(x) // 4 for x in words.column(2).to_pylist()], dtype=np.int64)
-    example = np.repeat(np.searchsorted(ids, words.column(0).to_numpy()), sizes)
-    vocabulary, word = np.unique(hashes, return_inverse=True)
+    hashes, counts = _joined(words.column(1), np.uint64), _joined(words.column(2), np.int32)
+    sizes = pc.binary_length(words.column(2)).to_numpy() // 4
+    example = np.repeat(np.searchsorted(ids, words.column(0).to_numpy()).astype(np.int32), sizes)
+    del words
+    vocabulary = np.unique(hashes)
+    word = np.concatenate([np.searchsorted(vocabulary, hashes[k:k + 1_000_000]).astype(np.int32) for k in range(0, len(hashes) + 1, 1_000_000)])
+    del hashes
 
     def frequencies(batches):
         total, seen = 0, np.zeros(len(vocabulary), dtype=np.int64)
