@@ -27,6 +27,8 @@ BLOCK = 256
 DENSE_WORDS = 2048
 # Entries of the inverted index that are added at once.
 RUN = 50_000
+# Words whose document frequencies are added up in one row.
+PART = 1024
 # The first bytes of a word count as words of their own, which covers forms that no example has.
 STEMS = (4, 6)
 EVIDENCE = 3
@@ -70,6 +72,12 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(b"".join(x.to_pylist()), dtype) for x in column.chunks)])
 
 
+def _parts(counts: dict[int, np.ndarray]):
+    if counts:
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array([x.tobytes() for x in counts.values()], pa.binary())],
+                                         ["part", "counts"])
+
+
 def telling(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """How much a word says about the label, from the examples with it and the toxic ones of them.
 
@@ -185,18 +193,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     del hashes
 
     def frequencies(batches):
-        total, seen = 0, np.zeros(len(vocabulary), dtype=np.int64)
+        # The number of documents stands behind those of the words.
+        seen = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+        for batch in batches:
+            seen[-1] += batch.num_rows
+            seen[:-1] += np.bincount(_word_counts(batch.column(0), vocabulary)[1], minlength=len(vocabulary))
+        yield from _parts({k: seen[k * PART:(k + 1) * PART] for k in range(-(-len(seen) // PART))})
+
+    def summed(batches):
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            total += batch.num_rows
-            seen += np.bincount(_word_counts(batch.column(0), vocabulary)[1], minlength=len(vocabulary))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, at]), pa.array(np.r_[total, seen[at]])], ["word", "n"])
+            for part, counts in zip(*(batch.column(k).to_pylist() for k in (0, 1)), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, dtype=np.int64)
+        yield from _parts(total)
 
-    counted = (docs.select("text").mapInArrow(frequencies, "word long, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
+    kind = "part int, counts binary"
+    counted = docs.select("text").mapInArrow(frequencies, kind).repartition("part").mapInArrow(summed, kind).collect()
     seen = np.zeros(len(vocabulary) + 1)
-    # The number of documents is under -1, the last place.
-    seen[counted["word"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    for part, n in counted:
+        seen[part * PART:(part + 1) * PART] = np.frombuffer(n, dtype=np.int64)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
     return Scorer(ids, toxic, (example, word, counts), vocabulary, idf)
 
