@@ -47,14 +47,13 @@ def _template_nodes(tree: list, wrapper: list, fixed: dict[int, int]) -> set[tup
 
 
 def _collect(node: Node, template: set[tuple[str, int]], in_article: bool, out: list[tuple[bool, str]]) -> None:
+    constant = bool(template) and node.tag not in ("h1", "h2") and (node.label, outline(node)[1]) in template
     for part in node.parts:
         if isinstance(part, str):
-            out.append((in_article, part))
+            if not constant:
+                out.append((in_article, part))
         elif not _is_aside(part, in_article):
-            inside = in_article or bool(_ARTICLE.search(part.label))
-            if template and part.tag not in ("h1", "h2") and (part.label, outline(part)[1]) in template:
-                continue
-            _collect(part, template, inside, out)
+            _collect(part, template, in_article or bool(_ARTICLE.search(part.label)), out)
 
 
 def main_text(page: str, wrapper: list | None = None, fixed: dict[int, int] | None = None) -> str:
