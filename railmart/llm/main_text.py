@@ -34,10 +34,21 @@ _ASIDE_NAMES = re.compile(
     r"|related|recommend\w*|share|sharing|social|widget|login|signup|search|pagination|pager|copyright|legal)(?=$|[\s_-])")
 
 
-def _is_aside(node: Node, in_article: bool) -> bool:
+def _holds_article(node: Node) -> bool:
+    """Whether a headline or an element marked as the article is in the element."""
+    return any(part.tag == "h1" or _ARTICLE.search(part.label) or _holds_article(part) for part in node.parts if isinstance(part, Node))
+
+
+def _length(node: Node) -> int:
+    return sum(len(part) if isinstance(part, str) else _length(part) for part in node.parts)
+
+
+def _is_aside(node: Node, in_article: bool, most: float) -> bool:
+    """``most``: an element with more text than that is no aside, whatever its name."""
     if node.tag in _ASIDE_TAGS or node.tag == "header" and not in_article:
         return True
-    return bool(node.names and node.tag not in ("body", "html", "article", "main") and _ASIDE_NAMES.search(node.names))
+    return bool(node.names and node.tag not in ("body", "html", "article", "main") and _ASIDE_NAMES.search(node.names)
+                and not _holds_article(node) and _length(node) <= most)
 
 
 def _template_nodes(tree: list, wrapper: list, fixed: dict[int, int]) -> set[tuple[str, int]]:
@@ -46,14 +57,14 @@ def _template_nodes(tree: list, wrapper: list, fixed: dict[int, int]) -> set[tup
     return {(own[0], own[1]) for own, other in match(tree, wrapper)[1] if own[1] and fixed.get(places[id(other)]) == own[1]}
 
 
-def _collect(node: Node, template: set[tuple[str, int]], in_article: bool, out: list[tuple[bool, str]]) -> None:
+def _collect(node: Node, template: set[tuple[str, int]], in_article: bool, most: float, out: list[tuple[bool, str]]) -> None:
     constant = bool(template) and node.tag not in ("h1", "h2") and (node.label, outline(node)[1]) in template
     for part in node.parts:
         if isinstance(part, str):
             if not constant:
                 out.append((in_article, part))
-        elif not _is_aside(part, in_article):
-            _collect(part, template, in_article or bool(_ARTICLE.search(part.label)), out)
+        elif not _is_aside(part, in_article, most):
+            _collect(part, template, in_article or bool(_ARTICLE.search(part.label)), most, out)
 
 
 def main_text(page: str, wrapper: list | None = None, fixed: dict[int, int] | None = None) -> str:
@@ -61,7 +72,7 @@ def main_text(page: str, wrapper: list | None = None, fixed: dict[int, int] | No
     tree = parse(page)
     template = _template_nodes(outline(tree), wrapper, fixed) if wrapper and fixed else set()
     blocks: list[tuple[bool, str]] = []
-    _collect(tree, template, False, blocks)
+    _collect(tree, template, False, _length(tree) / 2, blocks)
     marked = any(inside for inside, _ in blocks)
     return "\n".join(text for inside, text in blocks if inside or not marked)
 
