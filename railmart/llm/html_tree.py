@@ -81,34 +81,47 @@ def parse(page: str) -> Node:
     return root
 
 
-def outline(node: Node) -> list:
-    """[label, checksum of the own text, children], with runs of equal siblings folded into one.
+def checksum(node: Node) -> int:
+    """Checksum of the text directly in the element, 0 without any."""
+    own = 0
+    for part in node.parts:
+        if isinstance(part, str):
+            own = zlib.crc32(part.encode("utf-8", "replace"), own or 1)
+    return own
 
-    The folded form is small however many paragraphs a page has, and it aligns lists of any length.
+
+def outline(node: Node, members: dict[int, list[Node]] | None = None) -> list:
+    """[label, checksums of the own texts, children], with runs of equal siblings folded into one.
+
+    A folded run keeps one checksum per member with text, and it aligns lists of any length.
+    ``members`` takes up the elements behind each entry of the outline, by the entry's identity.
     """
     children: list[list] = []
-    own = 0
     for part in node.parts:
         if isinstance(part, str):
-            own = zlib.crc32(part.encode("utf-8", "replace"), own or 1)
             continue
-        child = outline(part)
+        child = outline(part, members)
         if children and _shape(children[-1]) == _shape(child):
-            _fold(children[-1], child)
+            _fold(children[-1], child, members)
         else:
             children.append(child)
-    return [node.label, own, children]
+    own = checksum(node)
+    tree = [node.label, [own] if own else [], children]
+    if members is not None:
+        members[id(tree)] = [node]
+    return tree
 
 
 def _shape(tree: list) -> tuple:
     return tree[0], tuple(map(_shape, tree[2]))
 
 
-def _fold(into: list, other: list) -> None:
-    if other[1]:
-        into[1] = zlib.crc32(other[1].to_bytes(4, "little"), into[1] or 1)
+def _fold(into: list, other: list, members: dict[int, list[Node]] | None) -> None:
+    into[1] += other[1]
+    if members is not None:
+        members[id(into)] += members.pop(id(other))
     for a, b in zip(into[2], other[2], strict=True):
-        _fold(a, b)
+        _fold(a, b, members)
 
 
 def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:

@@ -3,8 +3,9 @@
 1. Every page becomes an outline of its block elements; one page of each host is its reference.
 2. Simple tree matching aligns each page with the reference. An element whose text is the same on
    most pages of the host belongs to the template; elements whose text varies are content slots.
-3. Each page is read again: template elements and those that by their name hold menus, adverts,
-   notices, forms or comments are left out. If the page marks its article, only that is kept.
+3. Each page is read again: the own text of template elements is left out, and so are elements that by
+   their name hold menus, adverts, notices, forms or comments, unless the article is in them. If the
+   page marks its article, only that is kept.
 
 The pages of a host are only ever counted, never gathered, so a host may hold any share of them.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railmart.llm.html_tree import Node, match, numbered, outline, parse
+from railmart.llm.html_tree import Node, checksum, match, numbered, outline, parse
 from railmart.llm.staging import staged
 
 # A text is template if it stands at its place on so many pages of a host, and on this share of them.
@@ -51,14 +52,17 @@ def _is_aside(node: Node, in_article: bool, most: float) -> bool:
                 and not _holds_article(node) and _length(node) <= most)
 
 
-def _template_nodes(tree: list, wrapper: list, fixed: dict[int, int]) -> set[tuple[str, int]]:
-    """(label, checksum) of the page's elements that hold the template's text at the template's place."""
-    places = numbered(wrapper)
-    return {(own[0], own[1]) for own, other in match(tree, wrapper)[1] if own[1] and fixed.get(places[id(other)]) == own[1]}
+def _template_nodes(page: Node, wrapper: list, fixed: dict[int, list[int]]) -> set[int]:
+    """Identities of the page's elements that hold the template's text at the template's place."""
+    places, members = numbered(wrapper), {}
+    tree = outline(page, members)
+    return {id(node) for own, other in match(tree, wrapper)[1] for texts in [fixed.get(places[id(other)])] if texts
+            for node in members[id(own)] if checksum(node) in texts}
 
 
-def _collect(node: Node, template: set[tuple[str, int]], in_article: bool, most: float, out: list[tuple[bool, str]]) -> None:
-    constant = bool(template) and node.tag not in ("h1", "h2") and (node.label, outline(node)[1]) in template
+def _collect(node: Node, template: set[int], in_article: bool, most: float, out: list[tuple[bool, str]]) -> None:
+    # A headline of the article stays, even if many pages have the same.
+    constant = id(node) in template and not (in_article and node.tag in ("h1", "h2"))
     for part in node.parts:
         if isinstance(part, str):
             if not constant:
@@ -67,10 +71,10 @@ def _collect(node: Node, template: set[tuple[str, int]], in_article: bool, most:
             _collect(part, template, in_article or bool(_ARTICLE.search(part.label)), most, out)
 
 
-def main_text(page: str, wrapper: list | None = None, fixed: dict[int, int] | None = None) -> str:
+def main_text(page: str, wrapper: list | None = None, fixed: dict[int, list[int]] | None = None) -> str:
     """Blocks of the page's article joined by line ends; ``wrapper`` and ``fixed`` describe the host's template."""
     tree = parse(page)
-    template = _template_nodes(outline(tree), wrapper, fixed) if wrapper and fixed else set()
+    template = _template_nodes(tree, wrapper, fixed) if wrapper and fixed else set()
     blocks: list[tuple[bool, str]] = []
     _collect(tree, template, False, _length(tree) / 2, blocks)
     marked = any(inside for inside, _ in blocks)
@@ -90,7 +94,7 @@ def _aligned(batches):
         for host, tree, wrapper in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
             reference = json.loads(wrapper)
             places = numbered(reference)
-            seen.update((host, places[id(other)], own[1]) for own, other in match(json.loads(tree), reference)[1] if own[1])
+            seen.update((host, places[id(other)], text) for own, other in match(json.loads(tree), reference)[1] for text in set(own[1]))
         keys = list(seen)
         yield pa.RecordBatch.from_pydict({
             "host": pa.array([k[0] for k in keys], pa.string()), "place": pa.array([k[1] for k in keys], pa.int32()),
@@ -98,7 +102,7 @@ def _aligned(batches):
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host with a template: host, wrapper (outline of its reference page), fixed (place -> text checksum)."""
+    """One row per host with a template: host, wrapper (outline of its reference page), fixed (place -> text checksums)."""
     trees = staged(pages.select("host", "page_id", "html").where("host is not null").mapInArrow(
         _outlines, "host string, page_id long, tree string"), "outlines")
     order = F.struct(F.xxhash64("page_id"), "page_id", "tree")
@@ -109,7 +113,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                .groupBy("host", "place", "text").agg(F.sum("n").alias("n")))
     fixed = (counted.join(references.select("host", "pages"), "host")
              .where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= F.col("pages") * TEMPLATE_SHARE))
-             .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "text"))).alias("fixed")))
+             .groupBy("host", "place").agg(F.collect_list("text").alias("texts"))
+             .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "texts"))).alias("fixed")))
     return references.join(fixed, "host").select("host", "wrapper", "fixed")
 
 
