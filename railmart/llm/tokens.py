@@ -24,7 +24,7 @@ def tokenizer_source(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level BPE: itself if printable, else the next one from 256 on."""
     own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     others = [b for b in range(256) if b not in own]
@@ -37,7 +37,7 @@ class TextEncoder:
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {"": b""}
 
     def _whole(self, piece: str) -> bytes:
