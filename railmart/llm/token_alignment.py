@@ -5,112 +5,128 @@
 2. Each A token of a group is linked with each B token of it.
 3. Documents are counted for each linked pair of ids. The most frequent pairs, a list of fixed length, are
    looked up in memory; all others are joined, and none of them can be frequent enough to fill a task.
-
-No token of either tokenizer crosses the place before a single blank that a letter or sign follows. Texts are
-cut there, and workers remember the pieces they have met, up to a limit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from railmart.llm.staging import staged
 from railmart.llm.tokens import byte_letters
 
-REMEMBERED_PIECES = 250_000
+#: How byte-level BPE files split a text before they join bytes.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pairs of ids that are looked up in memory.
 FREQUENT_PAIRS = 200_000
-ROWS_AT_ONCE = 500
-_BREAK = re.compile(r"(?<=[^ ]) (?=\S)")
+ROWS_AT_ONCE = 200
+#: Values of the shorter list that are searched for together.
+RUN = 4096
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "pairs array<long>, times array<int>")
 
 
-def shared_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Places (in a, in b) of the values that both ascending lists hold, by galloping through the longer one."""
+def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in both ascending arrays of the values that both hold.
+
+    Runs of the shorter one gallop through the longer one: steps that double bound the part
+    in which a run can lie, and a binary search finds its values there.
+    """
     if len(a) > len(b):
-        return [(i, j) for j, i in shared_ends(b, a)]
-    found, low = [], 0
-    for i, value in enumerate(a):
-        step = 1
-        while low + step <= len(b) and b[low + step - 1] < value:
+        return shared_ends(b, a)[::-1]
+    found, low = [(np.zeros(0, dtype=np.int64),) * 2], 0
+    for first in range(0, len(a), RUN):
+        values, step = a[first:first + RUN], RUN
+        while low + step < len(b) and b[low + step - 1] < values[-1]:
             step *= 2
-        low = bisect_left(b, value, low + step // 2, min(low + step, len(b)))
-        if low == len(b):
-            break
-        if b[low] == value:
-            found.append((i, low))
-            low += 1
-    return found
+        part = b[low:low + step]
+        at = np.searchsorted(part, values)
+        hit = np.flatnonzero(at < len(part))
+        hit = hit[part[at[hit]] == values[hit]]
+        found.append((hit + first, at[hit] + low))
+        low += int(at[-1])
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
 
+class Vocabulary:
+    """The bytes of each id, and each id as text before a comma, the end of its side and the end of its group."""
 
-def groups(a: Sequence[int], b: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """(first, end in a, first, end in b) for each run of tokens between two shared ends."""
-    i = j = 0
-    for last_a, last_b in shared_ends(a, b):
-        yield i, last_a + 1, j, last_b + 1
-        i, j = last_a + 1, last_b + 1
+    def __init__(self, tokens: dict[int, bytes]):
+        self.size = max(tokens) + 1
+        self.bytes = [tokens.get(i, b"") for i in range(self.size)]
+        self.lengths = np.array([len(x) for x in self.bytes])
+        self.shown = np.array([f"{i}{end}".encode() for end in ",|;" for i in range(self.size)], dtype=object)
 
 
 class Aligner:
     """Encodes texts with a byte-level BPE file (A) and a sentencepiece file (B) and aligns the tokens."""
 
     def __init__(self, a_source: str, b_source: bytes):
-        self.a = Tokenizer.from_str(a_source)
-        self.a.encode_special_tokens = True
+        file, letters = json.loads(a_source), {ord(letter): byte for byte, letter in byte_letters().items()}
+        vocabulary = file["model"]["vocab"]
+        joined = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in file["model"]["merges"]]
+        if joined != sorted(joined):
+            raise ValueError("the ids of the byte-level BPE file must follow the order of its merges")
+        # Without the special tokens, their strings are ordinary text.
+        special = {x["content"] for x in file["added_tokens"]}
+        ranks = {token.translate(letters).encode("latin-1"): i for token, i in vocabulary.items() if token not in special}
+        self.a = tiktoken.Encoding("a", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_source)
-        letters = {ord(letter): byte for byte, letter in byte_letters().items()}
-        self.a_bytes = {i: token.translate(letters).encode("latin-1") for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.known: dict[str, tuple[bytes, bytes, bytes] | None] = {}
-
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[bytes, bytes, bytes] | None:
-        """The piece's groups as text, its links as pairs of ids, and its numbers of tokens; None if bytes are lost."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + piece.encode():
-            return None
-        shown, links = [], []
-        for i, k, j, m in groups(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))):
-            shown.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links += [x << 32 | y for x in a[i:k] for y in b[j:m]]
-        return ";".join(shown).encode(), np.array(links, dtype=np.int64).tobytes(), np.array([len(a), len(b)], dtype=np.int32).tobytes()
-
-    def align(self, texts: list[str | None]) -> list[tuple]:
-        """(tokens of A, tokens of B, groups, links, hash of the groups, pairs of ids, links of each pair) by text."""
-        rows = [_BREAK.split(text) if text else [] for text in texts]
-        new = list({piece for row in rows for piece in row} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            # Pieces are kept in the order in which they were met; what this run of texts needs is encoded again.
-            self.known = {}
-            new = list({piece for row in rows for piece in row})
-        a = self.a.encode_batch([" " + piece for piece in new], add_special_tokens=False)
-        for piece, x, y in zip(new, a, self.b.encode(new, num_threads=1), strict=True):
-            self.known[piece] = self._align(piece, x.ids, y)
-        return [self._joined([self.known[piece] for piece in row]) for row in rows]
-
-    @staticmethod
-    def _joined(parts: list) -> tuple:
-        if not parts or None in parts:
-            return 0, 0, 0, 0, "", [], []
-        shown, links, sizes = zip(*parts, strict=True)
-        text = b";".join(shown)
-        pairs, times = np.unique(np.frombuffer(b"".join(links), dtype=np.int64), return_counts=True)
-        n_a, n_b = np.frombuffer(b"".join(sizes), dtype=np.int32).reshape(-1, 2).sum(axis=0).tolist()
-        return n_a, n_b, text.count(b";") + 1, int(times.sum()), hashlib.sha256(text).hexdigest(), pairs, times
+        self.of_a = Vocabulary({i: token for token, i in ranks.items()})
+        self.of_b = Vocabulary({i: bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                                for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))})
+
+    def _encoded(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both tokenizers; none for a text whose bytes one of them changes."""
+        a = [self.a.encode_ordinary(" " + text) if text else [] for text in texts]
+        b = self.b.encode([text or "" for text in texts], num_threads=1)
+        for k, text in enumerate(texts):
+            own = (b"".join(map(vocabulary.bytes.__getitem__, ids[k])) for vocabulary, ids in ((self.of_a, a), (self.of_b, b)))
+            if not text or any(x != b" " + text.encode() for x in own):
+                a[k], b[k] = [], []
+        return a, b
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """Columns with a row for each text: tokens of A and of B, groups, links, hash of the groups, pairs, links by pair."""
+        encoded = self._encoded(texts)
+        sizes = [np.array([len(x) for x in ids]) for ids in encoded]
+        a, b = (np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=n.sum()) for ids, n in zip(encoded, sizes, strict=True))
+        # Both tokenizers keep all bytes of a text, so ends count on from text to text, and each text's end is shared.
+        last_a, last_b = shared_ends(np.cumsum(self.of_a.lengths[a]), np.cumsum(self.of_b.lengths[b]))
+        in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        text_of = np.repeat(np.arange(len(texts)), sizes[0])[last_a]
+        group = np.repeat(np.arange(len(last_a)), in_a)
+
+        partners = in_b[group]
+        first = np.cumsum(partners) - partners
+        nth = np.arange(partners.sum()) - np.repeat(first - (last_b - in_b + 1)[group], partners)
+        keys = np.repeat(text_of[group] * self.of_a.size + a, partners) * self.of_b.size + b[nth]
+        keys, times = np.unique(keys, return_counts=True)
+        row, pair = np.divmod(keys, self.of_a.size * self.of_b.size)
+        pairs = pair // self.of_b.size << 32 | pair % self.of_b.size
+        edges = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
+
+        shown = np.empty(len(a) + len(b), dtype=object)
+        end_a, end_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        end_a[last_a], end_b[last_b] = self.of_a.size, 2 * self.of_b.size
+        shown[np.arange(len(a)) + (last_b - in_b + 1)[group]] = self.of_a.shown[a + end_a]
+        shown[np.arange(len(b)) + np.repeat(last_a + 1, in_b)] = self.of_b.shown[b + end_b]
+        stops = np.cumsum(sizes[0] + sizes[1]).tolist()
+        hashes = [hashlib.sha256(b"".join(shown[i:k])[:-1]).hexdigest() if i < k else "" for i, k in zip([0, *stops], stops)]
+        links = np.bincount(text_of, weights=in_a * in_b, minlength=len(texts)).astype(np.int64)
+        return [pa.array(sizes[0]), pa.array(sizes[1]), pa.array(np.bincount(text_of, minlength=len(texts))), pa.array(links), pa.array(hashes, pa.string()),
+                pa.ListArray.from_arrays(edges, pa.array(pairs)), pa.ListArray.from_arrays(edges, pa.array(times, pa.int32()))]
 
 
 _ALIGNERS: dict[int, Aligner] = {}
@@ -127,15 +143,13 @@ def _aligner(a_source: str, b_source: bytes) -> Aligner:
 
 def _aligned(a_source: str, b_source: bytes) -> Callable:
     names = [x.split()[0] for x in _ALIGNED.split(", ")]
-    kinds = [pa.int64()] * 5 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
 
     def rows(batches):
         aligner = _aligner(a_source, b_source)
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                columns = [part.column(0), *zip(*aligner.align(part.column(1).to_pylist()), strict=True)]
-                yield pa.RecordBatch.from_arrays([x if k == 0 else pa.array(x, kinds[k]) for k, x in enumerate(columns)], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *aligner.align(part.column(1).to_pylist())], names)
 
     return rows
 

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -66,19 +67,14 @@ def test_alignment_equals_brute_force(spark, random_texts, monkeypatch, frequent
     assert found == dict(enumerate(brute_alignment(texts)))
 
 
-def test_pieces_are_forgotten(monkeypatch, random_texts):
-    with open(A, encoding="utf-8") as a, open(B, "rb") as b:
-        aligner = token_alignment.Aligner(a.read(), b.read())
-    first = [x[:5] for x in aligner.align(random_texts)]
-    monkeypatch.setattr(token_alignment, "REMEMBERED_PIECES", 10)
-    assert [aligner.align([t])[0][:5] for t in random_texts] == first
-
-
-def test_shared_ends():
+def test_shared_ends(monkeypatch):
+    monkeypatch.setattr(token_alignment, "RUN", 7)
     rng = random.Random(1)
     for _ in range(300):
-        a, b = (sorted(rng.sample(range(1, 200), rng.randint(0, 150))) for _ in range(2))
-        assert token_alignment.shared_ends(a, b) == [(a.index(x), b.index(x)) for x in sorted(set(a) & set(b))]
+        a, b = (sorted(rng.sample(range(1, 200), rng.choice([0, 3, rng.randint(0, 150)]))) for _ in range(2))
+        found = token_alignment.shared_ends(np.array(a, dtype=np.int64), np.array(b, dtype=np.int64))
+        both = sorted(set(a) & set(b))
+        assert [x.tolist() for x in found] == [[a.index(x) for x in both], [b.index(x) for x in both]]
 
 
 def test_no_rows_and_repeated_rows(spark):
