@@ -66,18 +66,24 @@ def _keep_layout(spark: SparkSession, path: str, layout: str) -> None:
     out.close()
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by this module, with the layout it was written with.
-
-    A table without rows has no file to infer the columns from, so the layout is kept beside it.
-    """
+def stored_layout(spark: SparkSession, path: str) -> StructType | None:
+    """The layout that a table of this module was written with; None if there is no such table."""
     fs, hpath = _layout_file(spark, path)
     if not fs.exists(hpath):
-        return spark.read.parquet(path)
+        return None
     stream = fs.open(hpath)
     layout = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
-    return spark.read.schema(StructType.fromJson(json.loads(layout))).parquet(path)
+    return StructType.fromJson(json.loads(layout))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by this module, with the layout it was written with.
+
+    A table without rows has no file to infer the columns from, so the layout is kept beside it.
+    """
+    layout = stored_layout(spark, path)
+    return (spark.read if layout is None else spark.read.schema(layout)).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -64,23 +64,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return fold_first_last(df, keys, columns, [], order_cols)
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str],
-           update_cols: Sequence[str], order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Merge ``updates`` (with order columns) into ``target`` (without): target rows come first."""
-    o_type = updates.select(order_struct(order_cols).alias("o")).schema["o"].dataType
-    tgt = target.select(*columns, F.struct(F.lit(0).alias("tier"), F.lit(None).cast(o_type).alias("o")).alias("_ord"))
-    upd = updates.select(*columns, F.struct(F.lit(1).alias("tier"), order_struct(order_cols).alias("o")).alias("_ord"))
-    both = tgt.unionByName(upd)
-    return fold_first_last(both, keys, columns, update_cols, [F.col("_ord")])
-
-
-def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                     order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Rows of ``rows`` whose key is not in ``target`` (first in arrival order per key), ready to append."""
-    fresh = keep_first(rows, keys, columns, order_cols)
-    return fresh.join(target.select(*keys), list(keys), "left_anti")
-
-
 FIRST_ORDER = "_first_order"
 LAST_ORDER = "_last_order"
 
@@ -97,6 +80,11 @@ def merge_ordered(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
     o = order_struct(order_cols)
     upd = updates.select(*columns, o.alias(FIRST_ORDER), o.alias(LAST_ORDER))
     both = upd if target is None else target.select(*columns, FIRST_ORDER, LAST_ORDER).unionByName(upd)
+    return fold_stored(both, keys, columns, update_cols)
+
+
+def fold_stored(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], update_cols: Sequence[str]) -> DataFrame:
+    """One row per key of rows that carry the order of their values, as ``merge_ordered`` returns them."""
     others = [c for c in columns if c not in keys]
     firsts = [c for c in others if c not in update_cols]
     lasts = [c for c in others if c in update_cols]
@@ -105,7 +93,7 @@ def merge_ordered(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
         aggs.append(F.min_by(F.struct(*firsts), F.col(FIRST_ORDER)).alias("_first"))
     if lasts:
         aggs.append(F.max_by(F.struct(*lasts), F.col(LAST_ORDER)).alias("_last"))
-    g = both.groupBy(*keys).agg(*aggs)
+    g = rows.groupBy(*keys).agg(*aggs)
     out = [F.col(c) if c in keys else F.col(f"_last.{c}" if c in update_cols else f"_first.{c}").alias(c)
            for c in columns]
     return g.select(*out, FIRST_ORDER, LAST_ORDER)

@@ -2,8 +2,8 @@
 
 One call takes the newly landed rows of any of the eight kinds and
   1. quarantines rejected rows,
-  2. merges accepted rows into the stored keyed table, rewriting only the touched month
-     partitions (facts) or key buckets (middleware, gateways),
+  2. merges accepted rows into the stored keyed table: facts rewrite the touched month partitions;
+     middleware and gateways append the new rows and are folded when read (``operators.change_tables``),
   3. recomputes the three daily marts for exactly the business dates the new rows touch,
   4. appends one audit row per new source file.
 Merges compare stored arrival order with the new rows' (``operators.upsert.merge_ordered``),
@@ -19,10 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmart.operators import marts
-from railmart.operators.tables import (append_rows, key_bucket, overwrite_partitions, path_exists, read_stored,
-                                       remove_own, subfolders, touch, write_new)
-from railmart.operators.upsert import FIRST_ORDER, LAST_ORDER, merge_ordered
+from railmart.operators import change_tables, marts
+from railmart.operators.tables import (append_rows, overwrite_partitions, path_exists, read_stored, remove_own, subfolders,
+                                       touch, write_new)
+from railmart.operators.upsert import merge_ordered
 from railmart.plans import ingest
 from railmart.sources import sheets
 from railmart.sources.report_files import landed_rows, read_report_cells
@@ -37,22 +37,20 @@ FACT_KINDS = ("sales", "refund", "occupancy")
 COMPLETE, APPLIED = "_complete", "_applied"
 
 
-def _partition_col(kind: ingest.Kind) -> str:
-    return kind.partition_col or "key_bucket"
-
-
-def _with_partition(kind: ingest.Kind, df: DataFrame) -> DataFrame:
-    if kind.partition_col:
-        return df
-    return df.withColumn("key_bucket", key_bucket(*kind.keys))
-
-
 def stored_table(spark: SparkSession, store: str, kind: ingest.Kind) -> DataFrame | None:
     """The stored table of ``kind`` with its order columns, or None before the first load."""
     path = f"{store}/{TABLE_NAMES[kind.name]}"
+    if kind.partition_col is None:
+        return change_tables.read_changed(spark, path, kind.keys, kind.columns, kind.update_cols)
     return read_stored(spark, path) if path_exists(spark, path) else None
 
 
+def compact_tables(spark: SparkSession, store: str) -> list[str]:
+    """Fold the appended changes of middleware and gateways into their tables; returns the kinds that had some."""
+    return [kind.name for kind in ingest.KINDS if kind.partition_col is None and change_tables.compact(
+        spark, f"{store}/{TABLE_NAMES[kind.name]}", kind.keys, kind.columns, kind.update_cols)]
+
+
 def current_view(spark: SparkSession, store: str, kind: ingest.Kind) -> DataFrame:
     """The stored table of ``kind`` as users see it (order and bucket columns hidden)."""
     t = stored_table(spark, store, kind)
@@ -85,7 +83,7 @@ def finish_swaps(spark: SparkSession, store: str) -> None:
     Replacing a partition removes the old files before the new ones arrive, so a load stopped in between
     leaves its rows only in the staged folder.
     """
-    layouts = {TABLE_NAMES[k.name]: _partition_col(k) for k in ingest.KINDS}
+    layouts = {TABLE_NAMES[k.name]: k.partition_col for k in ingest.KINDS if k.partition_col}
     layouts |= {mart: "summary_month" for mart, _ in MART_OF.values()}
     for name, partition_col in layouts.items():
         for staging in subfolders(spark, f"{store}/_swap/{name}"):
@@ -95,16 +93,19 @@ def finish_swaps(spark: SparkSession, store: str) -> None:
 
 
 def merge_kind(spark: SparkSession, store: str, kind: ingest.Kind, accepted_rows: DataFrame) -> None:
-    """Merge accepted rows into the stored table, rewriting only touched partitions."""
-    part = _partition_col(kind)
-    new = _with_partition(kind, accepted_rows)
+    """Merge accepted rows into the stored table: months are rewritten, tables without months get a change set."""
+    part = kind.partition_col
+    if part is None:
+        folded = merge_ordered(None, accepted_rows, kind.keys, kind.columns, kind.update_cols)
+        change_tables.append_changes(folded, f"{store}/{TABLE_NAMES[kind.name]}", kind.keys)
+        return
     target = stored_table(spark, store, kind)
     if target is not None:
-        # Months of the calendar or hash buckets: a short list, which prunes the scan.
-        touched = [r[0] for r in new.select(part).distinct().collect()]
+        # Months of the calendar: a short list, which prunes the scan.
+        touched = [r[0] for r in accepted_rows.select(part).distinct().collect()]
         target = target.filter(F.col(part).isin(touched))
-    merged = merge_ordered(target, new, kind.keys, kind.columns, kind.update_cols)
-    _swap_in(spark, _with_partition(kind, merged), store, TABLE_NAMES[kind.name], part)
+    merged = merge_ordered(target, accepted_rows, kind.keys, kind.columns, kind.update_cols)
+    _swap_in(spark, merged, store, TABLE_NAMES[kind.name], part)
 
 
 def refresh_marts(spark: SparkSession, store: str, dates: DataFrame) -> None:

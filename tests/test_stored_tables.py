@@ -72,9 +72,9 @@ def test_rates_as_percentages(spark):
 
 def test_a_load_stopped_inside_a_swap_loses_no_row(spark, small, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
-    rows = spark.read.parquet(f"{small}/gw_xendit.parquet")
-    upload.ingest_new_rows(spark, store, {"pg_xendit": rows})
-    before = {tuple(r) for r in upload.current_view(spark, store, ingest.XENDIT).collect()}
+    rows = spark.read.parquet(f"{small}/ticket_refunds.parquet")
+    upload.ingest_new_rows(spark, store, {"refund": rows})
+    before = {tuple(r) for r in upload.current_view(spark, store, ingest.REFUND).collect()}
 
     def stopped(df, path, partition_col):
         # the old partitions are gone and the new ones have not arrived
@@ -84,6 +84,6 @@ def test_a_load_stopped_inside_a_swap_loses_no_row(spark, small, tmp_path, monke
     with monkeypatch.context() as m:
         m.setattr(upload, "overwrite_partitions", stopped)
         with pytest.raises(RuntimeError, match="stopped"):
-            upload.ingest_new_rows(spark, store, {"pg_xendit": rows})
-    upload.ingest_new_rows(spark, store, {"pg_xendit": rows.limit(1)})
-    assert {tuple(r) for r in upload.current_view(spark, store, ingest.XENDIT).collect()} == before
+            upload.ingest_new_rows(spark, store, {"refund": rows})
+    upload.ingest_new_rows(spark, store, {"refund": rows.limit(1)})
+    assert {tuple(r) for r in upload.current_view(spark, store, ingest.REFUND).collect()} == before
