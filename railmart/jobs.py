@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
-from railmart.plans import (audits, backfill, dashboard, ingest, legacy_views, maintenance, recon, resolution, upload,
-                            upload_files, verify)
+from railmart.plans import (audits, backfill, dashboard, ingest, legacy_views, maintenance, recon, releases, resolution,
+                            upload, upload_files, verify)
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
 from railmart.sources import sheets
@@ -565,7 +565,7 @@ def archive_old_months(spark: SparkSession, folder: str, cutoff: str = "2025-01"
     tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales_v1", "purchase_month")
     moved = maintenance.archive_months(spark, f"{store}/sales_v1", f"{store}/sales_archive", f"{store}/sales_v2",
                                        "purchase_month", "after_tax_price", cutoff)
-    maintenance.point_name(spark, "sales_live", f"{store}/sales_v2")
+    releases.set_tables(spark, f"{store}/names", {"sales": (f"{store}/sales_v2", "live"), "sales_archive": (f"{store}/sales_archive", "archive")})
     return moved.select("purchase_month", "archived_rows", "archived_net")
 
 
@@ -574,12 +574,39 @@ def switch_live_table(spark: SparkSession, folder: str) -> DataFrame:
     store = run_folder(spark, "switch")
     tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales_old", "purchase_month")
     tables.write_new(backfill_sales_table(spark, folder), f"{store}/sales_new", "purchase_month")
-    maintenance.switch_versions(spark, "live", "legacy", f"{store}/sales_new", f"{store}/sales_old")
-    live = spark.table("live").agg(F.count(F.lit(1)).alias("row_count"))
-    legacy = spark.table("legacy").agg(F.count(F.lit(1)).alias("row_count"))
-    return (live.select(F.lit("live").alias("table_name"), F.lit("new").alias("version"), "row_count")
-            .unionByName(legacy.select(F.lit("legacy").alias("table_name"), F.lit("old").alias("version"),
-                                       "row_count")))
+    names = f"{store}/names"
+    releases.set_tables(spark, names, {"live": (f"{store}/sales_old", "old"), "live_p": (f"{store}/sales_new", "new")})
+    releases.switch_names(spark, names, {"live": "live_p", "legacy": "live", "live_p": None})
+    amounts = dict.fromkeys(("live", "legacy"), "after_tax_price")
+    return releases.live_summary(spark, names, amounts).select("table_name", "version", "row_count")
+
+
+def atomic_version_switch(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rebuilt sales and refund tables together and roll back, as a second session sees each stage."""
+    store = run_folder(spark, "release")
+    refunds = backfill.backfill_refunds(read_landing(spark, folder, "ticket_refunds"))
+    for name, month, old, new in (("sales", "purchase_month", ingest.current_sales(spark, folder), backfill_sales_table(spark, folder)),
+                                  ("refund", "refund_month", ingest.current_refunds(spark, folder), refunds)):
+        tables.write_new(old, f"{store}/{name}-old", month)
+        tables.write_new(new, f"{store}/{name}-new", month)
+    names, other = f"{store}/names", spark.newSession()
+    releases.set_tables(spark, names, {f"{n}{end}": (f"{store}/{n}-{v}", v) for n in ("sales", "refund") for end, v in (("", "old"), ("_p", "new"))})
+    amounts = {f"{n}{end}": column for n, column in (("sales", "after_tax_price"), ("refund", "actual_refund_amount"))
+               for end in ("", "_p", "_legacy")}
+
+    def seen(stage: str) -> str:
+        """The second session reads every name now and writes down what it finds."""
+        path = f"{store}/seen/{stage}"
+        releases.live_summary(other, names, amounts).select(F.lit(stage).alias("stage"), "*").write.parquet(path)
+        return path
+
+    stages = [seen("before")]
+    releases.switch_names(spark, names, {
+        "sales": "sales_p", "refund": "refund_p", "sales_legacy": "sales", "refund_legacy": "refund", "sales_p": None, "refund_p": None})
+    stages.append(seen("switched"))
+    releases.roll_back(spark, names)
+    stages.append(seen("rolled_back"))
+    return spark.read.parquet(*stages)
 
 
 def add_column_with_default(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Table lifecycle: single-month reload, archiving old months, version switch with rollback,
-schema evolution and the schema contract check.
+"""Table lifecycle: single-month reload, sync of a copy, archiving old months, schema evolution and
+the schema contract check.
 
-Live names are session views over versioned folders: a switch or rollback replaces the
-view definition in one step, so readers see either the old or the new version, never a
-mix. Folders are never deleted by these jobs; dropping months from the live table writes
-a new version without them and re-points the name.
+Folders are never deleted by these jobs; dropping months from the live table writes a new version
+without them, and ``plans.releases`` makes the live name read it.
 """
 
 from __future__ import annotations
@@ -17,11 +15,6 @@ from railmart.schemas import DECLARED_LANDING_SCHEMAS, declared_columns
 from railmart.sources.landing import table_path
 
 
-def point_name(spark: SparkSession, name: str, path: str) -> None:
-    """Make ``name`` read the table at ``path`` (atomic view replacement)."""
-    read_stored(spark, path).createOrReplaceTempView(name)
-
-
 def reload_month(spark: SparkSession, live_path: str, month_rows: DataFrame, month_col: str, month: str) -> None:
     """Replace partition ``month`` of the table at ``live_path`` with ``month_rows``; others untouched."""
     rows = month_rows.filter(F.col(month_col) == month)
@@ -69,18 +62,6 @@ def archive_months(spark: SparkSession, live_path: str, archive_path: str, new_l
     return dst.select(F.col(month_col).alias(month_col), "archived_rows", "archived_net")
 
 
-def switch_versions(spark: SparkSession, live: str, legacy: str, new_path: str, old_path: str) -> None:
-    """'live' reads the new version and 'legacy' the old one."""
-    point_name(spark, legacy, old_path)
-    point_name(spark, live, new_path)
-
-
-def rollback_versions(spark: SparkSession, live: str, legacy: str, new_path: str, old_path: str) -> None:
-    """Swap the names back: 'live' reads the old version again, 'legacy' the new one."""
-    point_name(spark, live, old_path)
-    point_name(spark, legacy, new_path)
-
-
 def read_evolving(spark: SparkSession, path: str, defaults: dict[str, object]) -> DataFrame:
     """Read files written before and after columns were added; fill the added columns' defaults."""
     df = spark.read.option("mergeSchema", "true").parquet(path)
