@@ -269,41 +269,45 @@ def recon_item_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Finance export of the default run: the CSV file is written, its 23 text fields returned."""
-    rows = recon_items_store.export_rows(recon_items(spark, folder))
-    recon_items_store.write_export(spark, rows, run_folder(spark, "recon-export") + "/items_csv")
+    store = run_folder(spark, "recon-export")
+    tables.write_new(recon_items_store.export_rows(recon_items(spark, folder)), f"{store}/rows")
+    rows = tables.read_stored(spark, f"{store}/rows")
+    recon_items_store.write_export(spark, rows, f"{store}/items_csv")
     return rows
 
 
-def _monthly_batches(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
+def export_dispute_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Close every month, then write a CSV file per provider with all disputed items and their decisions."""
+    store = _closed_months(spark, folder)
+    disputed = recon_items_store.visible_items(spark, store).filter(F.col("recon_status").startswith("DISPUTE"))
+    rows = recon_items_store.export_rows(disputed, keep=(F.col("period_start").alias("start_date"),))
+    tables.write_new(rows, f"{store}/disputed")
+    rows = tables.read_stored(spark, f"{store}/disputed")
+    recon_items_store.write_provider_exports(rows, f"{store}/dispute_files")
+    return rows
+
+
+def _batches_of_year(spark: SparkSession, folder: str, year: int = 2026) -> str:
+    """Reconcile each month of ``year`` and store a batch for it, also where nothing happened."""
+    store = run_folder(spark, "monthly-batches")
+    months = [(dt.date(year, m, 1), dt.date(year + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)) for m in range(1, 13)]
     items = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder),
-                                   _settlements(spark, folder), dt.date(year, 1, 1), dt.date(year, 12, 31))
-    return items
+                                   _settlements(spark, folder), months[0][0], months[-1][1])
+    recon_items_store.close_months(spark, store, items, periods=months)
+    return store
 
 
 def recent_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most recent of the monthly 2026 batches (created in month order), newest first."""
-    items = _monthly_batches(spark, folder)
-    per = items.groupBy("period_start", "period_end").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(F.col("recon_status") == "MATCH_CLEAN").alias("total_matched_clean"))
-    calendar = spark.range(1, 13).select(F.make_date(F.lit(2026), F.col("id").cast("int"), F.lit(1)).alias("p"))
-    batches = calendar.join(per, calendar.p == per.period_start, "left").select(
-        F.col("p").alias("start_date"), F.last_day("p").alias("end_date"),
-        F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"),
-        F.coalesce("total_matched_clean", F.lit(0)).cast("bigint").alias("total_matched_clean"),
-        F.lit("COMPLETED").alias("status"))
-    return batches.orderBy(F.col("start_date").desc()).limit(10)
+    """The ten most recent stored batches, newest first, after reconciling each month of 2026."""
+    return recon_items_store.newest_batches(spark, _batches_of_year(spark, folder)).select(
+        "start_date", "end_date", F.col("total_refs").alias("total_transactions"), F.col("match_clean").alias("total_matched_clean"), "status")
 
 
 def latest_batch_summary(spark: SparkSession, folder: str, day: str = "2026-08-15") -> DataFrame:
-    """Totals of the latest completed monthly batch whose period contains ``day``."""
-    d = F.lit(day).cast("date")
-    items = _monthly_batches(spark, folder).filter((F.col("period_start") <= d) & (F.col("period_end") >= d))
-    totals = recon.batch_totals(items)
-    start = F.trunc(d, "month")
-    return totals.select(start.alias("start_date"), F.last_day(start).alias("end_date"), "total_refs", "match_clean",
-                         "match_pending", "dispute_amount_mismatch", "dispute_unsettled", "dispute_orphan_paid",
-                         "mw_orphan", "sum_hrts", "sum_pg_gross").filter(F.year(d) == 2026)
+    """Totals of the latest completed batch whose period contains ``day``, from the stored batches."""
+    batch = recon_items_store.latest_batch(spark, _batches_of_year(spark, folder), dt.date.fromisoformat(day))
+    return batch.select("start_date", "end_date", "total_refs", "match_clean", "match_pending", "dispute_amount_mismatch",
+                        "dispute_unsettled", "dispute_orphan_paid", "mw_orphan", "sum_hrts", "sum_pg_gross")
 
 
 def resolution_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,13 +324,18 @@ def recon_resolution_join(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.dispute_worklist(recon_items(spark, folder), read_landing(spark, folder, "dispute_resolutions"))
 
 
-def close_reconciliation_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Month-end close: every month reconciled and stored with its decisions; returns what is settled and open."""
+def _closed_months(spark: SparkSession, folder: str) -> str:
+    """Reconcile every month and store it with its decisions."""
     store = run_folder(spark, "month-close")
     items = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder),
                                    _settlements(spark, folder))
     recon_items_store.close_months(spark, store, items, read_landing(spark, folder, "dispute_resolutions"))
-    return recon_items_store.closing_report(recon_items_store.visible_items(spark, store))
+    return store
+
+
+def close_reconciliation_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end close: every month reconciled and stored with its decisions; returns what is settled and open."""
+    return recon_items_store.closing_report(recon_items_store.visible_items(spark, _closed_months(spark, folder)))
 
 
 def find_double_settlements(spark: SparkSession, folder: str) -> DataFrame:

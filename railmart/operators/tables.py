@@ -47,9 +47,12 @@ def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> Non
     _keep_layout(df.sparkSession, path, df.schema.json())
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Add rows to an unpartitioned table, which is made if it isn't there."""
-    df.write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Add rows to a table, which is made if it isn't there."""
+    w = df.write.mode("append")
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.parquet(path)
     _keep_layout(df.sparkSession, path, df.schema.json())
 
 

@@ -1,20 +1,25 @@
 """Reconciliation batches on storage, and the views finance staff use on their items.
 
-A run writes its items first (partitioned by ``batch_no``) and appends the batch record
-last, so readers, who only see items of batches with a record, never see a half-written
-batch. Listing, search, export and detail are plain filters and sorts over the items.
+A run reconciles one or more periods and stores a batch for each. It logs that it is RUNNING, writes its items
+(partitioned by ``batch_no``) and batch records, and then logs COMPLETED, or FAILED with the error. Readers
+only see batches of completed runs, so a run that fails or dies leaves the batches before it in place. Listing,
+search, export and detail are plain filters and sorts over the items.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railmart.operators.tables import append_rows, path_exists, read_stored
 from railmart.plans import recon
 from railmart.plans.resolution import latest_per_reference
 
+RUNS_TABLE = "reconciliation_runs"
 ITEMS_TABLE = "reconciliation_items"
 BATCHES_TABLE = "reconciliation_batches"
 
@@ -34,44 +39,91 @@ EXPORT_COLUMNS = ["golden_reference_id", "recon_status", "date", "provider", "ch
                   "pg_status", "variance_amount", "resolution_status", "resolution_notes"]
 
 
+RUNNING, COMPLETED, FAILED = "RUNNING", "COMPLETED", "FAILED"
+RUN_LAYOUT = "run_no string, status string, error string, logged_at timestamp"
+BATCH_LAYOUT = ("batch_no string, start_date date, end_date date, total_refs long, match_clean long, match_pending long, "
+                "dispute_amount_mismatch long, dispute_unsettled long, dispute_orphan_paid long, mw_orphan long, "
+                "sum_hrts decimal(24,2), sum_mw decimal(24,2), sum_pg_gross decimal(24,2), sum_pg_net decimal(24,2), "
+                "sum_fee decimal(24,2), sum_abs_variance decimal(24,2), run_no string, provider_filter string, "
+                "created_at timestamp_ntz, completed_at timestamp")
+
+
+def _stored(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    return read_stored(spark, path) if path_exists(spark, path) else spark.createDataFrame([], layout)
+
+
+def _log_state(spark: SparkSession, store: str, run_no: str, state: str, error: str | None = None) -> None:
+    row = spark.createDataFrame([(run_no, state, error)], "run_no string, status string, error string")
+    append_rows(row.withColumn("logged_at", F.current_timestamp()), f"{store}/{RUNS_TABLE}")
+
+
+@contextmanager
+def logged_run(spark: SparkSession, store: str, run_no: str) -> Iterator[None]:
+    """Log that a run has started and how it ended."""
+    _log_state(spark, store, run_no, RUNNING)
+    try:
+        yield
+    except BaseException as error:
+        _log_state(spark, store, run_no, FAILED, f"{type(error).__name__}: {error}"[:1000])
+        raise
+    _log_state(spark, store, run_no, COMPLETED)
+
+
+def run_states(spark: SparkSession, store: str) -> DataFrame:
+    """The state of every run: run_no, status, error and when it was logged. A run that died stays RUNNING."""
+    ended = F.col("status") != RUNNING
+    last = F.max_by(F.struct("status", "error", "logged_at"), ended)
+    return _stored(spark, f"{store}/{RUNS_TABLE}", RUN_LAYOUT).groupBy("run_no").agg(last.alias("s")).select("run_no", "s.*")
+
+
+def store_batches(spark: SparkSession, store: str, run_no: str, items: DataFrame, events: DataFrame | None = None,
+                  periods: list[tuple[dt.date, dt.date]] | None = None, provider: str | None = None,
+                  run_time: dt.datetime | None = None) -> None:
+    """Store one batch per period of ``items``, which carry ``period_start`` and ``period_end``.
+
+    Items get the latest decision on their reference from ``events``. A period of ``periods`` without items gets
+    a batch with zero totals; if ``periods`` is None, only those with items do.
+    """
+    if events is None:
+        events = spark.createDataFrame([], "resolution_id long, batch_no string, golden_reference string, resolution_status string, "
+                                           "resolution_notes string, resolved_by string, resolved_at timestamp_ntz")
+    one = periods is not None and len(periods) == 1
+    number = F.lit(run_no) if one else F.concat(F.lit(f"{run_no}-"), F.date_format("period_start", "yyyyMM"))
+    with logged_run(spark, store, run_no):
+        decisions = latest_per_reference(events).drop("resolved_in_batch", "events")
+        decided = items.drop("resolution_status", "batch_no").join(decisions, "golden_reference", "left").select("*", number.alias("batch_no"))
+        decided = decided.withColumn("resolution_status", F.coalesce("resolution_status", F.lit("UNRESOLVED")))
+        append_rows(decided.hint("rebalance", "batch_no"), f"{store}/{ITEMS_TABLE}", "batch_no")
+        written = read_stored(spark, f"{store}/{ITEMS_TABLE}").filter(F.col("batch_no").startswith(run_no))
+        totals = recon.batch_totals(written, "batch_no", "period_start", "period_end")
+        if periods is not None:
+            wanted = spark.createDataFrame(periods, "period_start date, period_end date").select(number.alias("batch_no"), "*")
+            counts = [c for c in totals.columns if c not in wanted.columns]
+            totals = wanted.join(totals.drop("period_start", "period_end"), "batch_no", "left").fillna(0, counts)
+        records = totals.withColumnsRenamed({"period_start": "start_date", "period_end": "end_date"}).withColumns({
+            "run_no": F.lit(run_no), "provider_filter": F.lit(provider or "ALL"),
+            "created_at": F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz"), "completed_at": F.current_timestamp()})
+        append_rows(records, f"{store}/{BATCHES_TABLE}")
+
+
 def run_batch(spark: SparkSession, store: str, sales: DataFrame, middleware: DataFrame, settlements: DataFrame,
               lo: dt.date = recon.DEFAULT_FROM, hi: dt.date = recon.DEFAULT_TO, provider: str | None = None,
-              run_time: dt.datetime | None = None) -> str:
-    """Run one reconciliation, write its items, then append its COMPLETED batch record; returns batch_no."""
+              run_time: dt.datetime | None = None, events: DataFrame | None = None) -> str:
+    """Reconcile one period and store it as a batch; returns its number."""
     run_time = run_time or dt.datetime.now()
     batch_no = recon.batch_number(run_time, salt=f"{lo}|{hi}|{provider}")
     items = recon.reconcile(sales, middleware, settlements, lo, hi, provider, batch_no)
-    items.write.mode("append").partitionBy("batch_no").parquet(f"{store}/{ITEMS_TABLE}")
-    written = spark.read.parquet(f"{store}/{ITEMS_TABLE}").filter(F.col("batch_no") == batch_no)
-    record = recon.batch_totals(written).select(
-        F.lit(batch_no).alias("batch_no"), F.lit(lo).alias("start_date"), F.lit(hi).alias("end_date"),
-        F.lit((provider or "ALL")).alias("provider_filter"), F.lit("COMPLETED").alias("status"),
-        F.lit(run_time).cast("timestamp_ntz").alias("created_at"), F.current_timestamp().alias("completed_at"), "*")
-    record.write.mode("append").parquet(f"{store}/{BATCHES_TABLE}")
+    items = items.withColumns({"period_start": F.lit(lo), "period_end": F.lit(hi)})
+    store_batches(spark, store, batch_no, items, events, [(lo, hi)], provider, run_time)
     return batch_no
 
 
-def close_months(spark: SparkSession, store: str, items: DataFrame, events: DataFrame,
-                 run_time: dt.datetime | None = None) -> str:
-    """Store one batch per month of ``items`` with the latest decision on every reference; returns the run's number.
-
-    ``items`` comes from ``recon.reconcile_months``. The batch records are appended after all items are
-    written, so a run that fails leaves no visible batch.
-    """
+def close_months(spark: SparkSession, store: str, items: DataFrame, events: DataFrame | None = None,
+                 run_time: dt.datetime | None = None, periods: list[tuple[dt.date, dt.date]] | None = None) -> str:
+    """Store one batch per month of ``items`` from ``recon.reconcile_months``; returns the run's number."""
     run_time = run_time or dt.datetime.now()
     run_no = recon.batch_number(run_time, salt="months")
-    decisions = latest_per_reference(events).drop("resolved_in_batch", "events")
-    decided = items.drop("resolution_status", "batch_no").join(decisions, "golden_reference", "left").select(
-        "*", F.concat(F.lit(f"{run_no}-"), F.date_format("period_start", "yyyyMM")).alias("batch_no"))
-    decided = decided.withColumn("resolution_status", F.coalesce("resolution_status", F.lit("UNRESOLVED")))
-    decided.hint("rebalance", "batch_no").write.mode("append").partitionBy("batch_no").parquet(f"{store}/{ITEMS_TABLE}")
-    written = spark.read.schema(decided.schema).parquet(f"{store}/{ITEMS_TABLE}").filter(
-        F.col("batch_no").startswith(f"{run_no}-"))
-    records = recon.batch_totals(written, "batch_no", "period_start", "period_end").withColumnsRenamed(
-        {"period_start": "start_date", "period_end": "end_date"}).withColumns({
-            "provider_filter": F.lit("ALL"), "status": F.lit("COMPLETED"),
-            "created_at": F.lit(run_time).cast("timestamp_ntz"), "completed_at": F.current_timestamp()})
-    records.write.mode("append").parquet(f"{store}/{BATCHES_TABLE}")
+    store_batches(spark, store, run_no, items, events, periods, None, run_time)
     return run_no
 
 
@@ -89,15 +141,34 @@ def closing_report(items: DataFrame) -> DataFrame:
 
 
 def completed_batches(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/{BATCHES_TABLE}").filter(F.col("status") == "COMPLETED")
+    """Batch records of completed runs, with their status; none before the first run."""
+    done = run_states(spark, store).filter(F.col("status") == COMPLETED).select("run_no", "status")
+    return _stored(spark, f"{store}/{BATCHES_TABLE}", BATCH_LAYOUT).join(done, "run_no")
+
+
+def newest_batches(spark: SparkSession, store: str, most: int = 10) -> DataFrame:
+    """The ``most`` batches created last, newest first; of one run, the latest period comes first."""
+    return completed_batches(spark, store).orderBy(F.col("created_at").desc(), F.col("start_date").desc()).limit(most)
+
+
+def latest_batch(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
+    """The batch created last whose period contains ``day``; no row if none does."""
+    holding = completed_batches(spark, store).filter(F.lit(day).between(F.col("start_date"), F.col("end_date")))
+    return holding.orderBy(F.col("created_at").desc(), F.col("start_date").desc()).limit(1)
+
+
+def latest_per_period(spark: SparkSession, store: str) -> DataFrame:
+    """batch_no of the batch created last for each period."""
+    return completed_batches(spark, store).groupBy("start_date", "end_date", "provider_filter").agg(
+        F.max_by("batch_no", F.struct("created_at", "batch_no")).alias("batch_no")).select("batch_no")
 
 
 def visible_items(spark: SparkSession, store: str, batch_no: str | None = None) -> DataFrame:
-    """Items of completed batches only (items of a failed run have no record and stay hidden)."""
-    items = spark.read.parquet(f"{store}/{ITEMS_TABLE}")
+    """Items of completed runs only; without ``batch_no``, of each period's latest batch."""
+    items = read_stored(spark, f"{store}/{ITEMS_TABLE}")
     if batch_no is not None:
-        items = items.filter(F.col("batch_no") == batch_no)
-    return items.join(completed_batches(spark, store).select("batch_no"), "batch_no", "left_semi")
+        return items.filter(F.col("batch_no") == batch_no).join(completed_batches(spark, store).select("batch_no"), "batch_no", "left_semi")
+    return items.join(latest_per_period(spark, store), "batch_no", "left_semi")
 
 
 def filter_items(items: DataFrame, recon_status: str | None = None, provider: str | None = "ALL",
@@ -182,11 +253,12 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
-def export_rows(items: DataFrame, notes: DataFrame | None = None) -> DataFrame:
-    """Items as the 23 text fields of the finance export, ordered by golden reference."""
-    if notes is not None:
-        items = items.join(notes.select("golden_reference", "resolution_notes"), "golden_reference", "left")
-    else:
+def export_rows(items: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """``keep`` and the 23 text fields of the finance export for every item, ordered by golden reference.
+
+    Stored items carry the decision and notes of their reference; items without notes have ''.
+    """
+    if "resolution_notes" not in items.columns:
         items = items.withColumn("resolution_notes", F.lit(None).cast("string"))
     t = _text
     fields = [t("golden_reference"), t("recon_status"), F.coalesce(F.date_format("transaction_date", "yyyy-MM-dd"),
@@ -196,7 +268,7 @@ def export_rows(items: DataFrame, notes: DataFrame | None = None) -> DataFrame:
               _amount("mw_settlement_amount"), _flag("has_pg"), t("pg_trx_id"), _amount("pg_gross_amount"),
               _amount("pg_fee_amount"), _amount("pg_net_amount"), t("pg_settlement_status"),
               _amount("amount_variance"), t("resolution_status"), t("resolution_notes")]
-    return items.select(*[f.alias(n) for f, n in zip(fields, EXPORT_COLUMNS)]).orderBy("golden_reference_id")
+    return items.select(*keep, *[f.alias(n) for f, n in zip(fields, EXPORT_COLUMNS, strict=True)]).orderBy("golden_reference_id")
 
 
 # Export fields written without quotes (flags and amounts); all other fields are quoted.
@@ -220,3 +292,17 @@ def write_export(spark: SparkSession, rows: DataFrame, path: str) -> None:
     body = rows.select(F.lit(1).alias("k"), csv_line(rows).alias("line"), F.col("golden_reference_id").alias("ref"))
     (header.unionByName(body).orderBy("k", "ref").coalesce(1).select("line")
      .write.mode("overwrite").option("lineSep", "\r\n").text(path))
+
+
+def write_provider_exports(rows: DataFrame, path: str) -> None:
+    """Write one CSV file per provider under ``path``, in order of start_date and reference.
+
+    A provider's file is sorted and streamed by one task, which needs no more memory for more records.
+    """
+    header = rows.select("provider").distinct().select("provider", F.lit(",".join(EXPORT_LABELS)).alias("line"), F.lit(None).cast("date").alias("month"),
+                                                       F.lit("").alias("ref"))
+    body = rows.select("provider", csv_line(rows).alias("line"), F.col("start_date").alias("month"), F.col("golden_reference_id").alias("ref"))
+    # A value's own folder name may not tell "a" from "A" on every storage, so the folder is named by its code points.
+    named = header.unionByName(body).withColumn("file", F.hex("provider"))
+    (named.repartition("file").sortWithinPartitions("file", F.col("month").asc_nulls_first(), "ref").select("file", "line")
+     .write.partitionBy("file").option("lineSep", "\r\n").text(path))

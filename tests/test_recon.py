@@ -76,7 +76,7 @@ def test_monthly_runs_equal_separate_runs(spark, medium):
     sales = jobs.ingest.current_sales(spark, medium)
     mw = jobs.ingest.current_middleware(spark, medium)
     pg = jobs._settlements(spark, medium)
-    months = recon.reconcile_months(sales, mw, pg, 2026).filter(F.col("period_start") == dt.date(2026, 2, 1))
+    months = recon.reconcile_months(sales, mw, pg, dt.date(2026, 1, 1), dt.date(2026, 12, 31)).filter(F.col("period_start") == dt.date(2026, 2, 1))
     single = recon.reconcile(sales, mw, pg, dt.date(2026, 2, 1), dt.date(2026, 2, 28), batch_no="X")
     cols = [c for c in recon.ITEM_COLUMNS if c != "batch_no"]
     assert sorted(map(tuple, months.select(*cols).collect())) == sorted(map(tuple, single.select(*cols).collect()))
