@@ -503,7 +503,7 @@ def backfill_sales_history(spark: SparkSession, folder: str) -> DataFrame:
     table = backfill.run_sliced_backfill(
         spark, backfill.staged_sales(read_landing(spark, folder, "ticket_sales")), "purchase_month",
         backfill.fold_staged_sales, f"{work}/sales", marts.sales_mart, f"{work}/sales_mart", work, 1)
-    verify.check_fact_against_mart(table, "purchase_date", "after_tax_price", spark.read.parquet(f"{work}/sales_mart"),
+    verify.check_fact_against_mart(table, "purchase_date", "after_tax_price", tables.read_stored(spark, f"{work}/sales_mart"),
                                    "total_tickets", "total_net_amount")
     return table.select(*ingest.SALES.columns)
 
@@ -515,7 +515,7 @@ def backfill_refund_history(spark: SparkSession, folder: str) -> DataFrame:
     table = backfill.run_sliced_backfill(
         spark, backfill.staged_refunds(read_landing(spark, folder, "ticket_refunds")), "refund_month",
         backfill.fold_staged_refunds, f"{work}/refund", marts.refund_mart, f"{work}/refund_mart", work, 6)
-    verify.check_fact_against_mart(table, "refund_date", "refund_amount", spark.read.parquet(f"{work}/refund_mart"),
+    verify.check_fact_against_mart(table, "refund_date", "refund_amount", tables.read_stored(spark, f"{work}/refund_mart"),
                                    "total_refund_tickets", "total_refund_amount")
     return table.select(*ingest.REFUND.columns)
 
@@ -527,7 +527,7 @@ def backfill_occupancy_history(spark: SparkSession, folder: str) -> DataFrame:
         spark, backfill.staged_occupancy(read_landing(spark, folder, "train_occupancy")), "train_month",
         backfill.fold_staged_occupancy, f"{work}/occupancy", marts.occupancy_mart, f"{work}/occupancy_mart",
         work, 12)
-    verify.check_fact_against_mart(table, "train_date", "total_fare", spark.read.parquet(f"{work}/occupancy_mart"),
+    verify.check_fact_against_mart(table, "train_date", "total_fare", tables.read_stored(spark, f"{work}/occupancy_mart"),
                                    None, "total_fare")
     return table.select(*ingest.OCCUPANCY.columns)
 
@@ -565,7 +565,7 @@ def reload_single_month(spark: SparkSession, folder: str, month: str = "2025-06"
     tables.write_new(ingest.current_sales(spark, folder), f"{store}/sales", "purchase_month")
     staged = backfill.backfill_sales(read_landing(spark, folder, "ticket_sales"), months=[month])
     maintenance.reload_month(spark, f"{store}/sales", staged, "purchase_month", month)
-    return spark.read.parquet(f"{store}/sales").select(*ingest.SALES.columns)
+    return tables.read_stored(spark, f"{store}/sales").select(*ingest.SALES.columns)
 
 
 def archive_old_months(spark: SparkSession, folder: str, cutoff: str = "2025-01") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date, parse_slash_timestamp
 from railmart.operators.marts import with_summary_month
-from railmart.operators.tables import overwrite_partitions, path_exists, touch
+from railmart.operators.tables import overwrite_partitions, path_exists, read_stored, touch
 from railmart.operators.upsert import ARRIVAL_ORDER, fold_first_last, keep_first, keep_latest
 from railmart.plans.ingest import (OCCUPANCY, PARTITION_FIRST_DAY, PARTITION_LAST_DAY, REFUND, SALES,
                                    normalise_rate)
@@ -184,8 +184,8 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
     """
     stage_path = f"{work}/staged"
     if not path_exists(spark, f"{stage_path}/_SUCCESS"):
-        staged.hint("rebalance", month_col).write.mode("overwrite").partitionBy(month_col).parquet(stage_path)
-    stage = spark.read.parquet(stage_path)
+        overwrite_partitions(staged, stage_path, month_col)
+    stage = read_stored(spark, stage_path)
     months = sorted(r[0] for r in stage.select(month_col).distinct().collect())
     for part in month_slices(months, months_per_slice):
         if not set(part) & set(months):
@@ -199,7 +199,10 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
                    .parquet(*[f"{table_path}/{month_col}={m}" for m in present]))
         overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month")
         touch(spark, marker)
-    return spark.read.parquet(table_path)
+    if not months:
+        overwrite_partitions(fold(stage), table_path, month_col)
+        overwrite_partitions(with_summary_month(mart_build(read_stored(spark, table_path))), mart_path, "summary_month")
+    return read_stored(spark, table_path)
 
 
 def delta_actions(source: DataFrame, copy: DataFrame, keys: tuple[str, ...], month_col: str,
@@ -244,9 +247,8 @@ def insert_if_absent_in_slices(spark: SparkSession, staged: DataFrame, target_pa
     """
     stage_path = f"{work}/staged"
     if not path_exists(spark, f"{stage_path}/_SUCCESS"):
-        staged.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month") \
-            .parquet(stage_path)
-    stage = spark.read.parquet(stage_path)
+        overwrite_partitions(staged, stage_path, "purchase_month")
+    stage = read_stored(spark, stage_path)
     keys = list(SALES.keys)
     schema = keep_first(stage, SALES.keys, SALES.columns, list(ARRIVAL_ORDER)).schema
     for in_slice in slice_of_month("purchase_month", INSERT_SLICES):

@@ -340,17 +340,28 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return out.dropDuplicates(["table_name", "source_file", "row_no"])
 
 
-def file_audit(kind: Kind, rows: DataFrame) -> DataFrame:
-    """One audit row per source file of prepared ``rows`` of ``kind``."""
-    distinct = rows.dropDuplicates(["source_file", "row_no"])
-    bdate = F.to_date(F.col(kind.business_date))
-    ok = F.col("reject_reason").isNull()
+def _audited(kind: Kind, rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """source_file, file_time, row_no, ok and business day ``d`` of each prepared row, repeats included.
+
+    Every landed file is there: a log file with only a header or blank lines has one entry without a row number.
+    """
+    audited = rows.select("source_file", "file_time", F.col("row_no").cast("long").alias("row_no"),
+                          F.col("reject_reason").isNull().alias("ok"), F.to_date(F.col(kind.business_date)).alias("d"))
+    if kind is not MIDDLEWARE:
+        return audited
+    files = raw.groupBy("source_file").agg(F.min("file_time").alias("file_time"))
+    return audited.unionByName(files.withColumn("ok", F.lit(False)), allowMissingColumns=True)
+
+
+def file_audit(kind: Kind, rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """One audit row per source file of the landed rows ``raw``, which ``rows`` are when prepared."""
+    distinct = _audited(kind, rows, raw).dropDuplicates(["source_file", "row_no"])
     return distinct.groupBy("source_file").agg(
         F.min("file_time").alias("file_time"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(ok).alias("rows_accepted"),
-        F.count_if(~ok).alias("rows_rejected"),
-        F.min(F.when(ok, bdate)).alias("first_affected_date"),
+        F.count("row_no").alias("rows_read"),
+        F.count_if("ok").alias("rows_accepted"),
+        F.count_if(~F.col("ok") & F.col("row_no").isNotNull()).alias("rows_rejected"),
+        F.min(F.when(F.col("ok"), F.col("d"))).alias("first_affected_date"),
     ).select("source_file", "file_time", F.lit(kind.name).alias("source_type"),
              F.lit(kind.provider).cast("string").alias("provider"), "rows_read", "rows_accepted", "rows_rejected",
              "first_affected_date")
@@ -358,7 +369,10 @@ def file_audit(kind: Kind, rows: DataFrame) -> DataFrame:
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest audit log over all eight landed tables: one row per source file."""
-    parts = [file_audit(kind, prepared(spark, folder, kind)) for kind in KINDS]
+    parts = []
+    for kind in KINDS:
+        raw = read_landing(spark, folder, kind.table)
+        parts.append(file_audit(kind, PREPARE[kind.name](raw), raw))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -366,16 +380,13 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per report kind: files, accepted rows and distinct business dates of accepted rows."""
-    per_type = audit_log(spark, folder).groupBy("source_type").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("rows_accepted").alias("rows_accepted"))
-    dated = None
+    """Per report kind: files, accepted rows and distinct business dates of accepted rows, in one pass over the rows."""
+    every = None
     for kind in KINDS:
-        d = accepted(prepared(spark, folder, kind)).select(
-            F.lit(kind.name).alias("source_type"), F.to_date(F.col(kind.business_date)).alias("d"))
-        dated = d if dated is None else dated.unionByName(d)
-    dates = dated.filter(F.col("d").isNotNull()).groupBy("source_type").agg(
-        F.count_distinct("d").alias("affected_dates"))
-    return (per_type.join(dates, "source_type", "left")
-            .select("source_type", "files", F.col("rows_accepted").cast("bigint"),
-                    F.coalesce("affected_dates", F.lit(0)).cast("bigint").alias("affected_dates")))
+        raw = read_landing(spark, folder, kind.table)
+        rows = _audited(kind, PREPARE[kind.name](raw), raw).select(F.lit(kind.name).alias("source_type"), "*")
+        every = rows if every is None else every.unionByName(rows)
+    accepted_row = F.when(F.col("ok"), F.struct("source_file", "row_no"))
+    return every.groupBy("source_type").agg(
+        F.count_distinct("source_file").alias("files"), F.count_distinct(accepted_row).alias("rows_accepted"),
+        F.count_distinct(F.when(F.col("ok"), F.col("d"))).alias("affected_dates"))

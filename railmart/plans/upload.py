@@ -162,7 +162,7 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
         if name in FACT_KINDS:
             d = ok.select(F.to_date(F.col(kind.business_date)).alias("d"))
             dates = d if dates is None else dates.unionByName(d)
-        audits.append(ingest.file_audit(kind, rows))
+        audits.append(ingest.file_audit(kind, rows, raw))
     rejects = quarantined[0]
     for q in quarantined[1:]:
         rejects = rejects.unionByName(q)

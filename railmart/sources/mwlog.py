@@ -33,20 +33,16 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not empty or all blanks, with a flag for a skipped header line.
 
     A header is the first non-blank line of a file whose first field looks like a caption.
-    Only lines that look like one are candidates (a handful per file); each is checked
-    against its file's first non-blank line number, a per-file ``min`` combined map-side.
-    The confirmed headers (at most one per file) are then matched on the unique
-    ``(source_file, line_no)``, so a file holding most of the lines never lands in one task.
+    Only lines that look like one (a handful per file) are compared with their file's first
+    non-blank line number, a per-file ``min`` combined map-side; all others pass by the join.
     """
     nb = lines.filter(F.trim(F.col("line")) != "")
     first_field = F.lower(F.trim(F.split(F.col("line"), r"\|\|", -1).getItem(0)))
     looks_like_header = first_field.contains("business") | first_field.contains("serial")
-    first = nb.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    headers = (nb.filter(looks_like_header).select("source_file", "line_no")
-               .join(first, ["source_file", "line_no"], "left_semi").distinct()
-               .withColumn("is_header", F.lit(True)))
-    return (nb.join(headers, ["source_file", "line_no"], "left")
-            .withColumn("is_header", F.coalesce(F.col("is_header"), F.lit(False))))
+    first = nb.groupBy("source_file").agg(F.min("line_no").alias("first_line"))
+    checked = (nb.filter(looks_like_header).join(first, "source_file")
+               .select(*nb.columns, (F.col("line_no") == F.col("first_line")).alias("is_header")))
+    return nb.filter(~looks_like_header).withColumn("is_header", F.lit(False)).unionByName(checked)
 
 
 def parse_log_fields(lines: DataFrame) -> DataFrame:

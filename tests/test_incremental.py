@@ -76,7 +76,7 @@ def test_stream_restart_and_redelivery(spark, small, tmp_path):
     assert table_rows(upload.current_view(spark, store, ingest.XENDIT)) == table_rows(
         jobs.ingest_xendit_settlements(spark, small))
     assert table_rows(upload.audit_table(spark, store).drop("batch_id")) == table_rows(
-        ingest.file_audit(ingest.XENDIT, ingest.prepared(spark, small, ingest.XENDIT)))
+        ingest.file_audit(ingest.XENDIT, ingest.prepared(spark, small, ingest.XENDIT), raw))
 
 
 def test_resolution_stream_in_small_batches(spark, small, tmp_path):
