@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
-from railmart.plans import (audits, backfill, dashboard, ingest, legacy_views, maintenance, recon, releases, resolution,
+from railmart.plans import (audits, backfill, dashboard, estimates, ingest, legacy_views, maintenance, recon, releases, resolution,
                             upload, upload_files, verify)
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
@@ -407,10 +407,15 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimated_table_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the three fact tables for the statistics panel (exact counts, well within 5%)."""
-    tables = {"sales": ingest.current_sales(spark, folder, ()), "refund": ingest.current_refunds(spark, folder, ()),
-              "occupancy": ingest.current_occupancy(spark, folder, ())}
-    return verify.row_counts(tables).select("table_name", F.col("rows").cast("double").alias("estimated_rows"))
+    """Row counts of the fact tables for the statistics panel: sales and refunds from key sketches, occupancy exact."""
+    store, found = run_folder(spark, "estimates"), []
+    for kind in (ingest.SALES, ingest.REFUND):
+        rows = ingest.accepted(ingest.prepared(spark, folder, kind))
+        estimates.add_sketches(rows, kind.keys, kind.partition_col, f"{store}/{kind.name}")
+        found.append((kind.name, estimates.estimated_rows(spark, f"{store}/{kind.name}")))
+    exact = verify.row_counts({"occupancy": ingest.current_occupancy(spark, folder, ())})
+    return spark.createDataFrame(found, "table_name string, estimated_rows double").unionByName(
+        exact.select("table_name", F.col("rows").cast("double").alias("estimated_rows")))
 
 
 def overlap_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

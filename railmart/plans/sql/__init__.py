@@ -34,7 +34,7 @@ QUERIES_WITH_SQL = [
     "recon_status_breakdown", "recon_provider_breakdown", "recon_kpis", "backfill_sales_history",
     "backfill_insert_if_absent", "backfill_refund_history", "backfill_occupancy_history", "old_new_comparison",
     "delta_sync_copy", "reload_single_month", "archive_old_months", "switch_live_table", "add_column_with_default",
-    "table_row_counts", "estimated_table_rows", "verify_fact_aggregates", "partition_inventory",
+    "table_row_counts", "verify_fact_aggregates", "partition_inventory",
     "partition_coverage_check", "month_calendar", "schema_contract_check", "quarantine_rejected_rows",
     "ingest_audit_log", "stream_ingest_arrivals", "ingest_result_rollup", "upload_history_page",
     "stream_middleware_upsert", "stream_xendit_upsert", "stream_sales_marts", "stream_resolution_state",

@@ -23,7 +23,7 @@ from railmart.operators import change_tables, marts
 from railmart.operators.tables import (append_rows, overwrite_partitions, path_exists, read_stored, remove_own, subfolders,
                                        touch, write_new)
 from railmart.operators.upsert import merge_ordered
-from railmart.plans import ingest
+from railmart.plans import estimates, ingest
 from railmart.sources import sheets
 from railmart.sources.report_files import landed_rows, read_report_cells
 
@@ -106,6 +106,7 @@ def merge_kind(spark: SparkSession, store: str, kind: ingest.Kind, accepted_rows
         target = target.filter(F.col(part).isin(touched))
     merged = merge_ordered(target, accepted_rows, kind.keys, kind.columns, kind.update_cols)
     _swap_in(spark, merged, store, TABLE_NAMES[kind.name], part)
+    estimates.add_sketches(accepted_rows, kind.keys, part, f"{store}/{TABLE_NAMES[kind.name]}_sketches")
 
 
 def refresh_marts(spark: SparkSession, store: str, dates: DataFrame) -> None:
