@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date
-from railmart.operators import marts, tables
+from railmart.operators import hashed_tables, marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
 from railmart.plans import (audits, backfill, dashboard, estimates, ingest, legacy_views, maintenance, recon, releases, resolution,
                             upload, upload_files, verify)
@@ -552,15 +552,11 @@ def backfill_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 def delta_sync_copy(spark: SparkSession, folder: str, cutoff: str = "2026-12-15 00:00:00",
                     month: str = "2026-12") -> DataFrame:
     """Actions that bring month ``month`` of a copy (rows landed before ``cutoff``) up to the source."""
-    raw = read_landing(spark, folder, "ticket_sales")
-    source = backfill.backfill_sales(raw, months=[month])
+    raw, store = read_landing(spark, folder, "ticket_sales"), run_folder(spark, "delta-sync")
     copy = backfill.backfill_sales(raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz")))
-    store = run_folder(spark, "delta-sync")
-    copy_path = f"{store}/sales_copy"
-    tables.write_new(copy, copy_path, "purchase_month")
-    tables.write_new(source, f"{store}/source", "purchase_month")
-    source = tables.read_stored(spark, f"{store}/source")
-    return maintenance.sync_month(spark, source, copy_path, ingest.SALES.keys, "purchase_month", month,
+    hashed_tables.write_leaves(copy, f"{store}/copy", ingest.SALES.keys, "purchase_month")
+    hashed_tables.write_leaves(backfill.backfill_sales(raw, months=[month]), f"{store}/source", ingest.SALES.keys, "purchase_month")
+    return maintenance.sync_month(spark, f"{store}/source", f"{store}/copy", ingest.SALES.keys, "purchase_month", month,
                                   f"{store}/actions")
 
 

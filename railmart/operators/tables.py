@@ -22,7 +22,7 @@ def key_bucket(*keys: str, buckets: int = KEY_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str, rebalance: bool = True) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list[str], rebalance: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay as they are.
 
     The rows are rebalanced by the partition column before writing: AQE groups small
@@ -32,7 +32,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, rebalance
     passes ``rebalance=False`` and saves that shuffle.
     """
     if rebalance:
-        df = df.hint("rebalance", partition_col)
+        df = df.hint("rebalance", *([partition_col] if isinstance(partition_col, str) else partition_col))
     layout = df.schema
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
     _keep_layout(df.sparkSession, path, layout.json())

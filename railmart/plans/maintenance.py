@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railmart.operators.hashed_tables import differing_leaves, read_leaves, write_leaves
 from railmart.operators.tables import overwrite_partitions, path_exists, read_stored, write_new
+from railmart.plans.backfill import apply_delta, delta_actions
 from railmart.schemas import DECLARED_LANDING_SCHEMAS, declared_columns
 from railmart.sources.landing import table_path
 
@@ -21,26 +23,25 @@ def reload_month(spark: SparkSession, live_path: str, month_rows: DataFrame, mon
     overwrite_partitions(rows, live_path, month_col)
 
 
-def sync_month(spark: SparkSession, source: DataFrame, copy_path: str, keys: tuple[str, ...], month_col: str,
+def sync_month(spark: SparkSession, source_path: str, copy_path: str, keys: tuple[str, ...], month_col: str,
                month: str, actions_path: str) -> DataFrame:
-    """Bring month ``month`` of the stored copy up to ``source``; returns the applied actions.
+    """Bring month ``month`` of a copy up to the source; returns the applied actions.
 
-    The actions (insert missing keys, update rows that differ) are written first, then the
-    copy's month partition is rebuilt from staging: source rows win, keys only in the copy
-    stay. Other partitions are not rewritten. Afterwards the month must equal the source's
-    rows plus the untouched copy-only keys, else the sync fails.
+    Both tables are written by ``operators.hashed_tables``. Only key ranges whose digests differ are read. The
+    actions (insert missing keys, update rows that differ) are written first, then those ranges of the copy are rebuilt
+    from staging: source rows win, keys only in the copy stay. Afterwards the ranges must hold all the
+    source's rows, else the sync fails.
     """
-    from railmart.plans.backfill import apply_delta, delta_actions
-    copy = read_stored(spark, copy_path)
-    delta_actions(source, copy, keys, month_col, month).write.parquet(actions_path)
-    staging = f"{actions_path}_month"
-    apply_delta(source, copy, keys, month_col, month).write.partitionBy(month_col).parquet(staging)
-    overwrite_partitions(spark.read.schema(copy.schema).parquet(staging), copy_path, month_col)
-    synced = read_stored(spark, copy_path).filter(F.col(month_col) == month)
-    s = source.filter(F.col(month_col) == month).select(*synced.columns)
-    if s.exceptAll(synced).limit(1).count():
+    leaves = differing_leaves(spark, source_path, copy_path, [month])
+    source, copy = (read_leaves(spark, p, month_col, leaves) for p in (source_path, copy_path))
+    write_new(delta_actions(source, copy, keys, month_col, month), actions_path)
+    staging = f"{actions_path}_rows"
+    write_new(apply_delta(source, copy, keys, month_col, month), staging)
+    write_leaves(read_stored(spark, staging), copy_path, keys, month_col)
+    synced = read_leaves(spark, copy_path, month_col, leaves)
+    if not source.exceptAll(synced.select(*source.columns)).isEmpty():
         raise RuntimeError(f"sync of month {month} failed: source rows missing from the copy")
-    return spark.read.parquet(actions_path)
+    return read_stored(spark, actions_path)
 
 
 def archive_months(spark: SparkSession, live_path: str, archive_path: str, new_live_path: str, month_col: str,
