@@ -44,4 +44,4 @@ def test_log_files_without_a_record_are_audited(spark, tmp_path):
 
 def test_a_very_long_csv_cell():
     long = "x" * 200_000
-    assert _csv_rows(f'a,"{long}"\r\n'.encode()) == [(None, [["a", long]])]
+    assert list(_csv_rows(f'a,"{long}"\r\n'.encode())) == [(None, 0, 1, ["a", long])]

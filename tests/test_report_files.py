@@ -7,14 +7,17 @@ import datetime as dt
 import decimal
 import os
 import tempfile
+import time
+import tracemalloc
 import zipfile
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import functions as F
 
 from railmart.plans import ingest, upload
-from railmart.sources.report_files import landed_rows, read_report_cells
+from railmart.sources.report_files import HEAD_ROWS, decode_report_file, landed_rows, read_report_cells
 
 # Names, orders and references below are made up for the test.
 SALES_ROWS = [
@@ -123,6 +126,41 @@ def test_xlsx_cells_round_trip(spark, uploads):
     assert got == want
 
 
+def test_cells_far_apart_and_large_sheets(tmp_path):
+    path = str(tmp_path / "far.xlsx")
+    write_xlsx(path, [("Far", {(2, 1): "first", (1_048_575, 16_383): 7}), ("Next", {(0, 0): "x"})])
+    with open(path, "rb") as f:
+        content = f.read()
+    start = time.perf_counter()
+    rows = list(decode_report_file("far.xlsx", content))
+    assert time.perf_counter() - start < 0.5
+    used = [r for r in rows if r[3]]
+    assert [(r[0], r[1], r[2], len(r[3]), r[3][-1]) for r in used] == [
+        ("Far", 0, 1, 1, "first"), ("Far", 1_048_573, 1_048_574, 16_383, "7"), ("Next", 0, 1_048_575, 1, "x")]
+    assert len(rows) == 3 + HEAD_ROWS - 1
+    write_xlsx(path, [("Long", {(r, c): r for r in range(30_000) for c in range(3)})])
+    with open(path, "rb") as f:
+        content = f.read()
+    tracemalloc.start()
+    assert sum(1 for _ in decode_report_file("long.xlsx", content)) == 30_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6_000_000
+
+
+def test_a_workbook_cut_inside_a_sheet_gives_no_row(tmp_path):
+    path = str(tmp_path / "cut.xlsx")
+    write_xlsx(path, [("One", {(0, 0): "kept?"})])
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"][:-20]
+    with zipfile.ZipFile(path, "w") as z:
+        for name, data in parts.items():
+            z.writestr(name, data)
+    with open(path, "rb") as f, pytest.raises(ElementTree.ParseError):
+        next(decode_report_file("cut.xlsx", f.read()))
+
+
 def test_only_report_files_are_read(spark, uploads):
     names = {r.source_file for r in read_report_cells(spark, uploads).select("source_file").distinct().collect()}
     assert names == {"sales_0105.csv", "xendit_0105.xlsx"}
