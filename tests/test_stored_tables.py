@@ -38,13 +38,32 @@ def test_first_batch_of_rejects_only_then_a_good_one(spark):
     assert [(r.order_no, r.ticket_no) for r in rows] == [("O1", "T1")]
 
 
-def test_first_resolution_event_may_be_invalid(spark):
-    store = run_folder(spark, "test")
+def test_first_resolution_event_may_be_invalid(spark, tmp_path):
+    store, landing = str(tmp_path / "store"), tmp_path / "landing"
     event = (1, "REC-1", "ref", "NONSENSE", None, "me", dt.datetime(2025, 1, 1))
     for status, states in (("NONSENSE", 0), ("RESOLVED", 1)):
         row = (event[0] + states, *event[1:3], status, *event[4:])
-        resolution_stream.apply_events(spark, store, spark.createDataFrame([row], DECLARED_LANDING_SCHEMAS["dispute_resolutions"]))
+        spark.createDataFrame([row], DECLARED_LANDING_SCHEMAS["dispute_resolutions"]).write.mode("append").parquet(
+            str(landing / "dispute_resolutions.parquet"))
+        resolution_stream.run_resolution_stream(spark, str(landing), store, str(tmp_path / "ckpt"))
         assert resolution_stream.state_table(spark, store).count() == states
+        assert spark.read.parquet(f"{store}/resolution_quarantine").count() == 1
+
+
+def test_resolution_stream_restarts_with_late_and_repeated_events(spark, tmp_path):
+    store, landing = str(tmp_path / "store"), tmp_path / "landing"
+    # made-up decisions: (id, reference, status, day)
+    deliveries = [[(1, "a", "RESOLVED", 5), (2, "b", "ignored", 5)], [(3, "a", "UNRESOLVED", 2), (1, "a", "RESOLVED", 5)],
+                  [(5, "a", "IGNORED", 5), (4, "a", "UNRESOLVED", 5), (6, "b", "RESOLVED", None)]]
+    seen = []
+    for rows in deliveries:
+        events = [(i, "REC-1", ref, status, None, "me", day and dt.datetime(2025, 1, day)) for i, ref, status, day in rows]
+        spark.createDataFrame(events, DECLARED_LANDING_SCHEMAS["dispute_resolutions"]).write.mode("append").parquet(
+            str(landing / "dispute_resolutions.parquet"))
+        resolution_stream.run_resolution_stream(spark, str(landing), store, str(tmp_path / "ckpt"))
+        seen.append({r.golden_reference: (r.resolution_status, r.events) for r in resolution_stream.state_table(spark, store).collect()})
+    assert seen == [{"a": ("RESOLVED", 1), "b": ("IGNORED", 1)}, {"a": ("RESOLVED", 2), "b": ("IGNORED", 1)},
+                    {"a": ("IGNORED", 4), "b": ("IGNORED", 2)}]
 
 
 def test_nothing_to_archive(spark):
