@@ -38,6 +38,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str | list[str
     _keep_layout(df.sparkSession, path, layout.json())
 
 
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
+    """Replace one partition by the rows of ``df``, which all belong to it.
+
+    Nothing outside the partition's folder is touched, so other partitions can be replaced at the same time.
+    Tables written only this way need ``keep_layout`` once.
+    """
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def keep_layout(df: DataFrame, path: str) -> None:
+    """Store the layout of ``df`` beside a table's rows, for ``read_stored``."""
+    _keep_layout(df.sparkSession, path, df.schema.json())
+
+
 def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Write a table into a new folder (fails if the folder exists)."""
     w = df.write.mode("errorifexists")

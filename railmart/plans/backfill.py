@@ -8,17 +8,23 @@ list of months, and only those partitions are rewritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import parse_compact_date, parse_slash_timestamp
 from railmart.operators.marts import with_summary_month
-from railmart.operators.tables import overwrite_partitions, path_exists, read_stored, touch
+from railmart.operators.tables import keep_layout, overwrite_partitions, path_exists, read_stored, replace_partition, touch
 from railmart.operators.upsert import ARRIVAL_ORDER, fold_first_last, keep_first, keep_latest
 from railmart.plans.ingest import (OCCUPANCY, PARTITION_FIRST_DAY, PARTITION_LAST_DAY, REFUND, SALES,
                                    normalise_rate)
 
 
+#: Months that a backfill writes at the same time.
+MONTHS_AT_ONCE = 4
+
+
 def _in_partitions(d: Column) -> Column:
     return d.between(F.lit(PARTITION_FIRST_DAY).cast("date"), F.lit(PARTITION_LAST_DAY).cast("date"))
 
@@ -187,21 +193,33 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
         overwrite_partitions(staged, stage_path, month_col)
     stage = read_stored(spark, stage_path)
     months = sorted(r[0] for r in stage.select(month_col).distinct().collect())
-    for part in month_slices(months, months_per_slice):
-        if not set(part) & set(months):
-            continue
+    layout = fold(stage).schema
+    keep_layout(fold(stage), table_path)
+    keep_layout(with_summary_month(mart_build(fold(stage))), mart_path)
+
+    def run(part: list[str]) -> None:
         marker = f"{work}/done/{part[0]}_{part[-1]}"
         if path_exists(spark, marker):
-            continue
-        overwrite_partitions(fold(stage.filter(F.col(month_col).isin(part))), table_path, month_col)
-        present = [m for m in part if m in months]
-        written = (spark.read.option("basePath", table_path)
-                   .parquet(*[f"{table_path}/{month_col}={m}" for m in present]))
-        overwrite_partitions(with_summary_month(mart_build(written)), mart_path, "summary_month")
+            return
+        rows = fold(stage.filter(F.col(month_col).isin(part)))
+        if len(part) == 1:
+            replace_partition(rows, table_path, month_col, part[0])
+        else:
+            overwrite_partitions(rows, table_path, month_col)
+        # Only the slice's own folders are listed, since others may change meanwhile.
+        written = (spark.read.schema(layout).option("basePath", table_path)
+                   .parquet(*[f"{table_path}/{month_col}={m}" for m in part if m in months]))
+        mart = with_summary_month(mart_build(written))
+        if len(part) == 1:
+            replace_partition(mart, mart_path, "summary_month", part[0])
+        else:
+            overwrite_partitions(mart, mart_path, "summary_month")
         touch(spark, marker)
-    if not months:
-        overwrite_partitions(fold(stage), table_path, month_col)
-        overwrite_partitions(with_summary_month(mart_build(read_stored(spark, table_path))), mart_path, "summary_month")
+
+    slices = [part for part in month_slices(months, months_per_slice) if set(part) & set(months)]
+    # Months have folders of their own, so several can be written at once; longer slices share the table's folder.
+    with ThreadPoolExecutor(MONTHS_AT_ONCE if months_per_slice == 1 else 1) as pool:
+        list(pool.map(run, slices))
     return read_stored(spark, table_path)
 
 

@@ -15,6 +15,7 @@ and then swapped in, so a table is never overwritten while it is being read.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ TABLE_NAMES = {"sales": "sales", "refund": "refund", "occupancy": "occupancy", "
 MART_OF = {"sales": ("sales_mart", marts.sales_mart), "refund": ("refund_mart", marts.refund_mart),
            "occupancy": ("occupancy_mart", marts.occupancy_mart)}
 FACT_KINDS = ("sales", "refund", "occupancy")
+#: Kinds that are loaded at the same time.
+KINDS_AT_ONCE = 4
 # Marks of a staged table version: written to the end; swapped in by a later load. Readers of the rows skip them.
 COMPLETE, APPLIED = "_complete", "_applied"
 
@@ -145,11 +148,10 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
     if marker is not None and path_exists(spark, marker):
         return read_stored(spark, f"{store}/audit").filter(F.col("batch_id") == batch_id).drop("batch_id")
     finish_swaps(spark, store)
-    dates = None
-    audits = []
-    quarantined = []
-    for name, raw in landed.items():
-        kind = ingest.KIND_BY_NAME[name]
+
+    def load(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Merge one kind; returns its rejected rows, its accepted rows and its audit rows."""
+        kind, raw = ingest.KIND_BY_NAME[name], landed[name]
         rows = ingest.PREPARE[name](raw)
         staged = f"{store}/_staging/prepared-{name}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(staged)
@@ -157,13 +159,17 @@ def ingest_new_rows(spark: SparkSession, store: str, landed: dict[str, DataFrame
         rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
             F.lit(kind.table).alias("table_name"), "source_file", F.col("row_no").cast("int"),
             F.col("reject_reason").alias("reason")).dropDuplicates(["table_name", "source_file", "row_no"])
-        quarantined.append(rejects)
-        ok = ingest.accepted(rows)
-        merge_kind(spark, store, kind, ok)
+        merge_kind(spark, store, kind, ingest.accepted(rows))
+        return rejects, ingest.accepted(rows), ingest.file_audit(kind, rows, raw)
+
+    # Kinds have tables of their own, so several are loaded at once.
+    with ThreadPoolExecutor(KINDS_AT_ONCE) as pool:
+        quarantined, loaded, audits = (list(x) for x in zip(*pool.map(load, landed), strict=True))
+    dates = None
+    for name, ok in zip(landed, loaded, strict=True):
         if name in FACT_KINDS:
-            d = ok.select(F.to_date(F.col(kind.business_date)).alias("d"))
+            d = ok.select(F.to_date(F.col(ingest.KIND_BY_NAME[name].business_date)).alias("d"))
             dates = d if dates is None else dates.unionByName(d)
-        audits.append(ingest.file_audit(kind, rows, raw))
     rejects = quarantined[0]
     for q in quarantined[1:]:
         rejects = rejects.unionByName(q)
