@@ -191,21 +191,22 @@ def sort_order(sort_by: str | None, direction: str | None) -> list[Column]:
     return [first, F.col("golden_reference").asc()]
 
 
-def page(df: DataFrame, order: list[Column], page_no: int, size: int) -> DataFrame:
+def page(df: DataFrame, order: list[Column], page_no: int, size: int, skipped: int = 0, total: int | None = None) -> DataFrame:
     """Rows (page_no-1)*size+1 .. page_no*size of ``df`` in ``order``, with position and totals.
 
     The sort keeps only the top ``page_no*size`` rows per task (TakeOrderedAndProject with an
-    offset), so a page never sorts the whole table in one task.
+    offset), so a page never sorts the whole table in one task. If ``df`` lacks the first ``skipped`` rows
+    or others behind the page, ``total`` is the number of all rows.
     """
     page_no, size = max(1, int(page_no)), max(1, int(size))
     offset = (page_no - 1) * size
-    total = df.agg(F.count(F.lit(1))).scalar()
-    rows = df.orderBy(*order).offset(offset).limit(size)
+    rows_in_all = df.agg(F.count(F.lit(1))).scalar() if total is None else F.lit(total).cast("long")
+    rows = df.orderBy(*order).offset(offset - skipped).limit(size)
     pos = Window.orderBy(*order)
     return rows.select(
         (F.row_number().over(pos) + F.lit(offset)).cast("bigint").alias("position"), "*",
-        total.alias("total_rows"),
-        F.greatest(F.lit(1), F.ceil(total / F.lit(size))).cast("bigint").alias("total_pages"))
+        rows_in_all.alias("total_rows"),
+        F.greatest(F.lit(1), F.ceil(rows_in_all / F.lit(size))).cast("bigint").alias("total_pages"))
 
 
 def items_page(items: DataFrame, recon_status: str | None = None, provider: str | None = "ALL",
@@ -217,17 +218,22 @@ def items_page(items: DataFrame, recon_status: str | None = None, provider: str
                     "pg_gross_amount", "total_rows", "total_pages")
 
 
-def search_items(items: DataFrame, text: str) -> DataFrame:
-    """Items where ``text`` occurs (ignoring case; '%' and '_' act as wildcards) in one of four ids."""
+SEARCHED = ["golden_reference", "hrts_order_no", "mw_order_id", "pg_trx_id"]
+
+
+def matches_text(text: str) -> Column:
+    """Whether ``text`` occurs (ignoring case; '%' and '_' act as wildcards) in one of the searched ids."""
     escaped = text.replace("\\", "\\\\")
-    pattern = f"%{escaped}%"
-    cols = ["golden_reference", "hrts_order_no", "mw_order_id", "pg_trx_id"]
-    cond = None
-    for c in cols:
-        hit = F.coalesce(F.col(c).ilike(pattern), F.lit(False))
-        cond = hit if cond is None else cond | hit
-    return items.filter(cond).select("golden_reference", "recon_status", "provider", "hrts_order_no", "mw_order_id",
-                                     "pg_trx_id")
+    found = F.lit(False)
+    for c in SEARCHED:
+        found = found | F.coalesce(F.col(c).ilike(f"%{escaped}%"), F.lit(False))
+    return found
+
+
+def search_items(items: DataFrame, text: str) -> DataFrame:
+    """Items with ``text`` in one of their ids, by ``matches_text``."""
+    return items.filter(matches_text(text)).select("golden_reference", "recon_status", "provider", "hrts_order_no", "mw_order_id",
+                                                   "pg_trx_id")
 
 
 def item_detail(items: DataFrame, ref: str | None = None) -> DataFrame:
