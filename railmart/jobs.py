@@ -338,6 +338,21 @@ def close_reconciliation_months(spark: SparkSession, folder: str) -> DataFrame:
     return recon_items_store.closing_report(recon_items_store.visible_items(spark, _closed_months(spark, folder)))
 
 
+def rerun_closed_months(spark: SparkSession, folder: str, close_day: int = 4) -> DataFrame:
+    """Close every month with the files it had then, run all months again with all files, and list what changed."""
+    def known(kind: ingest.Kind, columns: tuple[str, ...]) -> DataFrame:
+        return ingest.known_at_close(kind, ingest.accepted(ingest.prepared(spark, folder, kind)), columns, close_day)
+
+    store, events = run_folder(spark, "rerun"), read_landing(spark, folder, "dispute_resolutions")
+    settled = recon.unified_settlements(known(ingest.XENDIT, recon.XENDIT_INPUT), known(ingest.FINNET, recon.FINNET_INPUT),
+                                        known(ingest.DOKU_QR, recon.DOKU_QR_INPUT), known(ingest.DOKU_ALL, recon.DOKU_ALL_INPUT))
+    closed = recon.reconcile_months(known(ingest.SALES, recon.TICKET_INPUT), known(ingest.MIDDLEWARE, recon.MIDDLEWARE_INPUT), settled)
+    first = recon_items_store.close_months(spark, store, closed, events)
+    again = recon.reconcile_months(_recon_sales(spark, folder), _recon_middleware(spark, folder), _settlements(spark, folder))
+    second = recon_items_store.close_months(spark, store, again, events, periods=recon_items_store.stored_periods(spark, store))
+    return recon_items_store.changed_statuses(*(recon_items_store.items_of_run(spark, store, run) for run in (first, second)))
+
+
 def find_double_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """References for which money came in more than once, beside the tickets sold under them."""
     xendit = audits.incoming_payments(ingest.current_xendit(spark, folder, recon.XENDIT_INPUT + ("type",)))

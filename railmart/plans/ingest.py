@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railmart.functions.parse import (parse_clock_time, parse_iso_or_compact_date, parse_number,
@@ -283,6 +283,24 @@ def fold(kind: Kind, accepted_rows: DataFrame, columns: tuple | list | None = No
     return fold_first_last(accepted_rows, kind.keys, wanted, kind.update_cols, ARRIVAL_ORDER)
 
 
+def known_at_close(kind: Kind, accepted_rows: DataFrame, columns: tuple | list, close_day: int) -> DataFrame:
+    """The table's rows as each month's closing found them, from the files that had arrived by then.
+
+    A month closes at 00:00 on day ``close_day`` of the next one. A key has one version after each of its rows; the
+    version that held when the month of its business date closed is the row. A key whose date moved between months
+    can have a row for each of them.
+    """
+    wanted = [c for c in kind.columns if c in kind.keys or c in columns]
+    arrival = Window.partitionBy(*kind.keys).orderBy(*ARRIVAL_ORDER)
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = [c for c in wanted if c not in kind.keys and c not in kind.update_cols]
+    rows = accepted_rows.select(*kind.keys, *[c for c in wanted if c in kind.update_cols], *ARRIVAL_ORDER, F.struct(*firsts).alias("_own"))
+    versions = (rows.withColumn("_first", F.first("_own").over(so_far)).withColumn("_next", F.lead("file_time").over(arrival))
+                .select(*[F.col(f"_first.{c}").alias(c) if c in firsts else F.col(c) for c in wanted], "file_time", "_next"))
+    closed = F.date_add(F.add_months(F.trunc(F.to_date(kind.business_date), "month"), 1), close_day - 1).cast("timestamp_ntz")
+    return versions.where((F.col("file_time") < closed) & (F.col("_next").isNull() | (F.col("_next") >= closed))).select(*wanted)
+
+
 def current_table(spark: SparkSession, folder: str, kind: Kind, columns: tuple | list | None = None) -> DataFrame:
     """The table of ``kind`` after ingesting every landed row of ``folder`` into an empty table."""
     return fold(kind, accepted(prepared(spark, folder, kind)), columns)

@@ -78,17 +78,17 @@ def run_states(spark: SparkSession, store: str) -> DataFrame:
 
 def store_batches(spark: SparkSession, store: str, run_no: str, items: DataFrame, events: DataFrame | None = None,
                   periods: list[tuple[dt.date, dt.date]] | None = None, provider: str | None = None,
-                  run_time: dt.datetime | None = None) -> None:
+                  run_time: dt.datetime | None = None, one_batch: bool = False) -> None:
     """Store one batch per period of ``items``, which carry ``period_start`` and ``period_end``.
 
-    Items get the latest decision on their reference from ``events``. A period of ``periods`` without items gets
-    a batch with zero totals; if ``periods`` is None, only those with items do.
+    Items get the latest decision on their reference from ``events``. Periods with items get a batch, and so do
+    those of ``periods``, with zero totals if they have none.
+    A batch is numbered by run and month, or by its run alone if it is the only one.
     """
     if events is None:
         events = spark.createDataFrame([], "resolution_id long, batch_no string, golden_reference string, resolution_status string, "
                                            "resolution_notes string, resolved_by string, resolved_at timestamp_ntz")
-    one = periods is not None and len(periods) == 1
-    number = F.lit(run_no) if one else F.concat(F.lit(f"{run_no}-"), F.date_format("period_start", "yyyyMM"))
+    number = F.lit(run_no) if one_batch else F.concat(F.lit(f"{run_no}-"), F.date_format("period_start", "yyyyMM"))
     with logged_run(spark, store, run_no):
         decisions = latest_per_reference(events).drop("resolved_in_batch", "events")
         decided = items.drop("resolution_status", "batch_no").join(decisions, "golden_reference", "left").select("*", number.alias("batch_no"))
@@ -96,10 +96,11 @@ def store_batches(spark: SparkSession, store: str, run_no: str, items: DataFrame
         append_rows(decided.hint("rebalance", "batch_no"), f"{store}/{ITEMS_TABLE}", "batch_no")
         written = read_stored(spark, f"{store}/{ITEMS_TABLE}").filter(F.col("batch_no").startswith(run_no))
         totals = recon.batch_totals(written, "batch_no", "period_start", "period_end")
-        if periods is not None:
-            wanted = spark.createDataFrame(periods, "period_start date, period_end date").select(number.alias("batch_no"), "*")
-            counts = [c for c in totals.columns if c not in wanted.columns]
-            totals = wanted.join(totals.drop("period_start", "period_end"), "batch_no", "left").fillna(0, counts)
+        wanted = spark.createDataFrame(periods or [], "period_start date, period_end date")
+        wanted = wanted.union(totals.select("period_start", "period_end")).distinct()
+        wanted = wanted.select(number.alias("batch_no"), "*")
+        counts = [c for c in totals.columns if c not in wanted.columns]
+        totals = wanted.join(totals.drop("period_start", "period_end"), "batch_no", "left").fillna(0, counts)
         records = totals.withColumnsRenamed({"period_start": "start_date", "period_end": "end_date"}).withColumns({
             "run_no": F.lit(run_no), "provider_filter": F.lit(provider or "ALL"),
             "created_at": F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz"), "completed_at": F.current_timestamp()})
@@ -114,7 +115,7 @@ def run_batch(spark: SparkSession, store: str, sales: DataFrame, middleware: Dat
     batch_no = recon.batch_number(run_time, salt=f"{lo}|{hi}|{provider}")
     items = recon.reconcile(sales, middleware, settlements, lo, hi, provider, batch_no)
     items = items.withColumns({"period_start": F.lit(lo), "period_end": F.lit(hi)})
-    store_batches(spark, store, batch_no, items, events, [(lo, hi)], provider, run_time)
+    store_batches(spark, store, batch_no, items, events, [(lo, hi)], provider, run_time, one_batch=True)
     return batch_no
 
 
@@ -157,6 +158,11 @@ def latest_batch(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
     return holding.orderBy(F.col("created_at").desc(), F.col("start_date").desc()).limit(1)
 
 
+def stored_periods(spark: SparkSession, store: str) -> list[tuple[dt.date, dt.date]]:
+    """The periods of all completed runs, for a rerun that also covers those where nothing is left."""
+    return sorted(map(tuple, completed_batches(spark, store).select("start_date", "end_date").distinct().collect()))
+
+
 def latest_per_period(spark: SparkSession, store: str) -> DataFrame:
     """batch_no of the batch created last for each period."""
     return completed_batches(spark, store).groupBy("start_date", "end_date", "provider_filter").agg(
@@ -171,6 +177,24 @@ def visible_items(spark: SparkSession, store: str, batch_no: str | None = None)
     return items.join(latest_per_period(spark, store), "batch_no", "left_semi")
 
 
+def items_of_run(spark: SparkSession, store: str, run_no: str) -> DataFrame:
+    """All items of one completed run."""
+    batches = completed_batches(spark, store).where(F.col("run_no") == run_no).select("batch_no")
+    return read_stored(spark, f"{store}/{ITEMS_TABLE}").join(batches, "batch_no", "left_semi")
+
+
+def changed_statuses(before: DataFrame, after: DataFrame) -> DataFrame:
+    """References whose status differs between two runs over the same periods, or that only one of them has."""
+    def side(items: DataFrame, name: str) -> DataFrame:
+        return items.select(F.col("period_start").alias("start_date"), "golden_reference", F.col("recon_status").alias(f"{name}_status"),
+                            F.col("amount_variance").alias(f"{name}_variance"), F.col("resolution_status").alias(f"{name}_decision"))
+
+    both = side(before, "old").join(side(after, "new"), ["start_date", "golden_reference"], "full")
+    return both.where(~F.col("old_status").eqNullSafe(F.col("new_status"))).select(
+        "start_date", "golden_reference", "old_status", "new_status", "old_variance", "new_variance",
+        F.coalesce("new_decision", "old_decision").alias("resolution_status"))
+
+
 def filter_items(items: DataFrame, recon_status: str | None = None, provider: str | None = "ALL",
                  resolution_status: str | None = None) -> DataFrame:
     """Optional exact filters; provider 'ALL' (or None) does not filter."""
