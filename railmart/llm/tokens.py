@@ -6,12 +6,13 @@ pieces between blanks or line ends in a row. Each Python worker remembers the pi
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterable
-from itertools import chain
 from pathlib import Path
 
+import tiktoken
 from tokenizers import Tokenizer
 
 REMEMBERED_PIECES = 800_000
@@ -31,47 +32,66 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+WORD_END = "</w>"
+#: Signs that are cut off the end of a piece. An apostrophe may belong to the letters behind it.
+SIGNS = "!\"#$%&()*+,-./:;=?@[]^_`{|}~"
+
+
+def word_merger(source: str) -> tiktoken.Encoding:
+    """Joins the bytes of one word by the merges of a BPE file with word ends; a zero byte stands for the end.
+
+    Ids must follow the order of the merges, since they give the order in which bytes are joined. The ids of
+    last letters come before all merges, so the end joins the last letter first.
+    """
+    model, letters = json.loads(source)["model"], {ord(letter): byte for byte, letter in byte_letters().items()}
+    vocabulary = model["vocab"]
+    joined = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+    ranks = {}
+    for token, i in vocabulary.items():
+        body = token.removesuffix(WORD_END)
+        if all(ord(x) in letters for x in body):
+            ranks.setdefault(body.translate(letters).encode("latin-1") + b"\0" * (body != token), i)
+    ends = [i for token, i in ranks.items() if len(token) == 2 and token[1] == 0]
+    if joined != sorted(joined) or max(ends) > joined[0]:
+        raise ValueError("the ids of the BPE file must follow the order of its merges")
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
+class _Pieces(dict):
+    """Ids of pieces between blanks; a piece that is asked for and not there is encoded."""
+
+    def __init__(self, source: str):
+        self.tokenizer = Tokenizer.from_str(source)
+        self.merge = word_merger(source).encode_ordinary
+
+    def __missing__(self, piece: str) -> bytes:
+        stem = piece.rstrip(SIGNS)
+        if stem != piece and stem[-1:].lower().isalnum():
+            # Letters and digits never share a token with the signs behind them; some in lower case end in a mark, which may.
+            ids = self[stem] + self[piece[len(stem):]]
+        elif stem.isalpha() and (stem.isascii() or max(stem) < _LATIN_END and stem.lower().isalpha()):
+            # The tokenizer's normaliser and splitter leave a run of Latin letters in one part.
+            found = self.merge(stem.lower() + "\0")
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, source: str):
-        self.tokenizer = Tokenizer.from_str(source)
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _whole(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a run of Latin letters, which the tokenizer's normaliser and splitter leave in one part."""
-        units = word.lower().encode("utf-8").decode("latin-1").translate(self.letters)
-        tokens = self.model.tokenize(units)
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _piece(self, piece: str) -> bytes:
-        end = len(piece)
-        while end and piece[end - 1] in ".,":
-            end -= 1
-        stem, tail = piece[:end], piece[end:]
-        if not (stem.isalpha() and max(stem) < _LATIN_END and stem.lower().isalpha()):
-            return self._whole(piece)
-        if not tail:
-            return self._word(piece)
-        for part, encode in ((stem, self._word), (tail, self._whole)):
-            if part not in self.known:
-                self.known[part] = encode(part)
-        return self.known[stem] + self.known[tail]
+        self.known = _Pieces(source)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_PIECES:
-            self.known = {"": b""}
-        for piece in set(chain.from_iterable(pieces)).difference(self.known):
-            self.known[piece] = self._piece(piece)
-        return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+            self.known.clear()
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 _ENCODERS: dict[int, TextEncoder] = {}

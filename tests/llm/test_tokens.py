@@ -1,6 +1,7 @@
 """Token ids, packing, id files and token counts against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -86,3 +87,13 @@ def test_unigram_counts(docs):
     library.pre_tokenizer = pre_tokenizers.Metaspace()
     found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs).collect()}
     assert found == {9 - k: len(library.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(TEXTS)}
+
+
+def test_ids_of_any_text_equal_the_tokenizer():
+    rng = random.Random(6)
+    parts = ["word", "Word's", "ÉTÉ", "ß", "Σ", "İ", "12", "²", "’", "'", "'ll", "...", "!?", "###", "=", "̸", "é", "日本", "<|endoftext|>", "_", "-",
+             " ", " ", "  ", "\n", "\t", "\x00", "\xa0", ",", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    whole = Tokenizer.from_str(tokenizer_source())
+    expected = [np.array(x.ids, dtype="<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
+    assert encoder(tokenizer_source()).encode(texts) == expected
