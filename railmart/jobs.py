@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railmart.functions.parse import parse_compact_date
 from railmart.operators import hashed_tables, marts, tables
 from railmart.operators.upsert import ARRIVAL_ORDER
-from railmart.plans import (audits, backfill, dashboard, estimates, ingest, legacy_views, maintenance, recon, releases, resolution,
+from railmart.plans import (audits, backfill, dashboard, estimates, ingest, journeys, legacy_views, maintenance, recon, releases, resolution,
                             upload, upload_files, verify)
 from railmart.plans import recon_items as recon_items_store
 from railmart.session import run_folder
@@ -369,6 +369,27 @@ def match_refunds_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     return audits.refund_audit(refunds, ingest.current_sales(spark, folder, (*audits.TICKET_KEY, "after_tax_price")))
 
 
+def _sales_and_refunds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return ingest.current_sales(spark, folder, journeys.SALES_INPUT), ingest.current_refunds(spark, folder, journeys.REFUND_INPUT)
+
+
+def deferred_revenue_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statement of money received for journeys that are still to be made."""
+    return journeys.deferred_revenue(*_sales_and_refunds(spark, folder))
+
+
+def match_tickets_to_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers and fares of the occupancy reports beside the valid tickets sold."""
+    return journeys.tickets_beside_occupancy(*_sales_and_refunds(spark, folder), ingest.current_occupancy(spark, folder, ("sum_passengers", "total_fare")))
+
+
+def unique_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, orders and travellers per month, quarter, year and in total, answered from stored monthly summaries."""
+    path = run_folder(spark, "travellers") + "/months"
+    estimates.summarise_months(ingest.current_sales(spark, folder, ("purchase_month", "nik_passport_no")), path)
+    return estimates.travellers_by_period(spark, path)
+
+
 # ---------------------------------------------------------------- probes on the current tables
 
 def latest_day_snapshot(spark: SparkSession, folder: str) -> DataFrame:

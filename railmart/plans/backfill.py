@@ -274,5 +274,5 @@ def insert_if_absent_in_slices(spark: SparkSession, staged: DataFrame, target_pa
         if path_exists(spark, target_path):
             held = spark.read.schema(schema).parquet(target_path).filter(in_slice).select(*keys)
             fresh = fresh.join(held, keys, "left_anti")
-        fresh.write.mode("append").partitionBy("purchase_month").parquet(target_path)
+        fresh.hint("rebalance", "purchase_month").write.mode("append").partitionBy("purchase_month").parquet(target_path)
     return spark.read.schema(schema).parquet(target_path)
