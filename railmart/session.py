@@ -8,7 +8,6 @@ private folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,8 +65,5 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder under the storage root for one run of ``job``; never reused."""
-    path = f"{storage_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the storage root for one run of ``job``; its first table makes it."""
+    return f"{storage_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -7,10 +7,9 @@ folder with a file-name filter. Either way each file arrives whole in one micro-
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from railmart.operators.tables import is_folder
 from railmart.sources.landing import table_path
 
 
@@ -21,7 +20,7 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path.replace("file:", "")
-    if ("://" in path and not path.startswith("file:")) or os.path.isdir(local):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    parent, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent)
