@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from railmart.llm.huffman import LANE, Code, code_lengths
 from railmart.llm.tokens import encoder, tokenizer_source
@@ -33,12 +34,14 @@ _BLOCK = ("part int, block int, first_id long, n_ids long, doc_ids array<long>,
 
 
 def _encode(source: str):
+    if Tokenizer.from_str(source).get_vocab_size() > 1 << 16:
+        raise ValueError("ids are kept in two bytes each, so the tokenizer may have at most 65,536 of them")
+
     def encode(batches):
         texts = encoder(source)
         for batch in batches:
             for first, end in text_slices(batch.column(1)):
                 ids = [x + END_ID.to_bytes(4, "little") for x in texts.encode(batch.column(1)[first:end].to_pylist())]
-                # Two bytes an id: the vocabulary has fewer than 65,536.
                 small = [np.frombuffer(x, dtype="<u4").astype("<u2").tobytes() for x in ids]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(small, pa.binary())], ["doc_id", "ids"])
 

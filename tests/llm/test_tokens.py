@@ -97,3 +97,10 @@ def test_ids_of_any_text_equal_the_tokenizer():
     whole = Tokenizer.from_str(tokenizer_source())
     expected = [np.array(x.ids, dtype="<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
     assert encoder(tokenizer_source()).encode(texts) == expected
+
+
+def test_id_files_refuse_more_ids_than_two_bytes_hold(docs, tmp_path):
+    large = Tokenizer(models.WordLevel({str(i): i for i in range(65_537)}, unk_token="0"))
+    large.save(str(tmp_path / "large.json"))
+    with pytest.raises(ValueError, match="65,536"):
+        id_files.write_ids(docs, str(tmp_path / "ids"), str(tmp_path / "large.json"))
