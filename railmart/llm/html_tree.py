@@ -15,6 +15,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements nested deeper than this count as part of the one at this depth, as in browsers.
+DEEPEST = 150
 # An opening tag ends an open element of the same group.
 _ENDS = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for tag in group}
 
@@ -73,7 +75,10 @@ def parse(page: str) -> Node:
         if stack[-1].tag in ends or stack[-1].tag == "p":
             stack.pop()
         node = Node(tag, re.sub(r"\d+", "", " ".join(x.strip("\"'") for x in _NAMES.findall(token[3]))).lower())
-        stack[-1].parts.append(node)
+        if len(stack) > DEEPEST:
+            node.parts = stack[-1].parts
+        else:
+            stack[-1].parts.append(node)
         if tag not in _VOID:
             stack.append(node)
     text.append(page[at:])
