@@ -12,8 +12,9 @@ weighted Jaccard similarity of their multisets is at least ``SIMILARITY``.
    of the bucket. Pairs whose signatures are far apart are dropped, the rest give candidate groups.
 3. Overlap. The texts of each candidate group meet in blocks of bounded size, and the exact
    similarity links them. By the triangle inequality most comparisons can be left out without
-   losing a link. Blocks of a larger group send a few members of each class on to a second
-   comparison, in which any two of them meet.
+   losing a link. In a larger group a few members of each class meet first, which joins most of its
+   classes cheaply. Where several classes are left, each member outside the largest one then meets
+   all members of the group, so the classes don't depend on the blocks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ LEAST_AGREEING = 26
 # Documents and words of one candidate group that are compared in one task.
 BLOCK_DOCUMENTS = 1_000
 BLOCK_WORDS = 4_000_000
-# Members of a class that stand for it when the blocks of a large group are joined.
+# Members of a class that stand for it when the blocks of a large group first meet.
 ENVOYS = 8
 
 
@@ -218,10 +219,10 @@ def _link(batches):
         yield solve(held)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, most: float | None = None) -> DataFrame:
     """Deal the members of each candidate group into blocks of bounded size: adds ``parts`` and ``block``."""
     sizes = members.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("words") / BLOCK_WORDS), F.lit(1)).alias("parts"))
+        F.ceil(F.count("*") / (most or BLOCK_DOCUMENTS)), F.ceil(F.sum("words") / BLOCK_WORDS), F.lit(1)).alias("parts"))
     return members.join(sizes, "root").select(
         *members.columns, "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("block"))
 
@@ -235,6 +236,26 @@ def _block_pairs(envoys: DataFrame) -> DataFrame:
         "doc_id", "class_id", F.lit(False).alias("many"), "text")
 
 
+def _across(members: DataFrame) -> DataFrame:
+    """Deal groups of several classes so that any two members of different classes share a block.
+
+    ``members`` are (root, doc_id, class_id, words). All members of a group are dealt into its rows of
+    blocks, those outside its largest class into the columns as well.
+    """
+    sizes = members.groupBy("root", "class_id").count()
+    largest = (sizes.groupBy("root").agg(F.max(F.struct("count", "class_id")).alias("top"), F.count("*").alias("classes"))
+               .where("classes > 1").select("root", F.col("top.class_id").alias("largest")))
+    # Two parts meet in a block, so each has half of its room.
+    halves = members.join(largest, "root").withColumn("words", F.col("words") * 2)
+    rows = _blocks(halves, BLOCK_DOCUMENTS / 2).withColumnsRenamed({"parts": "height", "block": "row"})
+    others = _blocks(rows.where("class_id != largest"), BLOCK_DOCUMENTS / 2).withColumnsRenamed({"parts": "width", "block": "column"})
+    width = others.select("root", "width").distinct()
+    along = rows.join(width, "root").withColumn("column", F.explode(F.expr("sequence(0L, width - 1)")))
+    down = others.withColumn("at", F.explode(F.expr("sequence(0L, height - 1)"))).where("at != row").withColumn("row", F.col("at"))
+    dealt = ["root", (F.col("row") * F.col("width") + F.col("column")).alias("block"), "doc_id", "class_id", F.lit(False).alias("many")]
+    return along.select(dealt).union(down.select(dealt))
+
+
 def _compare(members: DataFrame) -> DataFrame:
     """Members with texts -> their classes, after comparing within each block."""
     return (members.select("root", "block", "doc_id", "class_id", "many", "text")
@@ -242,6 +263,12 @@ def _compare(members: DataFrame) -> DataFrame:
             .mapInArrow(_link, "doc_id long, was long, class_id long, root long, text string"))
 
 
+def _joined(classes: DataFrame, compared: DataFrame) -> DataFrame:
+    """``classes`` (doc_id, class_id, root) after joining those that a comparison has found linked."""
+    met = connected_components(compared.select("was", "class_id")).select(F.col("id").alias("class_id"), F.col("root").alias("met"))
+    return classes.join(met, "class_id", "left").select("doc_id", F.coalesce("met", "class_id").alias("class_id"), "root")
+
+
 def near_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id (smallest id of its class) and class_size.
 
@@ -259,15 +286,17 @@ def near_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     members = groups.select(F.col("id").alias("doc_id"), "root").join(sketches.select("doc_id", "words"), "doc_id")
     members = staged(_blocks(members.withColumn("class_id", F.col("doc_id"))), "candidates")
     linked = staged(_compare(only_listed(rows, members).withColumn("many", F.expr("parts > 1"))), "classes")
-    classes = linked.select("doc_id", "class_id")
+    classes = linked.select("doc_id", "class_id", "root")
     envoys = linked.where("text is not null")
     if not envoys.isEmpty():
-        met = connected_components(_compare(_block_pairs(envoys)).select("was", "class_id"))
-        classes = (classes.join(met, classes["class_id"] == met["id"], "left")
-                   .select("doc_id", F.coalesce("root", "class_id").alias("class_id")))
+        classes = staged(_joined(classes, _compare(_block_pairs(envoys))), "classes")
+        large = classes.join(members.where("parts > 1").select("doc_id", "words"), "doc_id")
+        apart = staged(_across(large), "classes-apart")
+        if not apart.isEmpty():
+            classes = _joined(classes, _compare(only_listed(rows, apart)))
     firsts = rows.select("doc_id").distinct().join(copies.distinct(), "doc_id", "left").select(
         "doc_id", F.coalesce("first", "doc_id").alias("first"))
-    named = firsts.join(classes.withColumnRenamed("doc_id", "first"), "first", "left").select(
+    named = firsts.join(classes.select(F.col("doc_id").alias("first"), "class_id"), "first", "left").select(
         "doc_id", F.coalesce("class_id", "first").alias("class_id"))
     named = staged(named, "near-classes")
     return named.join(named.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id").select(

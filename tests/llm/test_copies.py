@@ -90,6 +90,18 @@ def test_near_classes(spark, texts, monkeypatch, block):
     assert sorted(r.doc_id for r in near_dedup.drop_near_copies(docs).collect()) == sorted(set(expected.values()))
 
 
+def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
+    # Made-up versions of a text that drift apart: each is close to its neighbours only.
+    words, rows = prose(7, 200).split(), []
+    for i in range(150):
+        rows.append((i, " ".join(words), "kept"))
+        at = i * 4 % 200
+        words[at:at + 4] = prose(1000 + i, 4).split()
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(near_dedup, "ENVOYS", 1)
+    assert {r.class_id for r in near_dedup.near_classes(spark.createDataFrame(rows, DOCS)).collect()} == {0}
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(3)
     agree = []
