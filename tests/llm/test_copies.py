@@ -102,6 +102,21 @@ def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
     assert {r.class_id for r in near_dedup.near_classes(spark.createDataFrame(rows, DOCS)).collect()} == {0}
 
 
+def test_members_of_different_classes_share_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    rows = [(root, root * 100 + k, root * 100 + (k % 7 if k > 20 else 0), 10) for root in (1, 2) for k in range(40)]
+    rows += [(3, 300 + k, 300, 10) for k in range(20)]
+    dealt = near_dedup._across(spark.createDataFrame(rows, "root long, doc_id long, class_id long, words long")).collect()
+    blocks = {}
+    for r in dealt:
+        blocks.setdefault((r.root, r.block), []).append(r.doc_id)
+    met = {pair for block in blocks.values() for pair in itertools.combinations(sorted(block), 2)}
+    apart = {(a[1], b[1]) for a, b in itertools.combinations(rows, 2) if a[0] == b[0] and a[2] != b[2]}
+    assert apart <= met
+    assert len(dealt) == len({(r.root, r.block, r.doc_id) for r in dealt}) and max(map(len, blocks.values())) < 30
+    assert all(r.root != 3 for r in dealt)
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(3)
     agree = []
