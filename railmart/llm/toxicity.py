@@ -25,8 +25,10 @@ NEIGHBOURS = 15
 # Documents that are compared with the examples at once, and words of the matrix product.
 BLOCK = 256
 DENSE_WORDS = 2048
-# Entries of the inverted index that are added at once.
-RUN = 50_000
+# Bytes of text that are scored at once.
+SCORED_BYTES = 1_000_000
+# First bits of a hash, for which the place in the vocabulary is looked up in a table.
+FIRST_BITS = 20
 # Words whose document frequencies are added up in one row.
 PART = 1024
 # The first bytes of a word count as words of their own, which covers forms that no example has.
@@ -39,15 +41,41 @@ def held_out(id_column: str) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % 5 == 0
 
 
-def _word_counts(column: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, word, count): hashes of all words, or places in a sorted vocabulary for those in it."""
+class Vocabulary:
+    """Sorted word hashes. As hashes are spread evenly, their first bits lead close to their place."""
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.firsts = words, None
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which of ``words`` are known, their places)."""
+        if not len(self.words):
+            return np.zeros(len(words), dtype=bool), np.zeros(0, dtype=np.int64)
+        shift = np.uint64(64 - FIRST_BITS)
+        if self.firsts is None:
+            # Built where it is used, so that it is not sent.
+            self.firsts = np.searchsorted(self.words, np.arange(1 << FIRST_BITS, dtype=np.uint64) << shift).astype(np.int32)
+        last = len(self.words) - 1
+        at = np.minimum(self.firsts[words >> shift], last)
+        behind = np.flatnonzero((self.words[at] < words) & (at < last))
+        while len(behind):
+            at[behind] += 1
+            behind = behind[(self.words[at[behind]] < words[behind]) & (at[behind] < last)]
+        known = self.words[at] == words
+        return known, at[known].astype(np.int64)
+
+
+def _word_counts(column: pa.Array, vocabulary: Vocabulary | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word, count): hashes of all words, or places in a vocabulary for those in it."""
     found = []
     for first, end in text_slices(column):
         rows, words = word_hashes(column[first:end], STEMS)
         if vocabulary is not None:
-            at = np.searchsorted(vocabulary, words)
-            known = (vocabulary[np.minimum(at, len(vocabulary) - 1)] == words) if len(vocabulary) else at < 0
-            keys, counts = np.unique(rows[known] * len(vocabulary) + at[known], return_counts=True)
+            known, at = vocabulary.find(words)
+            keys, counts = np.unique(rows[known] * len(vocabulary) + at, return_counts=True)
             found.append((keys // max(len(vocabulary), 1) + first, keys % max(len(vocabulary), 1), counts))
             continue
         order = np.lexsort((words, rows))
@@ -69,7 +97,14 @@ def _example_words(batches):
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(b"".join(x.to_pylist()), dtype) for x in column.chunks)])
+    """The values of a binary column as one array, without copies on the way."""
+    found = [np.zeros(0, dtype)]
+    for part in column.chunks:
+        _, offsets, data = part.buffers()
+        if len(part) and data is not None:
+            edges = np.frombuffer(offsets, np.int32)[part.offset:part.offset + len(part) + 1]
+            found.append(np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].view(dtype))
+    return np.concatenate(found)
 
 
 def _parts(counts: dict[int, np.ndarray]):
@@ -104,27 +139,25 @@ class ExampleIndex:
         """Cosine of each text with each example; ``weights`` are those of unit vectors."""
         if self.matrix is None:
             # Built where it is used, so that it is not sent.
-            place = np.repeat(self.dense, np.diff(self.starts))
             self.matrix = np.zeros((min(len(self.dense), DENSE_WORDS), self.examples), dtype=np.float32)
-            self.matrix[place[place >= 0], self.example[place >= 0]] = self.weight[place >= 0]
+            for word in np.flatnonzero(self.dense >= 0):
+                own = slice(self.starts[word], self.starts[word + 1])
+                self.matrix[self.dense[word], self.example[own]] = self.weight[own]
         place, weights = self.dense[words], weights.astype(np.float32)
         own = np.zeros((texts, len(self.matrix)), dtype=np.float32)
         own[rows[place >= 0], place[place >= 0]] = weights[place >= 0]
         scores = own @ self.matrix
         rows, words, weights = (x[place < 0] for x in (rows, words, weights))
         many = self.starts[words + 1] - self.starts[words]
-        edges = np.cumsum(many)
-        # In runs of bounded size, which stay in the processor's cache.
-        cuts = np.unique(np.r_[0, np.searchsorted(edges, np.arange(RUN, edges[-1] if len(edges) else 0, RUN)), len(many)])
-        for a, b in zip(cuts, cuts[1:]):
+        edges = np.searchsorted(rows, np.arange(texts + 1))
+        # Text by text, so that the sums stay in the processor's cache.
+        for row, (a, b) in enumerate(zip(edges, edges[1:])):
             n = many[a:b]
-            at = np.repeat(self.starts[words[a:b]] - edges[a:b] + n, n)
-            at += np.arange(edges[a] - n[0], edges[b - 1])
+            at = np.repeat(self.starts[words[a:b]] - np.cumsum(n) + n, n)
+            at += np.arange(len(at))
             part = self.weight.take(at)
             part *= np.repeat(weights[a:b], n)
-            to = np.repeat(rows[a:b] * self.examples, n)
-            to += self.example.take(at)
-            np.add.at(scores.reshape(-1), to, part)
+            scores[row] += np.bincount(self.example.take(at), weights=part, minlength=self.examples)
         return scores
 
     def nearest(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, texts: int, k: int):
@@ -143,13 +176,13 @@ class Scorer:
     """Scores word-count vectors by the votes of their nearest examples."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-                 vocabulary: np.ndarray, idf: np.ndarray):
+                 vocabulary: Vocabulary, idf: np.ndarray):
         """``entries``: examples, words and counts of the examples' words."""
         self.ids, self.labels, self.vocabulary = ids, labels, vocabulary
         example, word, count = entries
         self.base = (labels.sum() + 0.1) / (len(labels) + 1)
         self.worth = idf * telling(np.bincount(word, minlength=len(vocabulary)),
-                                   np.bincount(word, weights=labels[example], minlength=len(vocabulary)), self.base)
+                                   np.bincount(word[(labels == 1)[example]], minlength=len(vocabulary)), self.base)
         weight = np.log(count, dtype=np.float32)
         weight += 1
         weight *= self.worth.astype(np.float32)[word]
@@ -188,8 +221,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     sizes = pc.binary_length(words.column(2)).to_numpy() // 4
     example = np.repeat(np.searchsorted(ids, words.column(0).to_numpy()).astype(np.int32), sizes)
     del words
-    vocabulary = np.unique(hashes)
-    word = np.concatenate([np.searchsorted(vocabulary, hashes[k:k + 1_000_000]).astype(np.int32) for k in range(0, len(hashes) + 1, 1_000_000)])
+    vocabulary = Vocabulary(np.unique(hashes))
+    word = np.concatenate([vocabulary.find(hashes[k:k + 1_000_000])[1].astype(np.int32) for k in range(0, len(hashes) + 1, 1_000_000)])
+    vocabulary.firsts = None
     del hashes
 
     def frequencies(batches):
@@ -197,7 +231,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
         seen = np.zeros(len(vocabulary) + 1, dtype=np.int64)
         for batch in batches:
             seen[-1] += batch.num_rows
-            seen[:-1] += np.bincount(_word_counts(batch.column(0), vocabulary)[1], minlength=len(vocabulary))
+            for first, end in text_slices(batch.column(0), SCORED_BYTES):
+                seen[:-1] += np.bincount(_word_counts(batch.column(0)[first:end], vocabulary)[1], minlength=len(vocabulary))
         yield from _parts({k: seen[k * PART:(k + 1) * PART] for k in range(-(-len(seen) // PART))})
 
     def summed(batches):
@@ -227,9 +262,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            scores, evidence = scorer.value.score(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+            for first, end in text_slices(batch.column(1), SCORED_BYTES):
+                scores, evidence = scorer.value.score(batch.column(1)[first:end])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[first:end], pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     scored = rows.mapInArrow(score, "doc_id long, score double, evidence array<long>")
     return scored.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
