@@ -8,8 +8,9 @@ weighted Jaccard similarity of their multisets is at least ``SIMILARITY``.
    keeps the earliest point that falls in it, so two signatures agree in a slot with a probability
    equal to the weighted Jaccard similarity. Points are made in order of time and only until all
    slots are filled. Documents with equal multisets are collapsed to one before anything else.
-2. Banding. Each document is compared with one centre in each of its band buckets, never with all
-   of the bucket. Pairs whose signatures are far apart are dropped, the rest give candidate groups.
+2. Banding. Each document is compared with one centre in each of its band buckets. Pairs whose
+   signatures are far apart are dropped, the rest give candidate groups. Members of a bucket that are
+   in different groups after that are compared with each other, so no pair depends on the centre.
 3. Overlap. The texts of each candidate group meet in blocks of bounded size, and the exact
    similarity links them. By the triangle inequality most comparisons can be left out without
    losing a link. In a larger group a few members of each class meet first, which joins most of its
@@ -122,6 +123,40 @@ def _agreeing(batches):
         yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= LEAST_AGREEING))
 
 
+def _blocks_of(rows: pa.Table) -> np.ndarray:
+    """First row of each block of sorted rows, and their number."""
+    root, block = (rows.column(k).to_numpy() for k in ("root", "block"))
+    return np.r_[0, 1 + np.flatnonzero((np.diff(root) != 0) | (np.diff(block) != 0)), len(rows)]
+
+
+def _whole_blocks(batches):
+    """Batches of sorted rows as tables that end with a block, since a block may go on in the next batch."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, table]) if held is not None else table
+        last = _blocks_of(held)[-2] if len(held) else 0
+        if last:
+            yield held.slice(0, last)
+            held = held.slice(last)
+    if held is not None and len(held):
+        yield held
+
+
+def _meet(batches):
+    """Sorted rows (root, block, class_id, signature) -> pairs of classes with members that agree in enough slots."""
+    for rows in _whole_blocks(batches):
+        marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, SLOTS)
+        classes, edges = rows.column("class_id").to_numpy(), _blocks_of(rows)
+        found = set()
+        for first, end in zip(edges, edges[1:]):
+            for k in range(first, end - 1):
+                others = k + 1 + np.flatnonzero(classes[k + 1:end] != classes[k])
+                near = others[(marks[others] == marks[k]).sum(axis=1) >= LEAST_AGREEING]
+                found.update((classes[k], other) for other in np.unique(classes[near]))
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["doc_id", "centre"])
+
+
 def candidate_groups(sketches: DataFrame) -> DataFrame:
     """(id, root) of documents that may have a near duplicate, from their signatures."""
     banded = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -134,7 +169,16 @@ def candidate_groups(sketches: DataFrame) -> DataFrame:
     right = sketches.select(F.col("doc_id").alias("centre"), F.col("signature").alias("right"))
     close = (pairs.join(left, "doc_id").join(right, "centre").select("doc_id", "centre", "left", "right")
              .mapInArrow(_agreeing, "doc_id long, centre long"))
-    return connected_components(close)
+    close = staged(close, "close-to-centres")
+    groups = connected_components(close).select(F.col("id").alias("doc_id"), F.col("root").alias("class_id"))
+    # Both members of a bucket of two have met, as one of them is the centre.
+    shared = (banded.join(centres.where("n > 2"), ["band", "key"]).select(F.xxhash64("band", "key").alias("root"), "doc_id")
+              .join(groups, "doc_id", "left")
+              .select("root", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.lit(0).alias("words")))
+    apart = _across(staged(shared, "shared-buckets")).join(sketches.select("doc_id", "signature"), "doc_id")
+    met = (apart.select("root", "block", "class_id", "signature").repartition("root", "block").sortWithinPartitions("root", "block")
+           .mapInArrow(_meet, "doc_id long, centre long"))
+    return connected_components(close.union(met))
 
 
 def overlap(bag: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -190,11 +234,10 @@ def _link(batches):
         at, hashes, counts = (np.concatenate(x) for x in (at, hashes, counts))
         edges = np.searchsorted(at, np.arange(len(text) + 1))
         ids, known = (rows.column(k).to_numpy() for k in ("doc_id", "class_id"))
-        groups = np.flatnonzero(np.r_[True, (np.diff(rows.column("root").to_numpy()) != 0)
-                                      | (np.diff(rows.column("block").to_numpy()) != 0)])
+        groups = _blocks_of(rows)
         joined, envoy = known.copy(), np.zeros(len(ids), dtype=bool)
         many = rows.column("many").to_numpy(zero_copy_only=False)
-        for first, end in zip(groups, [*groups[1:], len(ids)], strict=True):
+        for first, end in zip(groups, groups[1:]):
             bags = [(hashes[edges[k]:edges[k + 1]], counts[edges[k]:edges[k + 1]]) for k in range(first, end)]
             classes = classes_within(bags, known[first:end])
             for one in np.unique(classes):
@@ -205,18 +248,7 @@ def _link(batches):
             "doc_id": rows.column("doc_id").combine_chunks(), "was": pa.array(known), "class_id": pa.array(joined),
             "root": rows.column("root").combine_chunks(), "text": pc.if_else(pa.array(envoy), text, None)})
 
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = pa.concat_tables([held, table]) if held is not None else table
-        root, block = (held.column(k).to_numpy() for k in ("root", "block"))
-        # The last group may go on in the next batch.
-        change = np.flatnonzero((np.diff(root) != 0) | (np.diff(block) != 0))
-        if len(change):
-            yield solve(held.slice(0, change[-1] + 1))
-            held = held.slice(change[-1] + 1)
-    if held is not None and len(held):
-        yield solve(held)
+    yield from map(solve, _whole_blocks(batches))
 
 
 def _blocks(members: DataFrame, most: float | None = None) -> DataFrame:

@@ -126,3 +126,17 @@ def test_signatures_estimate_weighted_jaccard():
         both = near_dedup.signatures(np.repeat([0, 1], 50), np.tile(hashes, 2), np.concatenate([a, b]), 2)
         agree.append((both[0] == both[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
     assert abs(np.mean(agree)) < 0.03
+
+
+def test_members_of_a_bucket_meet_whatever_its_centre_is(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    rng, rows = np.random.default_rng(5), []
+    for i in range(40):
+        # Made-up signatures: all share one bucket, but only 2k and 2k + 1 agree in most slots, for k below 10.
+        mark = rng.integers(1, 2**32, near_dedup.SLOTS, dtype=np.uint32)
+        if i % 2 and i < 20:
+            mark[:40] = np.frombuffer(rows[-1][1], np.uint32)[:40]
+        rows.append((i, mark.tobytes(), [7, 1000 + i]))
+    sketches = spark.createDataFrame(rows, "doc_id long, signature binary, bands array<long>")
+    found = {r.id: r.root for r in near_dedup.candidate_groups(sketches).collect()}
+    assert found == {i: i - i % 2 for i in range(20)}
