@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +30,9 @@ SCORED_BYTES = 1_000_000
 FIRST_BITS = 20
 # Words whose document frequencies are added up in one row.
 PART = 1024
+# Ranges of word hashes (a number of bits) whose entries are sorted in one task, and entries that are added up at once.
+RANGE_BITS = 6
+SLICE = 1_000_000
 # The first bytes of a word count as words of their own, which covers forms that no example has.
 STEMS = (4, 6)
 EVIDENCE = 3
@@ -85,26 +87,32 @@ def _word_counts(column: pa.Array, vocabulary: Vocabulary | None = None) -> tupl
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _example_words(batches):
-    """doc_id, toxic, text -> doc_id, and the text's words and their counts as bytes."""
-    for batch in batches:
-        rows, words, counts = _word_counts(batch.column(2))
-        edges = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        words, counts = words.astype(np.uint64), counts.astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (words, counts))],
-            ["doc_id", "words", "counts"])
+def _range_rows(columns: dict[str, np.ndarray], ranges: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of word hashes, with the values of ``columns`` in it as bytes; ``ranges`` is sorted."""
+    found, first = np.unique(ranges, return_index=True)
+    edges = [*first, len(ranges)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int32()), *(pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in columns.values())],
+        ["part", *columns])
 
 
-def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values of a binary column as one array, without copies on the way."""
-    found = [np.zeros(0, dtype)]
-    for part in column.chunks:
-        _, offsets, data = part.buffers()
-        if len(part) and data is not None:
-            edges = np.frombuffer(offsets, np.int32)[part.offset:part.offset + len(part) + 1]
-            found.append(np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].view(dtype))
-    return np.concatenate(found)
+def _by_word(table: pa.Table) -> pa.Table:
+    """The entries of one range of hashes -> its words, the number of examples of each, and examples and counts by word."""
+    words, examples, counts = (np.frombuffer(b"".join(table.column(k).to_pylist()), dtype)
+                               for k, dtype in (("words", np.uint64), ("examples", np.int32), ("counts", np.int32)))
+    order = np.lexsort((examples, words))
+    found, sizes = np.unique(words, return_counts=True)
+    parts = (found, sizes.astype(np.int32), examples[order], counts[order])
+    return pa.table({"part": table.column("part")[:1].cast(pa.int32())}
+                    | {k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(("words", "sizes", "examples", "counts"), parts, strict=True)})
+
+
+def _tally(places: np.ndarray, length: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """``np.bincount`` in slices, as it copies its input to wider types."""
+    total = np.zeros(length, dtype=np.int64 if weights is None else np.float64)
+    for k in range(0, len(places), SLICE):
+        total += np.bincount(places[k:k + SLICE], None if weights is None else weights[k:k + SLICE], length)
+    return total
 
 
 def _parts(counts: dict[int, np.ndarray]):
@@ -126,9 +134,11 @@ class ExampleIndex:
     """Unit vectors of the examples: a matrix of the most frequent words and an inverted index of the others."""
 
     def __init__(self, example: np.ndarray, word: np.ndarray, weight: np.ndarray, examples: int, words: int):
-        order = np.argsort(word, kind="stable")
-        self.example, self.weight = example[order].astype(np.int32, copy=False), weight[order].astype(np.float32, copy=False)
-        many = np.bincount(word, minlength=words)
+        if (word[1:] < word[:-1]).any():
+            order = np.argsort(word, kind="stable")
+            example, word, weight = example[order], word[order], weight[order]
+        self.example, self.weight = example.astype(np.min_scalar_type(examples), copy=False), weight.astype(np.float32, copy=False)
+        many = _tally(word, words)
         self.starts = np.concatenate([[0], np.cumsum(many)])
         self.examples = examples
         self.dense = np.full(words, -1, dtype=np.int32)
@@ -181,12 +191,11 @@ class Scorer:
         self.ids, self.labels, self.vocabulary = ids, labels, vocabulary
         example, word, count = entries
         self.base = (labels.sum() + 0.1) / (len(labels) + 1)
-        self.worth = idf * telling(np.bincount(word, minlength=len(vocabulary)),
-                                   np.bincount(word[(labels == 1)[example]], minlength=len(vocabulary)), self.base)
+        self.worth = idf * telling(_tally(word, len(vocabulary)), _tally(word[(labels == 1)[example]], len(vocabulary)), self.base)
         weight = np.log(count, dtype=np.float32)
         weight += 1
         weight *= self.worth.astype(np.float32)[word]
-        length = np.sqrt(np.bincount(example, weights=weight ** 2, minlength=len(ids)))
+        length = np.sqrt(_tally(example, len(ids), weight ** 2))
         weight /= np.maximum(length, 1e-12).astype(np.float32)[example]
         self.index = ExampleIndex(example, word, weight, len(ids), len(vocabulary))
         # Documents without any vocabulary word are like the examples without one.
@@ -213,18 +222,27 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     usable = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out("doc_id"))
     chosen = staged(usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES), "examples")
-    texts = only_listed(docs, chosen).dropDuplicates(["doc_id"]).select("doc_id", "toxic", "text")
-    words = texts.mapInArrow(_example_words, "doc_id long, words binary, counts binary").toArrow()
-    known = chosen.orderBy("doc_id").toPandas()
-    ids, toxic = known["doc_id"].to_numpy(np.int64), known["toxic"].to_numpy(np.float64)
-    hashes, counts = _joined(words.column(1), np.uint64), _joined(words.column(2), np.int32)
-    sizes = pc.binary_length(words.column(2)).to_numpy() // 4
-    example = np.repeat(np.searchsorted(ids, words.column(0).to_numpy()).astype(np.int32), sizes)
-    del words
-    vocabulary = Vocabulary(np.unique(hashes))
-    word = np.concatenate([vocabulary.find(hashes[k:k + 1_000_000])[1].astype(np.int32) for k in range(0, len(hashes) + 1, 1_000_000)])
-    vocabulary.firsts = None
-    del hashes
+    texts = only_listed(docs, chosen).dropDuplicates(["doc_id"]).select("doc_id", "text")
+    known = np.array(chosen.orderBy("doc_id").collect(), dtype=np.int64).reshape(-1, 2)
+    ids, toxic = known[:, 0].copy(), known[:, 1].astype(np.float64)
+
+    def entries(batches):
+        for batch in batches:
+            rows, words, counts = _word_counts(batch.column(1))
+            words, example = words.astype(np.uint64), np.searchsorted(ids, batch.column(0).to_numpy()).astype(np.int32)[rows]
+            ranges = (words >> np.uint64(64 - RANGE_BITS)).astype(np.int32)
+            order = np.argsort(ranges, kind="stable")
+            yield _range_rows({"words": words[order], "examples": example[order], "counts": counts[order].astype(np.int32)}, ranges[order])
+
+    # Sorted in tasks, so that only the finished lists of each word come together here.
+    lists = (texts.mapInArrow(entries, "part int, words binary, examples binary, counts binary").groupBy("part")
+             .applyInArrow(_by_word, "part int, words binary, sizes binary, examples binary, counts binary"))
+    found = sorted(lists.toLocalIterator(), key=lambda row: row.part)
+    hashes, sizes, example, count = (np.concatenate([np.zeros(0, dtype), *(np.frombuffer(row[k], dtype) for row in found)])
+                                     for k, dtype in ((1, np.uint64), (2, np.int32), (3, np.int32), (4, np.int32)))
+    del found
+    vocabulary = Vocabulary(hashes)
+    word = np.repeat(np.arange(len(hashes), dtype=np.int32), sizes)
 
     def frequencies(batches):
         # The number of documents stands behind those of the words.
@@ -248,7 +266,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     for part, n in counted:
         seen[part * PART:(part + 1) * PART] = np.frombuffer(n, dtype=np.int64)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
-    return Scorer(ids, toxic, (example, word, counts), vocabulary, idf)
+    return Scorer(ids, toxic, (example, word, count), vocabulary, idf)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
