@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railmart.functions.parse import parse_compact_date, parse_slash_timestamp
 from railmart.operators.marts import with_summary_month
 from railmart.operators.tables import keep_layout, overwrite_partitions, path_exists, read_stored, replace_partition, touch
-from railmart.operators.upsert import ARRIVAL_ORDER, fold_first_last, keep_first, keep_latest
+from railmart.operators.upsert import ARRIVAL_ORDER, SHARE, dealt, fold_first_last, keep_first, keep_latest
 from railmart.plans.ingest import (OCCUPANCY, PARTITION_FIRST_DAY, PARTITION_LAST_DAY, REFUND, SALES,
                                    normalise_rate)
 
@@ -190,7 +190,7 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
     """
     stage_path = f"{work}/staged"
     if not path_exists(spark, f"{stage_path}/_SUCCESS"):
-        overwrite_partitions(staged, stage_path, month_col)
+        overwrite_partitions(staged, stage_path, month_col, True)
     stage = read_stored(spark, stage_path)
     months = sorted(r[0] for r in stage.select(month_col).distinct().collect())
     layout = fold(stage).schema
@@ -205,7 +205,7 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
         if len(part) == 1:
             replace_partition(rows, table_path, month_col, part[0])
         else:
-            overwrite_partitions(rows, table_path, month_col)
+            overwrite_partitions(rows, table_path, month_col, True)
         # Only the slice's own folders are listed, since others may change meanwhile.
         written = (spark.read.schema(layout).option("basePath", table_path)
                    .parquet(*[f"{table_path}/{month_col}={m}" for m in part if m in months]))
@@ -213,7 +213,7 @@ def run_sliced_backfill(spark: SparkSession, staged: DataFrame, month_col: str,
         if len(part) == 1:
             replace_partition(mart, mart_path, "summary_month", part[0])
         else:
-            overwrite_partitions(mart, mart_path, "summary_month")
+            overwrite_partitions(mart, mart_path, "summary_month", True)
         touch(spark, marker)
 
     slices = [part for part in month_slices(months, months_per_slice) if set(part) & set(months)]
@@ -265,14 +265,16 @@ def insert_if_absent_in_slices(spark: SparkSession, staged: DataFrame, target_pa
     """
     stage_path = f"{work}/staged"
     if not path_exists(spark, f"{stage_path}/_SUCCESS"):
-        overwrite_partitions(staged, stage_path, "purchase_month")
+        overwrite_partitions(staged, stage_path, "purchase_month", True)
     stage = read_stored(spark, stage_path)
     keys = list(SALES.keys)
     schema = keep_first(stage, SALES.keys, SALES.columns, list(ARRIVAL_ORDER)).schema
+    most = max((n for _, n in stage.groupBy("purchase_month").count().collect()), default=0)
     for in_slice in slice_of_month("purchase_month", INSERT_SLICES):
-        fresh = keep_first(stage.filter(in_slice), SALES.keys, SALES.columns, list(ARRIVAL_ORDER))
+        fresh = stage.filter(in_slice)
         if path_exists(spark, target_path):
             held = spark.read.schema(schema).parquet(target_path).filter(in_slice).select(*keys)
             fresh = fresh.join(held, keys, "left_anti")
-        fresh.hint("rebalance", "purchase_month").write.mode("append").partitionBy("purchase_month").parquet(target_path)
+        first = keep_first(dealt(fresh, "purchase_month", keys, most), ("purchase_month", SHARE, *keys), SALES.columns, ARRIVAL_ORDER)
+        first.write.mode("append").partitionBy("purchase_month").parquet(target_path)
     return spark.read.schema(schema).parquet(target_path)
