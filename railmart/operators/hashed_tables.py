@@ -45,7 +45,7 @@ def write_leaves(df: DataFrame, path: str, keys: Sequence[str], month_col: str)
     digests = read_stored(spark, staged)
     void = [F.lit(None).cast(digests.schema[c].dataType).alias(c) for c in _DIGEST]
     _log(digests.select("month", "leaf", *void), path)
-    overwrite_partitions(rows, f"{path}/rows", [month_col, "leaf"])
+    overwrite_partitions(rows, f"{path}/rows", [month_col, "leaf"], True)
     _log(digests, path)
 
 

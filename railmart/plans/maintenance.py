@@ -20,7 +20,7 @@ from railmart.sources.landing import table_path
 def reload_month(spark: SparkSession, live_path: str, month_rows: DataFrame, month_col: str, month: str) -> None:
     """Replace partition ``month`` of the table at ``live_path`` with ``month_rows``; others untouched."""
     rows = month_rows.filter(F.col(month_col) == month)
-    overwrite_partitions(rows, live_path, month_col)
+    overwrite_partitions(rows, live_path, month_col, True)
 
 
 def sync_month(spark: SparkSession, source_path: str, copy_path: str, keys: tuple[str, ...], month_col: str,

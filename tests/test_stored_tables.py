@@ -106,3 +106,13 @@ def test_a_load_stopped_inside_a_swap_loses_no_row(spark, small, tmp_path, monke
             upload.ingest_new_rows(spark, store, {"refund": rows})
     upload.ingest_new_rows(spark, store, {"refund": rows.limit(1)})
     assert {tuple(r) for r in upload.current_view(spark, store, ingest.REFUND).collect()} == before
+
+
+def test_staged_partitions_are_swapped_in_without_a_shuffle(spark, tmp_path):
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    tables.write_new(spark.range(100).selectExpr("id", "cast(id % 3 as string) AS m"), staged, "m")
+    spark.sparkContext.setJobGroup("swap", "swap")
+    tables.overwrite_partitions(tables.read_stored(spark, staged), live, "m")
+    status = spark.sparkContext.statusTracker()
+    assert [len(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup("swap")] == [1]
+    assert tables.read_stored(spark, live).count() == 100
