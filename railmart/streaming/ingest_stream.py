@@ -10,6 +10,8 @@ checkpoint folder; a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railmart.plans import ingest, upload
@@ -19,16 +21,20 @@ from railmart.streaming.sources import landed_stream
 def run_ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint_root: str,
                       kinds: tuple[str, ...] = tuple(k.name for k in ingest.KINDS),
                       max_files: int | None = None) -> None:
-    """Process everything that has arrived for ``kinds`` (available-now trigger), one kind at a time."""
-    for name in kinds:
-        kind = ingest.KIND_BY_NAME[name]
+    """Process everything that has arrived for ``kinds`` (available-now trigger), several kinds at the same time."""
+    upload.finish_swaps(spark, store)
 
-        def handle(batch: DataFrame, batch_id: int, _name: str = name) -> None:
-            upload.ingest_new_rows(spark, store, {_name: batch}, batch_id=f"{_name}-{batch_id}")
+    def run(name: str) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            upload.ingest_new_rows(spark, store, {name: batch}, batch_id=f"{name}-{batch_id}")
 
-        query = (landed_stream(spark, folder, kind.table, max_files).writeStream
+        query = (landed_stream(spark, folder, ingest.KIND_BY_NAME[name].table, max_files).writeStream
                  .foreachBatch(handle)
                  .option("checkpointLocation", f"{checkpoint_root}/{name}")
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
+
+    # Kinds have tables of their own, so their streams don't wait for each other.
+    with ThreadPoolExecutor(upload.KINDS_AT_ONCE) as pool:
+        list(pool.map(run, kinds))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,10 @@ def test_mart_sums_equal_fact_sums_per_date(spark, medium):
     a = sales.groupBy("purchase_date").agg(F.sum("after_tax_price").alias("s")).withColumnRenamed("purchase_date", "d")
     b = mart.groupBy("summary_date").agg(F.sum("total_net_amount").alias("s")).withColumnRenamed("summary_date", "d")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_of_several_kinds_run_at_the_same_time(spark, small, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(upload, "ingest_new_rows", lambda *args, **options: both.wait())
+    run_ingest_stream(spark, small, str(tmp_path / "store"), str(tmp_path / "ckpt"), ("pg_xendit", "pg_finnet"))
+    assert not both.broken
