@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from railmart.operators import marts
+from railmart.operators import marts, upsert
 from railmart.operators.tables import path_exists
 from railmart.plans import backfill, ingest
 from railmart.sources.landing import read_landing
@@ -59,3 +59,10 @@ def test_insert_if_absent_copy_keeps_first_rows_and_rerun_inserts_nothing(spark,
     assert first == rows(backfill.insert_if_absent_sales(raw), cols)
     again = backfill.insert_if_absent_in_slices(spark, staged, f"{work}/sales", work)
     assert rows(again, cols) == first
+
+
+def test_insert_if_absent_copy_deals_large_months_to_several_tasks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_SHARE", 20)
+    raw = read_landing(spark, small, "ticket_sales")
+    table = backfill.insert_if_absent_in_slices(spark, backfill.staged_sales(raw), str(tmp_path / "sales"), str(tmp_path))
+    assert rows(table, ingest.SALES.columns) == rows(backfill.insert_if_absent_sales(raw), ingest.SALES.columns)

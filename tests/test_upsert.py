@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from railmart.operators import upsert
 from railmart.operators.upsert import fold_first_last, merge_ordered
 
 COLS = ["k", "a", "b", "source_file"]
@@ -43,3 +46,13 @@ def test_merge_in_any_delivery_order_equals_one_fold(spark):
     assert as_dict(table.select(*COLS)) == clean
     again = merge_ordered(table, landed(spark, rows), ["k"], COLS, ["b", "source_file"])
     assert as_dict(again.select(*COLS)) == clean
+
+
+def test_rows_dealt_by_month_are_folded_with_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_SHARE", 2)
+    rows = landed(spark, sample_rows()).withColumn("month", F.substring("k", 1, 1))
+    columns = [*COLS, "month"]
+    plain = merge_ordered(None, rows, ["k"], columns, ["b"])
+    dealt = merge_ordered(None, rows, ["k"], columns, ["b"], month_col="month", most=6)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    assert dealt.columns == plain.columns and sorted(dealt.collect(), key=str) == sorted(plain.collect(), key=str)
