@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railmart.llm.staging import staged
-from railmart.llm.tokens import encoder, tokenizer_source
+from railmart.llm.tokens import TextEncoder, tokenizer_source
 from railmart.llm.words import text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -115,7 +115,8 @@ def _cut(source: str, capacity: int):
     """doc_id, text -> pieces with their rank among the pieces of equal length in this task."""
 
     def cut(batches):
-        encode, block, seen = encoder(source).encode, TaskContext.get().partitionId(), defaultdict(int)
+        # Not kept after the task, as the worker may go on with other work that needs the memory.
+        encode, block, seen = TextEncoder(source).encode, TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for first, end in text_slices(batch.column(1)):
                 rows = []

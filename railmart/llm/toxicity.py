@@ -24,6 +24,8 @@ NEIGHBOURS = 15
 # Documents that are compared with the examples at once, and words of the matrix product.
 BLOCK = 256
 DENSE_WORDS = 2048
+# Words whose part of the matrix is in memory at once.
+MATRIX_WORDS = 256
 # Bytes of text that are scored at once.
 SCORED_BYTES = 1_000_000
 # First bits of a hash, for which the place in the vocabulary is looked up in a table.
@@ -131,7 +133,10 @@ def telling(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Unit vectors of the examples: a matrix of the most frequent words and an inverted index of the others."""
+    """Unit vectors of the examples as an inverted index; the most frequent words are multiplied as a matrix.
+
+    The matrix takes more memory than the index, so it is made part by part for each block of texts.
+    """
 
     def __init__(self, example: np.ndarray, word: np.ndarray, weight: np.ndarray, examples: int, words: int):
         if (word[1:] < word[:-1]).any():
@@ -142,29 +147,32 @@ class ExampleIndex:
         self.starts = np.concatenate([[0], np.cumsum(many)])
         self.examples = examples
         self.dense = np.full(words, -1, dtype=np.int32)
-        self.dense[np.argsort(-many, kind="stable")[:DENSE_WORDS]] = np.arange(min(words, DENSE_WORDS))
-        self.matrix = None
+        self.frequent = np.argsort(-many, kind="stable")[:DENSE_WORDS]
+        self.dense[self.frequent] = np.arange(len(self.frequent))
 
     def cosines(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
         """Cosine of each text with each example; ``weights`` are those of unit vectors."""
-        if self.matrix is None:
-            # Built where it is used, so that it is not sent.
-            self.matrix = np.zeros((min(len(self.dense), DENSE_WORDS), self.examples), dtype=np.float32)
-            for word in np.flatnonzero(self.dense >= 0):
-                own = slice(self.starts[word], self.starts[word + 1])
-                self.matrix[self.dense[word], self.example[own]] = self.weight[own]
         place, weights = self.dense[words], weights.astype(np.float32)
-        own = np.zeros((texts, len(self.matrix)), dtype=np.float32)
+        own = np.zeros((texts, len(self.frequent)), dtype=np.float32)
         own[rows[place >= 0], place[place >= 0]] = weights[place >= 0]
-        scores = own @ self.matrix
+        scores = np.zeros((texts, self.examples), dtype=np.float32)
+        room = np.empty((MATRIX_WORDS, self.examples), dtype=np.float32)
+        for first in range(0, len(self.frequent), MATRIX_WORDS):
+            part = self.frequent[first:first + MATRIX_WORDS]
+            matrix = room[:len(part)]
+            matrix.fill(0)
+            for line, a, b in zip(matrix, self.starts[part], self.starts[part + 1], strict=True):
+                line[self.example[a:b]] = self.weight[a:b]
+            scores += own[:, first:first + MATRIX_WORDS] @ matrix
         rows, words, weights = (x[place < 0] for x in (rows, words, weights))
         many = self.starts[words + 1] - self.starts[words]
         edges = np.searchsorted(rows, np.arange(texts + 1))
+        upto = np.arange(int(np.bincount(rows, weights=many, minlength=1).max()))
         # Text by text, so that the sums stay in the processor's cache.
         for row, (a, b) in enumerate(zip(edges, edges[1:])):
             n = many[a:b]
             at = np.repeat(self.starts[words[a:b]] - np.cumsum(n) + n, n)
-            at += np.arange(len(at))
+            at += upto[:len(at)]
             part = self.weight.take(at)
             part *= np.repeat(weights[a:b], n)
             scores[row] += np.bincount(self.example.take(at), weights=part, minlength=self.examples)
@@ -228,11 +236,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
 
     def entries(batches):
         for batch in batches:
-            rows, words, counts = _word_counts(batch.column(1))
-            words, example = words.astype(np.uint64), np.searchsorted(ids, batch.column(0).to_numpy()).astype(np.int32)[rows]
-            ranges = (words >> np.uint64(64 - RANGE_BITS)).astype(np.int32)
-            order = np.argsort(ranges, kind="stable")
-            yield _range_rows({"words": words[order], "examples": example[order], "counts": counts[order].astype(np.int32)}, ranges[order])
+            for first, end in text_slices(batch.column(1)):
+                rows, words, counts = _word_counts(batch.column(1)[first:end])
+                words, example = words.astype(np.uint64), np.searchsorted(ids, batch.column(0)[first:end].to_numpy()).astype(np.int32)[rows]
+                ranges = (words >> np.uint64(64 - RANGE_BITS)).astype(np.int32)
+                order = np.argsort(ranges, kind="stable")
+                yield _range_rows({"words": words[order], "examples": example[order], "counts": counts[order].astype(np.int32)}, ranges[order])
 
     # Sorted in tasks, so that only the finished lists of each word come together here.
     lists = (texts.mapInArrow(entries, "part int, words binary, examples binary, counts binary").groupBy("part")

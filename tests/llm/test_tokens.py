@@ -1,16 +1,19 @@
 """Token ids, packing, id files and token counts against the tokenizer libraries."""
 
+import gc
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from railmart.llm import id_files, packing, token_counts
 from railmart.llm.huffman import code_lengths
-from railmart.llm.tokens import encoder, tokenizer_source
+from railmart.llm.tokens import TextEncoder, encoder, tokenizer_source
 
 # Made up for the test, with deliberately odd characters.
 TEXTS = ["Plain words, plain ends.", None, "", "  two  blanks ", "don't WE'RE x.y,z .. a.,", "<|endoftext|> İstanbul ΣΑΣ ﬀ",
@@ -52,6 +55,14 @@ def test_packing(library, docs):
         assert [offset for offset, _ in sorted(spans)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+def test_packing_frees_its_encoder_after_the_task(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["onlypackedhere"]})
+    assert sum(x.num_rows for x in packing._cut(tokenizer_source(), 2048)(iter([rows]))) == 1
+    gc.collect()
+    assert not [x for x in gc.get_objects() if isinstance(x, TextEncoder) and "onlypackedhere" in x.known]
+
+
 def test_plan_is_optimal_where_pairs_fill(spark):
     plan = packing.Plan({6: 3, 4: 3, 7: 1, 3: 1, 5: 4}, 10)
     assert plan.sequences == 6
